@@ -13,18 +13,23 @@ def clock_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
-def seconds_between(start: str, end: str) -> Column:
-    """Signed seconds from one time column to another; null if either is.
+def microseconds_between(start: str, end: str) -> Column:
+    """Signed whole microseconds from one time column to another; null if either is.
 
     Plain subtraction is used because ``timestampdiff`` goes through the session's zone and is an
     hour off across a clock change.
     """
-    return (F.col(end) - F.col(start)).cast("decimal(18,6)").cast("double")
+    return F.call_function("div", F.col(end) - F.col(start), F.expr("INTERVAL 1 MICROSECOND"))
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """:func:`microseconds_between` in fractional seconds."""
+    return microseconds_between(start, end) / 1e6
 
 
 def days_between(start: str, end: str) -> Column:
-    """Signed fractional days from one time column to another; null if either is."""
-    return seconds_between(start, end) / SECONDS_PER_DAY
+    """:func:`microseconds_between` in fractional days."""
+    return microseconds_between(start, end) / (SECONDS_PER_DAY * 1e6)
 
 
 def month_number(time: str) -> Column:

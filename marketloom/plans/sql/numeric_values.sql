@@ -1,5 +1,5 @@
 -- Every cell of the profiled numeric columns, with NaN as null.
-SELECT feature, nullif(value, 'NaN') AS value
+SELECT feature, CASE WHEN NOT isnan(value) THEN value END AS value
 FROM (
     FROM (SELECT COLUMNS(['order_item_id', 'price', 'freight_value'])::DOUBLE FROM order_items)
     UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(*)))

@@ -1,5 +1,6 @@
 """Loading a folder of exported CSV tables."""
 
+import csv
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,20 +107,23 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     Part files whose headers disagree fail the read.
     """
     files = StoragePath(spark, path).pattern
-    reader = spark.read.options(**DIALECT, multiLine=multi_line)
-    # Spark calls an unnamed column _c and its position; the header check needs the real name.
-    header = ["" if name == f"_c{i}" else name for i, name in enumerate(reader.csv(files).columns)]
-    if not header:
+    first_line = spark.read.text(files, lineSep="\n").first()
+    if first_line is None or not first_line.value.strip():
         raise DatasetError(f"{path} has no header")
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
-
-    names = [name.removesuffix("\r") or f"unnamed_{i}" for i, name in enumerate(header)]
+    header = next(csv.reader([first_line.value]))
+    names = [name or f"unnamed_{place}" for place, name in enumerate(header)]
     if not header[0]:
         names[0] = ADDED_ROW_NUMBER if ROW_NUMBER in names else ROW_NUMBER
-    text = reader.csv(files, as_text, enforceSchema=False, mode="FAILFAST").toDF(*names)
+
     # Records are cut at LF only, because the parser would also rewrite any other line end inside
-    # quoted text. In a file with CRLF line ends, that leaves a CR on the last field.
-    if header[-1].endswith("\r"):
+    # quoted text. With CRLF line ends, that leaves a CR on the last field unless it is quoted.
+    has_crlf = first_line.value.endswith("\r")
+    if has_crlf and not first_line.value.endswith('"\r'):
+        header[-1] += "\r"
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
+    reader = spark.read.options(**DIALECT, multiLine=multi_line)
+    text = reader.csv(files, as_text, enforceSchema=False, mode="FAILFAST").toDF(*names)
+    if has_crlf:
         last = F.regexp_replace(column(names[-1]), r"\r\z", "")
         text = text.withColumn(names[-1], F.nullif(last, F.lit("")))
     return text

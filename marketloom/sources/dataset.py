@@ -34,7 +34,7 @@ class Dataset(Mapping[str, DataFrame]):
         for candidate in (name, schemas.OTHER_NAMES.get(name)):
             if candidate in self._tables:
                 return self._tables[candidate]
-        raise KeyError(f"The dataset has no table {name!r}")
+        raise schemas.MissingTableError(f"The dataset has no table {name!r}")
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
@@ -101,7 +101,7 @@ def table_path(folder: StoragePath, name: str, suffix: str) -> StoragePath:
     for candidate in (name, schemas.OTHER_NAMES.get(name)):
         if candidate and (path := folder / f"{candidate}{suffix}").exists():
             return path
-    raise KeyError(f"{folder.location} has no table {name}{suffix}")
+    raise schemas.MissingTableError(f"{folder.location} has no table {name}{suffix}")
 
 
 def load_parquet_dataset(spark: SparkSession, folder: str) -> Dataset:

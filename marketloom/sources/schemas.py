@@ -162,3 +162,10 @@ TABLES = {
 
 class DatasetError(ValueError):
     """A dataset lacks a table or breaks what its tables declare."""
+
+
+class MissingTableError(DatasetError, KeyError):
+    """A table is not there. It is also a ``KeyError``, because a dataset is a mapping."""
+
+    def __str__(self) -> str:
+        return self.args[0]

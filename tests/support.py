@@ -3,12 +3,15 @@
 import os
 from collections.abc import Iterable
 from pathlib import Path
+from string import Template
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import build_session
+from marketloom.plans import sql_definition
 from marketloom.sources.schemas import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -74,3 +77,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
         assert_rows(result, expected.fetchall(), tolerance=1e-7)
+
+
+def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    """The result of SQL in which ``$name`` stands for one of the library's SQL definitions."""
+    template = Template(sql)
+    included = {name: f"({sql_definition(name)})" for name in template.get_identifiers()}
+    with sql_connection(data_dir) as connection:
+        return connection.sql(template.substitute(included)).df()
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run the query and return the physical plan that it ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
