@@ -30,6 +30,11 @@ def is_late() -> Column:
     return F.col(DELIVERY) > F.col(ESTIMATE)
 
 
+def has_all_spans() -> Column:
+    """Whether the order has the three times that :func:`order_spans` needs; never null."""
+    return F.col(PURCHASE).isNotNull() & F.col(DELIVERY).isNotNull() & F.col(ESTIMATE).isNotNull()
+
+
 def update_version() -> Column:
     """Sorts the updates of an order: by the time of the change, then by place in the log."""
     return F.struct("updated_at", "update_id")
@@ -64,10 +69,9 @@ def order_spans() -> list[Column]:
     ]
 
 
-def delivery_figures() -> list[Column]:
-    """Aggregates over orders: how many were delivered, how many of those late, their mean wait."""
+def delivery_counts() -> list[Column]:
+    """Aggregates over orders: how many were delivered, and how many of those late."""
     return [
         F.count_if(is_delivered()).alias("delivered_count"),
         F.count_if(is_delivered() & is_late()).alias("late_count"),
-        F.avg(F.when(is_delivered(), wait_days())).alias("mean_wait_time"),
     ]

@@ -14,6 +14,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
+def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
+    """The value, moved into the range. A null value gives ``lowest``."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 of the same type where it is null."""
     return F.coalesce(value, F.lit(0))

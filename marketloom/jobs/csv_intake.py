@@ -66,7 +66,7 @@ def take_in_orders(records: DataFrame, folder: str, strict: bool = False) -> Sor
         unreadable = judged.where(F.col("verdict") == csv_records.BAD_TIMESTAMP)
         count, first = unreadable.agg(F.count("*"), F.min("record_no")).first()
         if count:
-            raise DatasetError(f"{count} records hold an unreadable timestamp, first number {first}")
+            raise DatasetError(f"unreadable timestamps in {count} records, first number {first}")
     return _store_sorted(judged, folder)
 
 
@@ -74,5 +74,8 @@ def _store_sorted(judged: DataFrame, folder: str) -> SortedRecords:
     spark = judged.sparkSession
     root = StoragePath(spark, folder)
     accepted, rejected = csv_records.sort_records(judged)
-    writes = partial(store, accepted, root / "accepted"), partial(store, rejected, root / "quarantine")
+    writes = [
+        partial(store, accepted, root / "accepted"),
+        partial(store, rejected, root / "quarantine"),
+    ]
     return SortedRecords(*run_concurrently(spark, writes))

@@ -3,6 +3,7 @@
 import hashlib
 import logging
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.concurrency import run_concurrently
 from marketloom.operators import orders, products, quality, reviews, sellers
 from marketloom.sources import schemas
-from marketloom.sources.dataset import load_parquet_dataset, table_path
+from marketloom.sources.dataset import Dataset, load_parquet_dataset, table_path
 from marketloom.sources.files import StoragePath
 from marketloom.sources.workspace import store
 
 logger = logging.getLogger(__name__)
 
+# The tables that are computed from the dataset, side by side.
 FEATURE_TABLES = {
     "order_training": orders.training_table,
     "product_training": products.training_table,
-    "category_summary": products.category_summary,
     "seller_training": sellers.training_table,
     "review_training": reviews.training_table,
 }
 
+# The tables that are computed from a stored one, each with its source.
+DERIVED_TABLES = {"category_summary": ("product_training", products.roll_up)}
+
 INPUT_TABLES = (
     schemas.ORDERS,
     schemas.ITEMS,
@@ -57,19 +61,22 @@ def build_feature_tables(
     output = StoragePath(spark, output_folder)
     build = _open_build(output, _fingerprint(StoragePath(spark, input_folder)))
 
-    def finish(name: str) -> DataFrame:
+    def finish(name: str, compute: Callable, source: Dataset | DataFrame) -> DataFrame:
         folder = output / name
         if (folder / _BUILT_BY).read_text() == build:
             logger.info("Keeping %s from the interrupted run", name)
             return spark.read.parquet(folder.pattern)
         logger.info("Building %s", name)
-        stored = store(FEATURE_TABLES[name](data), folder)
+        stored = store(compute(source), folder)
         (folder / _BUILT_BY).write_text(build)
         return stored
 
-    tables = run_concurrently(spark, [partial(finish, name) for name in FEATURE_TABLES])
+    builds = [partial(finish, name, compute, data) for name, compute in FEATURE_TABLES.items()]
+    tables = dict(zip(FEATURE_TABLES, run_concurrently(spark, builds), strict=True))
+    for name, (source, compute) in DERIVED_TABLES.items():
+        tables[name] = finish(name, compute, tables[source])
     (output / _OPEN_BUILD).write_text("")
-    return dict(zip(FEATURE_TABLES, tables, strict=True))
+    return tables
 
 
 def _fingerprint(folder: StoragePath) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.delivery import update_version
 from marketloom.operators import orders
+from marketloom.operators.joins import join_lookup
 from marketloom.sources import schemas
 from marketloom.sources.dataset import Dataset
 from marketloom.sources.keyed_table import KeyedTable
@@ -83,8 +84,8 @@ def refresh_order_features(table: KeyedTable, data: Dataset, changed_orders: Dat
     affected = data.replacing(
         {
             schemas.ORDERS: changed,
-            schemas.ITEMS: data.order_items.join(changed, "order_id", "left_semi"),
-            schemas.REVIEWS: data.reviews.join(changed, "order_id", "left_semi"),
+            schemas.ITEMS: join_lookup(data.order_items, changed, "order_id", "left_semi"),
+            schemas.REVIEWS: join_lookup(data.reviews, changed, "order_id", "left_semi"),
         }
     )
     table.merge(orders.training_table(affected).withColumn("refreshed", F.lit(True)), changed)
@@ -100,4 +101,5 @@ def apply_order_updates(data: Dataset, updates: DataFrame, folder: str) -> None:
     stored_orders = open_orders_table(data, f"{root}/orders")
     features = open_order_features(data, f"{root}/order_training")
     merge_order_updates(stored_orders, updates)
-    refresh_order_features(features, data, stored_orders.read().join(updates, "order_id", "semi"))
+    touched = updates.select("order_id").distinct()
+    refresh_order_features(features, data, stored_orders.read().join(touched, "order_id"))

@@ -25,7 +25,7 @@ from marketloom.functions.delivery import (
     promised_days,
     wait_days,
 )
-from marketloom.functions.numeric import or_zero, weighted_mean
+from marketloom.functions.numeric import clamp, or_zero, weighted_mean
 from marketloom.operators.distances import mean_distance, routes
 from marketloom.operators.joins import join_lookup
 from marketloom.operators.lookups import seller_lines, with_customer_state
@@ -71,7 +71,8 @@ def late_risks(data: Dataset, cutoff: datetime) -> DataFrame:
     margin = F.col("promised") - F.col("expected")
     margins = _with_expected_wait(examples).withColumn("margin", or_zero(margin))
     classifier = LogisticRegression(labelCol="is_late", regParam=_RIDGE, maxIter=25, tol=1e-4)
-    model = Pipeline(stages=[VectorAssembler(inputCols=["margin"], outputCol="features"), classifier])
+    assembler = VectorAssembler(inputCols=["margin"], outputCol="features")
+    model = Pipeline(stages=[assembler, classifier])
     past = margins.where(is_labelled)
     scored = model.fit(past).transform(margins.where(~F.col("is_training")))
     # Without a promise there is no margin, and the order gets the overall rate.
@@ -128,7 +129,7 @@ def _seller_side(data: Dataset, orders: DataFrame) -> DataFrame:
 
 
 def _with_expected_wait(examples: DataFrame) -> DataFrame:
-    """Fit the wait model on the training orders and add ``expected``, in log days, to all orders."""
+    """Fit the wait model on the training orders and add ``expected``, in log days, to all."""
     reach = F.log1p(or_zero("distance_km") / _NEARBY_KM)
     numbers = {
         "x_promised": or_zero("promised"),
@@ -156,7 +157,7 @@ def _with_expected_wait(examples: DataFrame) -> DataFrame:
     past = inputs.where("is_training").withColumn("label", _log_days(F.col("wait_time")))
     # A forecast stays within the waits that were seen, however strange an order's predictors are.
     shortest, longest = past.agg(F.min("label"), F.max("label")).first()
-    expected = F.least(F.greatest("prediction", F.lit(shortest)), F.lit(longest))
+    expected = clamp(F.col("prediction"), shortest, longest)
     return model.fit(past).transform(inputs).select(*examples.columns, expected.alias("expected"))
 
 

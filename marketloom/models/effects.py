@@ -45,7 +45,7 @@ def seller_and_product_effects(
 
     def ratings(kind: str, effect: Column) -> DataFrame:
         return (
-            offers.join(sellers, "seller_id")
+            join_lookup(offers, sellers, "seller_id")
             .groupBy(F.lit(kind).alias("entity_kind"), F.col(f"{kind}_id").alias("entity_id"))
             .agg(
                 F.sum(n).alias("observation_count"),
@@ -59,7 +59,7 @@ def seller_and_product_effects(
 
 
 def _seller_effects(offers: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    """``seller_id, effect``, from observations ``n`` and ``excess`` stars per seller and product."""
+    """``seller_id, effect``, from ``n`` reviews and their ``excess`` stars per offer."""
     n = F.col("n").cast("double")
     products = offers.groupBy("product_id").agg(
         F.sum(n).alias("product_n"), F.sum("excess").alias("product_excess")

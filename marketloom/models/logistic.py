@@ -38,8 +38,13 @@ class _Search:
 
     @property
     def trial(self) -> np.ndarray:
+        """The coefficients to measure next."""
         return self.coefficients + self.step
 
+    def log_odds(self, inputs: Sequence[Column]) -> Column:
+        """Each row's log odds under the trial coefficients."""
+        return sum(value * each for value, each in zip(inputs, self.trial.tolist(), strict=True))
+
     def advance(self, measured: Row) -> None:
         """Accept the trial and plan the next step, or go only half as far if it was worse."""
         if measured.log_likelihood < self.log_likelihood:
@@ -66,7 +71,7 @@ def logistic_regressions(
     rows = checkpoint(table.select(*features, *targets).dropna())
     summary = moments(rows, [*features, *targets])
     size = len(features)
-    inputs = [F.lit(1.0), *[summary.standardised(i, F.col(name)) for i, name in enumerate(features)]]
+    scaled = [summary.standardised(place, F.col(name)) for place, name in enumerate(features)]
     rates = {
         target: rate
         for target, rate in zip(targets, summary.means[size:], strict=True)
@@ -76,7 +81,7 @@ def logistic_regressions(
         target: _Search(np.append(np.log(rate / (1 - rate)), np.zeros(size)), np.zeros(size + 1))
         for target, rate in rates.items()
     }
-    _maximise(rows, inputs, searches)
+    _maximise(rows, [F.lit(1.0), *scaled], searches)
 
     scales = np.where(summary.varies, summary.deviations, np.inf)[:size]
     terms = []
@@ -96,10 +101,7 @@ def _maximise(rows: DataFrame, inputs: Sequence[Column], searches: dict[str, _Se
         running = {target: search for target, search in searches.items() if not search.done}
         if not running:
             return
-        log_odds = {
-            f"_odds_{target}": sum(x * b for x, b in zip(inputs, search.trial.tolist(), strict=True))
-            for target, search in running.items()
-        }
+        log_odds = {f"_odds_{target}": running[target].log_odds(inputs) for target in running}
         results = rows.withColumns(log_odds).agg(*[measures[target] for target in running]).first()
         for search, measured in zip(running.values(), results, strict=True):
             search.advance(measured)

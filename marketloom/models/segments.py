@@ -31,7 +31,8 @@ def seller_segments(data: Dataset, segments: int = 5, seed: int = 0) -> DataFram
         "z_wait": F.col("wait_time"),
     }
     names = list(features)
-    raw = checkpoint(sellers.ledger(data).withColumns(features).select("seller_id", *names).dropna())
+    described = sellers.ledger(data).withColumns(features).select("seller_id", *names)
+    raw = checkpoint(described.dropna())
     summary = moments(raw, names)
     points = raw.withColumns(
         {name: summary.standardised(place, F.col(name)) for place, name in enumerate(names)}

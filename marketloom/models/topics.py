@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from marketloom.functions.numeric import total
 from marketloom.models.sentiment import labelled_texts, word_counts
 from marketloom.operators.joins import join_lookup
-from marketloom.operators.reviews import order_links
 from marketloom.sources.dataset import Dataset
 from marketloom.sources.workspace import checkpoint
 
@@ -21,7 +20,10 @@ _MIN_LIFT = 2
 # and occurs in them at least this often.
 _MIN_MENTIONS = 3
 _WORDS_SHOWN = 8
-_PASSES = 12
+# The model learns online, in steps over random batches. The batches of all steps together are as
+# large as the whole set of complaints, and each holds at least this many if there are as many.
+_STEPS = 12
+_TEXTS_PER_STEP = 5000
 
 
 def complaint_topics(
@@ -41,19 +43,16 @@ def complaint_topics(
     complaints = texts.where(F.col("is_positive") == 0)
     mixes, names = _topic_mixes(complaints, _complaint_words(texts, vocabulary_size), topics, seed)
 
+    links = join_lookup(data.reviews, complaints, "review_id", "left_semi")
+    links = links.select("review_id", "order_id").distinct()
     entities = F.stack(F.lit(2), F.lit("seller"), "seller_id", F.lit("product"), "product_id")
     sold = (
-        data.order_items.select("order_id", entities.alias("entity_kind", "entity_id"))
+        join_lookup(data.order_items, links.select("order_id").distinct(), "order_id")
+        .select("order_id", entities.alias("entity_kind", "entity_id"))
         .where(F.col("entity_id").isNotNull())
         .distinct()
     )
-    concerned = (
-        order_links(data)
-        .join(complaints, "review_id", "left_semi")
-        .join(sold, "order_id")
-        .drop("order_id")
-        .distinct()
-    )
+    concerned = links.join(sold, "order_id").drop("order_id").distinct()
     mean_mix = F.array([F.avg(F.col("mix")[topic]) for topic in range(len(names))])
     return (
         join_lookup(concerned, mixes, "review_id")
@@ -93,8 +92,8 @@ def _topic_mixes(
     model = LDA(
         k=topics,
         seed=seed,
-        maxIter=_PASSES,
-        subsamplingRate=1.0,
+        maxIter=_STEPS,
+        subsamplingRate=min(1.0, max(1 / _STEPS, _TEXTS_PER_STEP / complaints.count())),
         learningOffset=0.1,
         optimizeDocConcentration=False,
     ).fit(documents)

@@ -39,7 +39,8 @@ def routes(data: Dataset, sales: DataFrame, orders: DataFrame) -> DataFrame:
     origins = sales.join(_located(data.sellers, "seller", centres), "seller_id", "left")
     destinations = orders.join(_located(data.customers, "customer", centres), "customer_id", "left")
     ends = "seller_lat", "seller_lng", "customer_lat", "customer_lng"
-    return origins.join(destinations, "order_id").withColumn("distance_km", haversine_km(*ends))
+    joined = join_lookup(origins, destinations, "order_id")
+    return joined.withColumn("distance_km", haversine_km(*ends))
 
 
 def mean_distance() -> Column:

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows whose key may be hot to a computed table that has one row per key.
+    """Join rows whose key may be hot to a table that has one row per key.
 
-    Adaptive execution spreads an oversized join partition over many tasks, but only if both sides
-    come straight from a shuffle. A lookup that was just grouped or joined by the key is not
-    shuffled again, and all rows of the hot key would meet it in one task. Restating the key as an
-    equal expression gives the lookup a shuffle of its own. A lookup that Spark measures to be
-    small is broadcast as usual, at no extra cost.
+    Adaptive execution spreads an oversized join partition over many tasks, but only if the join
+    shares its partitioning with no other step. Where the lookup was just grouped by the key, or the
+    result is about to be, all rows of the hot key would meet in one task. This join keeps its
+    partitioning to itself. A lookup that Spark measures to be small is broadcast as usual.
     """
     names = [key] if isinstance(key, str) else key
-    restated = lookup.withColumns({name: F.greatest(name, name) for name in names})
-    return rows.join(restated, names, how)
+    # Restating a key as an equal expression hides from the planner how the rows are partitioned.
+    restated = {name: F.greatest(name, name) for name in names}
+    return rows.join(lookup.withColumns(restated), names, how).withColumns(restated)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.delivery import DELIVERY, ESTIMATE, PURCHASE, is_delivered, order_spans
+from marketloom.functions.delivery import has_all_spans, is_delivered, order_spans
 from marketloom.functions.numeric import money_total, total
 from marketloom.functions.stars import star_flags
 from marketloom.functions.text import review_text
@@ -82,12 +82,8 @@ def training_table(
         with_distance: Add ``distance_km``, and leave out orders that cannot be placed.
         corrected: Count units for ``number_of_items``; see :func:`item_counts`.
     """
-    orders = data.orders.where(
-        (is_delivered() if delivered_only else F.col("order_status").isNotNull())
-        & F.col(PURCHASE).isNotNull()
-        & F.col(DELIVERY).isNotNull()
-        & F.col(ESTIMATE).isNotNull()
-    )
+    has_status = is_delivered() if delivered_only else F.col("order_status").isNotNull()
+    orders = data.orders.where(has_status & has_all_spans())
     lines = order_lines(data, "seller_id")
     if with_distance:
         baskets = (

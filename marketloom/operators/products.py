@@ -66,24 +66,9 @@ def category_summary(data: Dataset, corrected: bool = False) -> DataFrame:
     By default an order counts once for each of its products, and revenue is the mean of the mean
     prices times the units sold. With ``corrected`` both are counted from the item rows.
     """
-    summary = (
-        _with_history(data, _listing(data, data.products), corrected=False)
-        .where(F.col("category").isNotNull())
-        .groupBy("category")
-        .agg(
-            F.avg("product_mass_kg").alias("mean_product_mass"),
-            F.avg("volume_litres").alias("mean_product_volume_litres"),
-            F.avg("review_score").alias("mean_review_score"),
-            F.avg("wait_time").alias("mean_wait_time"),
-            F.sum("n_orders").alias("total_orders"),
-            F.sum("n_items_sold").alias("total_items_sold"),
-            F.avg("share_of_one_stars").alias("mean_share_of_one_stars"),
-            F.avg("share_of_five_stars").alias("mean_share_of_five_stars"),
-            F.avg("mean_price").alias("mean_price"),
-        )
-    )
+    summary = roll_up(_with_history(data, _listing(data, data.products), corrected=False))
     if not corrected:
-        return summary.withColumn("total_revenue", F.col("mean_price") * F.col("total_items_sold"))
+        return summary
 
     counted = (
         product_lines(data)
@@ -98,6 +83,26 @@ def category_summary(data: Dataset, corrected: bool = False) -> DataFrame:
     )
 
 
+def roll_up(product_table: DataFrame) -> DataFrame:
+    """The default :func:`category_summary`, from a product feature table that is already built."""
+    return (
+        product_table.where(F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(
+            F.avg("product_mass_kg").alias("mean_product_mass"),
+            F.avg("volume_litres").alias("mean_product_volume_litres"),
+            F.avg("review_score").alias("mean_review_score"),
+            F.avg("wait_time").alias("mean_wait_time"),
+            F.sum("n_orders").alias("total_orders"),
+            F.sum("n_items_sold").alias("total_items_sold"),
+            F.avg("share_of_one_stars").alias("mean_share_of_one_stars"),
+            F.avg("share_of_five_stars").alias("mean_share_of_five_stars"),
+            F.avg("mean_price").alias("mean_price"),
+        )
+        .withColumn("total_revenue", F.col("mean_price") * F.col("total_items_sold"))
+    )
+
+
 def _listing(data: Dataset, products: DataFrame) -> DataFrame:
     length, height, width = (nan_to_null(side) for side in _SIDES)
     return (

@@ -11,14 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.concurrency import run_concurrently
-from marketloom.functions.numeric import nan_to_null, ratio, total
-from marketloom.operators.joins import join_lookup, stack
+from marketloom.functions.numeric import clamp, nan_to_null, ratio, total, weighted_mean
+from marketloom.operators.joins import stack
 from marketloom.operators.moments import moments
 from marketloom.operators.ordering import running_totals, top_per_group
-from marketloom.sources.workspace import checkpoint, small_table
+from marketloom.sources.workspace import checkpoint, scratch_table, small_table
 
 # Values that agree to this many decimals share a rank, so that float noise breaks no ties.
 RANK_DECIMALS = 6
+# A column with at most this many distinct values, 16 bytes each, is ranked without a shuffle.
+_BROADCAST_RANKS = 500_000
 
 
 def numeric_cells(tables: Sequence[DataFrame]) -> DataFrame:
@@ -32,7 +34,8 @@ def numeric_cells(tables: Sequence[DataFrame]) -> DataFrame:
 def for_every_feature(tables: Sequence[DataFrame], figures: DataFrame) -> DataFrame:
     """The figures per feature, completed with a row of nulls for each column of an empty table."""
     names = [(name,) for table in tables for name in table.columns]
-    return small_table(figures.sparkSession, names, "feature string").join(figures, "feature", "left")
+    features = small_table(figures.sparkSession, names, "feature string")
+    return features.join(figures, "feature", "left")
 
 
 def median_of_counts(value: str, rows_so_far: Column, all_rows: Column) -> Column:
@@ -52,7 +55,8 @@ def numeric_profile(tables: Sequence[DataFrame]) -> DataFrame:
         totals={"rows_so_far": filled},
         group_by=["feature"],
     )
-    mean = F.least(F.greatest(ratio(F.sum(value * filled), F.sum(filled)), F.min(value)), F.max(value))
+    # Clamping makes the mean of a constant column exact, so that its deviation is exactly 0.
+    mean = clamp(weighted_mean(value, filled), F.min(value), F.max(value))
     centres = counts.groupBy("feature").agg(total(filled).alias("values"), mean.alias("mean"))
     values, squares = F.max("values"), F.sum(filled * (value - F.col("mean")) ** 2)
     figures = (
@@ -84,9 +88,10 @@ def categorical_profile(tables: Sequence[DataFrame], top: int = 10) -> DataFrame
         F.count("value").alias("distinct_count"),
     )
     # Null is ranked last and dropped afterwards, so that both branches share one shuffle.
-    common = top_per_group(counts, "feature", [is_null, F.desc("count"), "value"], top, "value_rank")
+    most_common_first = [is_null, F.desc("count"), "value"]
     return (
-        common.where(~is_null)
+        top_per_group(counts, "feature", most_common_first, top, "value_rank")
+        .where(~is_null)
         .join(columns, "feature")
         .select(
             "feature",
@@ -123,11 +128,9 @@ def correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson and Spearman correlations of every two features, over rows that have all features."""
     names = sorted(features)
     spark = table.sparkSession
-    complete = table.select([nan_to_null(name).alias(name) for name in names]).dropna()
-    rows = checkpoint(complete.withColumn("_row", F.monotonically_increasing_id()))
+    rows = scratch_table(table.select([nan_to_null(name).alias(name) for name in names]).dropna())
     by_value, by_rank = run_concurrently(
-        spark,
-        [lambda: moments(rows, names), lambda: moments(checkpoint(_mean_ranks(rows, names)), names)],
+        spark, [lambda: moments(rows, names), lambda: moments(checkpoint(mean_ranks(rows)), names)]
     )
     pairs = [
         (names[a], names[b], by_value.count, by_value.correlation(a, b), by_rank.correlation(a, b))
@@ -137,21 +140,25 @@ def correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
     return small_table(spark, pairs, schema)
 
 
-def _mean_ranks(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace each value by its rank within its column. Ties get the mean of their ranks."""
-    snapped = F.array([F.rint(F.col(name) * 10**RANK_DECIMALS) for name in names])
-    cells = rows.select("_row", F.posexplode(snapped).alias("feature", "value"))
-    ranks = running_totals(
-        cells.groupBy("feature", "value").count(),
+def mean_ranks(rows: DataFrame) -> DataFrame:
+    """Replace each number by its rank within its column. Ties get the mean of their ranks."""
+    names = rows.columns
+    ranked = rows.select([F.rint(F.col(name) * 10**RANK_DECIMALS).alias(name) for name in names])
+    counts = running_totals(
+        _cells(ranked).groupBy("feature", "value").count(),
         order_by=["value"],
         totals={"last_rank": F.col("count")},
         group_by=["feature"],
-    ).select("feature", "value", (F.col("last_rank") - (F.col("count") - 1) / 2).alias("rank"))
-    side_by_side = [
-        F.max(F.when(F.col("feature") == place, F.col("rank"))).alias(name)
-        for place, name in enumerate(names)
-    ]
-    return join_lookup(cells, ranks, ["feature", "value"]).groupBy("_row").agg(*side_by_side)
+    )
+    mean_rank = F.col("last_rank") - (F.col("count") - 1) / 2
+    ranks = scratch_table(counts.select("feature", "value", mean_rank.alias("_rank")))
+    sizes = dict(ranks.groupBy("feature").count().collect())
+    for name in names:
+        lookup = ranks.where(F.col("feature") == name).select(F.col("value").alias(name), "_rank")
+        if sizes.get(name, 0) <= _BROADCAST_RANKS:
+            lookup = F.broadcast(lookup)
+        ranked = ranked.join(lookup, name).drop(name).withColumnRenamed("_rank", name)
+    return ranked.select(names)
 
 
 def _cells(table: DataFrame) -> DataFrame:

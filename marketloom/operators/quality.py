@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.clock import days_between
-from marketloom.functions.delivery import CARRIER, DELIVERY, ESTIMATE, PURCHASE, is_delivered
+from marketloom.functions.delivery import (
+    CARRIER,
+    DELIVERY,
+    ESTIMATE,
+    PURCHASE,
+    has_all_spans,
+    is_delivered,
+)
 from marketloom.functions.numeric import money_total, or_zero
 from marketloom.operators.joins import stack
 from marketloom.sources import schemas
@@ -40,7 +47,7 @@ _DISORDERS = {
 
 
 def require_schemas(data: Dataset, tables: Iterable[str] = schemas.CORE_TABLES) -> None:
-    """Raise :class:`DatasetError` unless each table is stored with its declared columns and types."""
+    """Raise :class:`DatasetError` unless each table has its declared columns and types."""
     problems = []
     for table in tables:
         if table not in data:
@@ -48,7 +55,8 @@ def require_schemas(data: Dataset, tables: Iterable[str] = schemas.CORE_TABLES)
             continue
         spec = TABLES[table]
         stored = {field.name: field.dataType for field in data.stored_schema(table)}
-        problems += [f"{table} lacks {name}" for name in spec.required_columns if name not in stored]
+        absent = [name for name in spec.required_columns if name not in stored]
+        problems += [f"{table} lacks {name}" for name in absent]
         problems += [
             f"{table}.{name} is {stored[name].simpleString()}, not {declared.simpleString()}"
             for name, declared in spec.columns.items()
@@ -84,7 +92,7 @@ def require_keys(data: Dataset, tables: Iterable[str] = schemas.CORE_TABLES) ->
 
 
 def rejecting_null_keys(rows: DataFrame, table: str) -> DataFrame:
-    """The rows of a table, made to fail on a null key as they are read; this needs no extra pass."""
+    """The rows of a table, made to fail on a null key as they are read, with no extra pass."""
     return rows.withColumns(
         {
             name: F.coalesce(name, F.raise_error(F.lit(f"{table}.{name} is null")))
@@ -163,11 +171,11 @@ def timeline_faults(data: Dataset) -> DataFrame:
 
 
 def training_dropouts(data: Dataset) -> DataFrame:
-    """Every order that the order feature table leaves out, with the first reason and its revenue."""
-    is_timed = F.col(PURCHASE).isNotNull() & F.col(DELIVERY).isNotNull() & F.col(ESTIMATE).isNotNull()
+    """Every order that the feature table leaves out, with the first reason and its revenue."""
+    states = is_delivered().alias("delivered"), has_all_spans().alias("timed")
     traces = stack(
         [
-            data.orders.select("order_id", is_delivered().alias("delivered"), is_timed.alias("timed")),
+            data.orders.select("order_id", *states),
             data.order_items.select("order_id", F.lit(True).alias("item"), "price"),
             data.reviews.select("order_id", ROW_NUMBER, "review_score"),
         ]

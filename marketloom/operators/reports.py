@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.clock import month_start
-from marketloom.functions.delivery import delivery_figures, is_delivered, is_late, wait_days
+from marketloom.functions.delivery import delivery_counts, is_delivered, is_late, wait_days
 from marketloom.functions.numeric import money_total, or_zero, ratio, total, weighted_mean
 from marketloom.operators.distances import mean_distance, routes
 from marketloom.operators.joins import join_lookup
@@ -33,7 +33,8 @@ def monthly_summary(data: Dataset) -> DataFrame:
         .agg(
             F.count("*").alias("order_count"),
             F.count_distinct("customer_id").alias("customer_count"),
-            *delivery_figures(),
+            *delivery_counts(),
+            F.avg(F.when(is_delivered(), wait_days())).alias("mean_wait_time"),
             F.avg("review_score").alias("mean_review_score"),
         )
     )

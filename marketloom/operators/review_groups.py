@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.numeric import total
 from marketloom.operators.joins import join_lookup
 from marketloom.operators.reviews import order_links
 from marketloom.sources.dataset import Dataset
@@ -12,33 +13,36 @@ from marketloom.sources.workspace import scratch_table
 def order_groups(data: Dataset) -> DataFrame:
     """Each reviewed order's group, named by its smallest order, with its orders and reviews.
 
-    Orders are in one group if a chain of shared reviews, of any length, leads from one to the other.
+    Two orders are in one group if a chain of shared reviews, of any length, connects them.
     """
-    links = order_links(data)
-    # Tying a review's orders to the smallest of them connects them all without forming pairs.
-    anchors = links.groupBy("review_id").agg(F.min("order_id").alias("anchor"))
-    ties = scratch_table(join_lookup(links, anchors, "review_id").select("order_id", "anchor"))
-    is_anchor = F.col("order_id") == F.col("anchor")
-    labels = connected_components(ties.where(~is_anchor)).toDF("order_id", "component")
-
-    # A review is counted at its anchor, and so once in its group.
-    orders = (
-        ties.groupBy("order_id")
-        .agg(F.count_if(is_anchor).alias("reviews"))
-        .join(labels, "order_id", "left")
+    # Tying a review's other orders to its smallest connects them all without forming pairs.
+    shared = (
+        data.reviews.groupBy("review_id")
+        .agg(F.min("order_id").alias("anchor"), F.max("order_id").alias("last"))
+        .where(F.col("anchor") < F.col("last"))
+    )
+    ties = scratch_table(
+        join_lookup(data.reviews, shared, "review_id")
+        .where(F.col("order_id") != F.col("anchor"))
+        .select("review_id", "order_id", "anchor")
+        .distinct()
     )
+    labels = connected_components(ties.drop("review_id")).toDF("order_id", "component")
+
+    orders = scratch_table(order_links(data).groupBy("order_id").agg(F.count("*").alias("reviews")))
+    # Each tie stands for a review that has already been counted at its anchor.
+    repeats = ties.groupBy("order_id").agg(F.count("*").alias("repeats"))
     groups = (
-        orders.where(F.col("component").isNotNull())
+        labels.join(orders, "order_id")
+        .join(repeats, "order_id", "left")
         .groupBy("component")
         .agg(
             F.min("order_id").alias("group_id"),
             F.count("*").alias("group_orders"),
-            F.sum("reviews").alias("group_reviews"),
+            (F.sum("reviews") - total("repeats")).alias("group_reviews"),
         )
     )
-    # A lone order is its own component, so that lone orders do not share one null join key.
-    placed = orders.withColumn("component", F.coalesce("component", "order_id"))
-    return join_lookup(placed, groups, "component", "left").select(
+    return orders.join(join_lookup(labels, groups, "component"), "order_id", "left").select(
         "order_id",
         F.coalesce("group_id", "order_id").alias("group_id"),
         F.coalesce("group_orders", F.lit(1)).alias("group_orders"),
@@ -68,7 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merged in reversed(passes):
         resolved = join_lookup(merged, labels.toDF("target", "final"), "target", "left")
         labels = resolved.select("node", F.coalesce("final", "target").alias("target"))
-    return labels.toDF("node", "component")
+    return scratch_table(labels.toDF("node", "component"))
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.text import message_length
+from marketloom.operators.joins import stack
 from marketloom.operators.lookups import product_categories
 from marketloom.operators.ordering import first_per_key
 from marketloom.sources.dataset import Dataset
@@ -31,8 +32,7 @@ def order_links(data: Dataset) -> DataFrame:
 def order_categories(data: Dataset) -> DataFrame:
     """The distinct ``order_id, category`` of all item rows; null for an item without category."""
     items = data.order_items.where(F.col("order_id").isNotNull())
-    ordered = items.select("order_id", "product_id").distinct()
-    categorised = ordered.join(product_categories(data), "product_id", "left")
+    categorised = items.join(product_categories(data), "product_id", "left")
     return categorised.select("order_id", "category").distinct()
 
 
@@ -56,9 +56,9 @@ def _by_category(data: Dataset, reviews: DataFrame) -> DataFrame:
     An order has few categories but any number of reviews, and Spark can split a hot key on the
     right side of an inner join but not of a left join.
     """
-    ordered = order_categories(data).withColumnRenamed("category", "product_category_name")
+    ordered = order_categories(data)
     reviewed = ordered.join(reviews, "order_id")
     unreviewed = ordered.join(data.reviews.select("order_id").distinct(), "order_id", "left_anti")
-    keys = ["review_id", "order_id", "product_category_name"]
-    features = [name for name in reviews.columns if name not in keys]
-    return reviewed.unionByName(unreviewed, allowMissingColumns=True).select(*keys, *features)
+    keys = ["review_id", "order_id"]
+    category = F.col("category").alias("product_category_name")
+    return stack([reviewed, unreviewed]).select(*keys, category, *reviews.drop(*keys).columns)

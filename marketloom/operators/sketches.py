@@ -53,7 +53,7 @@ def approximate_profile(tables: Sequence[DataFrame]) -> DataFrame:
 
 
 def wait_quantiles(data: Dataset, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Percentiles of the wait for delivered orders per customer state, by month and for all time."""
+    """Percentiles of delivered orders' waits per customer state, by month and for all time."""
     delivered = dated_orders(data).where(is_delivered() & F.col(DELIVERY).isNotNull())
     lanes = _by_lane(with_customer_state(delivered, data.customers), "customer_state", "month").agg(
         F.count("*").alias("order_count"),

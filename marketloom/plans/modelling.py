@@ -45,7 +45,7 @@ def category_wait_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sellers' scores explained by handling, transit, tenure and order value, weighted by orders."""
+    """Sellers' scores fitted on handling, transit, tenure and order value, weighted by orders."""
     fit = linear.least_squares(
         sellers.ledger(load_parquet_dataset(spark, data_dir)),
         target="review_score",

@@ -22,7 +22,7 @@ def monthly_marketplace_summary(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def state_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, freight, wait, lateness and distance from each seller state to each customer state."""
+    """Volume, freight, wait, lateness and distance by seller state and customer state."""
     return reports.route_summary(load_parquet_dataset(spark, data_dir))
 
 

@@ -1,31 +1,41 @@
 WITH cells AS (
     SELECT 'order_training' AS table_name, *
     FROM (
-        UNPIVOT (SELECT {'text': COLUMNS(*)::TEXT, 'type': typeof(COLUMNS(*))} FROM $order_training)
+        UNPIVOT (
+            SELECT {'text': COLUMNS(*)::TEXT, 'type': typeof(COLUMNS(*))} FROM $order_training
+        )
         ON COLUMNS(*) INTO NAME column_name VALUE cell
     )
     UNION ALL
     SELECT 'product_training' AS table_name, *
     FROM (
-        UNPIVOT (SELECT {'text': COLUMNS(*)::TEXT, 'type': typeof(COLUMNS(*))} FROM $product_training)
+        UNPIVOT (
+            SELECT {'text': COLUMNS(*)::TEXT, 'type': typeof(COLUMNS(*))} FROM $product_training
+        )
         ON COLUMNS(*) INTO NAME column_name VALUE cell
     )
     UNION ALL
     SELECT 'category_summary' AS table_name, *
     FROM (
-        UNPIVOT (SELECT {'text': COLUMNS(*)::TEXT, 'type': typeof(COLUMNS(*))} FROM $category_summary)
+        UNPIVOT (
+            SELECT {'text': COLUMNS(*)::TEXT, 'type': typeof(COLUMNS(*))} FROM $category_summary
+        )
         ON COLUMNS(*) INTO NAME column_name VALUE cell
     )
     UNION ALL
     SELECT 'seller_training' AS table_name, *
     FROM (
-        UNPIVOT (SELECT {'text': COLUMNS(*)::TEXT, 'type': typeof(COLUMNS(*))} FROM $seller_training)
+        UNPIVOT (
+            SELECT {'text': COLUMNS(*)::TEXT, 'type': typeof(COLUMNS(*))} FROM $seller_training
+        )
         ON COLUMNS(*) INTO NAME column_name VALUE cell
     )
     UNION ALL
     SELECT 'review_training' AS table_name, *
     FROM (
-        UNPIVOT (SELECT {'text': COLUMNS(*)::TEXT, 'type': typeof(COLUMNS(*))} FROM $review_training)
+        UNPIVOT (
+            SELECT {'text': COLUMNS(*)::TEXT, 'type': typeof(COLUMNS(*))} FROM $review_training
+        )
         ON COLUMNS(*) INTO NAME column_name VALUE cell
     )
 )

@@ -37,7 +37,7 @@ def parse_records(records: DataFrame, schema: T.StructType) -> DataFrame:
         *[unquote(F.get("fields", place)).alias(name) for place, name in enumerate(schema.names)],
     )
     texts = contents.withColumns({name: null_if_missing(F.col(name)) for name in schema.names})
-    values = [parse_strictly(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+    values = [parse_strictly(F.col(each.name), each.dataType).alias(each.name) for each in schema]
     # A filter cannot be pushed below a generator, so none will parse the record a second time.
     parsed = texts.withColumn("typed", F.explode(F.array(F.struct(values))))
     lost = [F.col(name).isNotNull() & F.col("typed")[name].isNull() for name in schema.names]

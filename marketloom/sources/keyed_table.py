@@ -12,7 +12,7 @@ from marketloom.sources.files import StoragePath
 
 _FULL = "full"
 _CHANGES = "changes"
-_CHANGE_FIELDS = (T.StructField("_commit", T.IntegerType()), T.StructField("_live", T.BooleanType()))
+_CHANGE_FIELDS = T.StructType().add("_commit", T.IntegerType()).add("_live", T.BooleanType())
 
 
 class _Commit(NamedTuple):
@@ -36,6 +36,7 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, folder: str, key: Sequence[str], compact_after: int = 50
     ):
+        self.folder = folder
         self.key = list(key)
         self._spark = spark
         self._root = StoragePath(spark, folder)

@@ -1,21 +1,26 @@
 """Streams over orders and their updates.
 
-``folder`` receives the result, and ``interval`` is as in :func:`marketloom.streaming.runtime.start`.
+``folder`` receives the result. For ``interval``, see :func:`marketloom.streaming.runtime.start`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.clock import SECONDS_PER_DAY, seconds_between
 from marketloom.functions.delivery import (
+    DELIVERY,
+    ESTIMATE,
     PURCHASE,
     delay_days,
-    delivery_figures,
+    delivery_counts,
     is_delivered,
     update_version,
     wait_days,
 )
+from marketloom.functions.numeric import ratio, total
 from marketloom.operators.lookups import with_customer_state
-from marketloom.streaming.runtime import LiveTable, keep_current
+from marketloom.sources.keyed_table import KeyedTable
+from marketloom.streaming.runtime import LiveTable, apply_once, keep_current, plus_stored
 
 
 def order_state(updates: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
@@ -47,11 +52,23 @@ def daily_orders(
     orders: DataFrame, customers: DataFrame, folder: str, interval: str | None = None
 ) -> LiveTable:
     """Keep order, delivery and lateness figures per day of purchase and customer state."""
-    key = ["purchase_date", "customer_state"]
-    days = (
-        with_customer_state(orders.where(F.col(PURCHASE).isNotNull()), customers)
-        .withColumn("purchase_date", F.col(PURCHASE).cast("date"))
-        .groupBy(*key)
-        .agg(F.count("*").alias("order_count"), *delivery_figures())
-    )
-    return keep_current(days, folder, key, interval)
+    table = KeyedTable(orders.sparkSession, folder, ["purchase_date", "customer_state"])
+    wait = F.when(is_delivered(), seconds_between(PURCHASE, DELIVERY))
+
+    def add(batch: DataFrame, label: str) -> None:
+        days = (
+            with_customer_state(batch, customers)
+            .groupBy(F.col(PURCHASE).cast("date").alias("purchase_date"), "customer_state")
+            .agg(
+                F.count("*").alias("order_count"),
+                *delivery_counts(),
+                F.count(wait).alias("_waits"),
+                total(wait).alias("_wait_seconds"),
+            )
+        )
+        mean_wait = ratio(F.col("_wait_seconds"), F.col("_waits")) / SECONDS_PER_DAY
+        table.merge(plus_stored(days, table).withColumn("mean_wait_time", mean_wait), label=label)
+
+    needed = orders.select("customer_id", "order_status", PURCHASE, DELIVERY, ESTIMATE)
+    query = apply_once(needed.where(F.col(PURCHASE).isNotNull()), table, add, interval)
+    return LiveTable(query, lambda: table.read().drop("_waits", "_wait_seconds"))

@@ -1,6 +1,6 @@
 """Streams over reviews.
 
-``folder`` receives the result, and ``interval`` is as in :func:`marketloom.streaming.runtime.start`.
+``folder`` receives the result. For ``interval``, see :func:`marketloom.streaming.runtime.start`.
 """
 
 from pyspark.sql import DataFrame

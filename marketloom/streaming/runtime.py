@@ -9,11 +9,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marketloom.functions.numeric import or_zero
 from marketloom.sources.files import StoragePath
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import TABLES
+from marketloom.sources.workspace import small_table
 
 # Used for a stream unless its session has a value of its own.
 STATE_SETTINGS = {
@@ -80,6 +83,48 @@ def keep_current(
     return LiveTable(start(spark, writer, folder, interval), table.read)
 
 
+def apply_once(
+    rows: DataFrame,
+    table: KeyedTable,
+    apply: Callable[[DataFrame, str], None],
+    interval: str | None,
+) -> StreamingQuery:
+    """Pass each batch to ``apply`` exactly once, with the label under which it must merge.
+
+    This is for streams that join a large lookup table and add to what is stored. The work runs as
+    an ordinary batch query, in which Spark can split a hot join key; within a stream with state it
+    cannot.
+    """
+    spark = rows.sparkSession
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        try:
+            # State upstream advances only if the whole batch is read, even one that is skipped.
+            batch.persist().count()
+            if not table.has_commit(label):
+                # A union belongs to the session of its left side. The stream's own session may have
+                # adaptive execution turned off.
+                apply(small_table(spark, [], batch.schema.toDDL()).union(batch), label)
+        finally:
+            batch.unpersist()
+
+    return start(spark, rows.writeStream.foreachBatch(on_batch), table.folder, interval)
+
+
+def plus_stored(amounts: DataFrame, table: KeyedTable) -> DataFrame:
+    """A batch's amounts, one row per key, raised by what the table holds under the same names."""
+    if not table.exists():
+        return amounts
+    types = {field.name: field.dataType for field in amounts.drop(*table.key).schema}
+    stored = table.read().select(*table.key, F.struct(*types).alias("_stored"))
+    sums = {
+        name: (F.col(name) + or_zero(F.col("_stored")[name])).cast(data_type)
+        for name, data_type in types.items()
+    }
+    return amounts.join(stored, table.key, "left").withColumns(sums).drop("_stored")
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies its session's settings as it starts, so they can be taken back at once."""

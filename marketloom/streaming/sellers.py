@@ -1,39 +1,48 @@
 """Streams over the items that sellers sell. Orders are a fixed lookup table.
 
-``folder`` receives the result, and ``interval`` is as in :func:`marketloom.streaming.runtime.start`.
+``folder`` receives the result. For ``interval``, see :func:`marketloom.streaming.runtime.start`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.numeric import money_total, ratio
+from marketloom.functions.numeric import total
 from marketloom.operators import spells
 from marketloom.sources.keyed_table import KeyedTable
-from marketloom.sources.workspace import checkpoint
-from marketloom.streaming.runtime import LiveTable, keep_current, start
+from marketloom.streaming.runtime import LiveTable, apply_once, plus_stored
 
 
 def running_sales(
     items: DataFrame, orders: DataFrame, folder: str, interval: str | None = None
 ) -> LiveTable:
     """Keep each seller's exact orders, units and revenue. A row that is sent again counts once."""
+    table = KeyedTable(items.sparkSession, folder, ["seller_id"])
     # Each row states two facts: this unit was sold, and (with a null unit) the seller is part of
     # this order. One pass that drops known facts leaves both the new units and the new orders.
     unit = F.struct([name for name in items.columns if name not in ("seller_id", "order_id")])
     new_facts = (
         items.where(F.col("seller_id").isNotNull())
-        .join(orders.select("order_id"), "order_id", "left_semi")
         .select("seller_id", "order_id", F.explode(F.array(unit, F.lit(None))).alias("unit"))
         .dropDuplicates()
+        .select("seller_id", "order_id", F.col("unit").isNotNull().alias("is_unit"), "unit.price")
     )
-    order_count, revenue = F.count_if(F.col("unit").isNull()), money_total("unit.price")
-    sales = new_facts.groupBy("seller_id").agg(
-        order_count.alias("order_count"),
-        F.count("unit").alias("unit_count"),
-        revenue.alias("revenue"),
-        ratio(revenue, order_count).alias("revenue_per_order"),
-    )
-    return keep_current(sales, folder, ["seller_id"], interval)
+
+    def add(batch: DataFrame, label: str) -> None:
+        sales = (
+            batch.join(orders, "order_id", "left_semi")
+            .groupBy("seller_id")
+            .agg(
+                F.count_if(~F.col("is_unit")).alias("order_count"),
+                F.count_if("is_unit").alias("unit_count"),
+                total("price").alias("_exact_revenue"),
+            )
+        )
+        revenue = F.col("_exact_revenue").cast("double")
+        figures = {"revenue": revenue, "revenue_per_order": revenue / F.col("order_count")}
+        table.merge(plus_stored(sales, table).withColumns(figures), label=label)
+
+    query = apply_once(new_facts, table, add, interval)
+    return LiveTable(query, lambda: table.read().drop("_exact_revenue"))
 
 
 def active_spells(
@@ -49,21 +58,14 @@ def active_spells(
     that it mentions. Spark's own session windows would, without a watermark, rewrite every spell
     in every batch.
     """
-    spark = items.sparkSession
-    table = KeyedTable(spark, folder, ["seller_id", "spell_start"])
+    table = KeyedTable(items.sparkSession, folder, ["seller_id", "spell_start"])
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        # This merge adds to stored totals, so a batch that is repeated after a stop is skipped.
-        label = f"batch-{batch_id}"
-        if table.has_commit(label):
-            return
-        pieces = spells.spell_pieces(batch, orders, gap_days)
-        replaced = None
+    def add(batch: DataFrame, label: str) -> None:
+        pieces, replaced = spells.spell_pieces(batch, orders, gap_days), None
         if table.exists():
-            pieces = checkpoint(pieces)
-            replaced = table.read().join(pieces, "seller_id", "left_semi")
+            replaced = table.read().join(batch.select("seller_id").distinct(), "seller_id")
             pieces = pieces.unionByName(replaced)
         table.merge(spells.join_pieces(pieces, gap_days), replaced, label)
 
-    query = start(spark, items.writeStream.foreachBatch(add_batch), folder, interval)
+    query = apply_once(items.select("order_id", "seller_id", "price"), table, add, interval)
     return LiveTable(query, lambda: spells.as_report(table.read()))

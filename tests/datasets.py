@@ -99,7 +99,7 @@ def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
         return value
 
     records = [
-        {field.name: typed(value, field.dataType) for field, value in zip(schema, row, strict=False)}
+        {each.name: typed(value, each.dataType) for each, value in zip(schema, row, strict=False)}
         for row in rows
     ]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -171,7 +171,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return product_id, *map(maybe, values)
 
     def party(party_id: str) -> tuple:
-        city, state = draw.choice(AWKWARD_TEXTS[:-1]), draw.choice(["AA", "aa", "BB", "", "unknown"])
+        city = draw.choice(AWKWARD_TEXTS[:-1])
+        state = draw.choice(["AA", "aa", "BB", "", "unknown"])
         return party_id, *map(maybe, (pick(prefixes), city, state))
 
     def point() -> tuple:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom.jobs import feature_build
 from marketloom.jobs.feature_build import FEATURE_TABLES, build_feature_tables
-from marketloom.operators import audits, orders, quality
+from marketloom.operators import audits, orders, products, quality
 from marketloom.sources.schemas import DatasetError
 from tests.datasets import TINY, dataset, write_dataset
 from tests.support import assert_rows
@@ -27,7 +27,8 @@ def build(spark, tmp_path, monkeypatch):
 
             return compute
 
-        monkeypatch.setattr(feature_build, "FEATURE_TABLES", {n: watched(n) for n in FEATURE_TABLES})
+        tables = {name: watched(name) for name in FEATURE_TABLES}
+        monkeypatch.setattr(feature_build, "FEATURE_TABLES", tables)
         build_feature_tables(spark, input_dir, str(tmp_path / "out"))
         return computed
 
@@ -39,7 +40,7 @@ def test_a_restart_redoes_only_unfinished_tables(spark, tiny, tiny_dir, tmp_path
     with pytest.raises(InterruptedError):
         build(tiny_dir, stop_at="seller_training")
     assert build(tiny_dir) == {"seller_training"}
-    for name, compute in FEATURE_TABLES.items():
+    for name, compute in {**FEATURE_TABLES, "category_summary": products.category_summary}.items():
         assert_rows(spark.read.parquet(str(tmp_path / "out" / name)), compute(tiny).collect())
     assert build(tiny_dir) == set(FEATURE_TABLES)
 

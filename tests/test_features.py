@@ -84,7 +84,8 @@ class TestDistances:
 
     def test_an_order_averages_over_its_units(self, tiny):
         units = [("o1", "s1", 0)] * 2 + [("o1", "s2", 3), ("o2", "s1", 2), ("o3", "s1", 0)]
-        assert_rows(distances.item_distances(tiny), [(o, s, d * ONE_DEGREE_KM) for o, s, d in units])
+        expected = [(order, seller, degrees * ONE_DEGREE_KM) for order, seller, degrees in units]
+        assert_rows(distances.item_distances(tiny), expected)
         assert_rows(
             distances.order_distances(tiny),
             [("o1", ONE_DEGREE_KM), ("o2", 2 * ONE_DEGREE_KM), ("o3", 0)],
@@ -113,7 +114,8 @@ class TestProducts:
         wider = tiny.products.withColumns({"brand.name": F.lit("acme"), "row_idx": F.lit(0)})
         wider.write.parquet(str(tmp_path / "products.parquet"))
         others = {name: rows for name, rows in tiny.items() if name != "products"}
-        table = products.training_table(load_parquet_dataset(spark, str(tmp_path)).replacing(others))
+        data = load_parquet_dataset(spark, str(tmp_path)).replacing(others)
+        table = products.training_table(data)
         assert table.columns[3:6] == ["photos_qty", "brand.name", "category"]
         assert {row["brand.name"] for row in table.collect()} == {"acme"}
 

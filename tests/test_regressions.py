@@ -52,7 +52,7 @@ class TestLeastSquares:
             np.testing.assert_allclose(fit[name], values)
 
     def test_a_large_offset_costs_no_precision(self, spark):
-        table = spark.range(1000).select((F.col("id") + 1e12).alias("x"), (3 * F.col("id")).alias("y"))
+        table = spark.range(1000).withColumns({"x": F.col("id") + 1e12, "y": 3 * F.col("id")})
         assert least_squares(table, "y", ["x"]).collect()[1].coefficient == pytest.approx(3, 1e-12)
 
     @pytest.mark.parametrize(
@@ -73,9 +73,9 @@ class TestLeastSquares:
         rows = [("few", 1, 1), ("few", 2, 2)]
         for x in 1, 2, 3:
             rows += [("flat x", 0.1, x), ("flat y", x, 0.1), ("exact", x, 1 + 2 * x)]
-        fits = lines_by_group(small_table(spark, rows, "g string, x double, y double"), "g", "y", "x")
+        table = small_table(spark, rows, "g string, x double, y double")
         assert_rows(
-            fits,
+            lines_by_group(table, "g", "y", "x"),
             [
                 ("few", 2, None, None, None, None),
                 ("flat x", 3, None, None, None, None),

@@ -31,8 +31,9 @@ def sparse_graph() -> list[tuple]:
     ids=["chain", "star", "sparse"],
 )
 def test_components(spark, edges):
+    labels = connected_components(small_table(spark, edges, "a int, b int"))
     found = {}
-    for node, component in connected_components(small_table(spark, edges, "a int, b int")).collect():
+    for node, component in labels.collect():
         found.setdefault(component, set()).add(node)
     assert set(map(frozenset, found.values())) == components_by_search(edges)
 
