@@ -16,18 +16,20 @@ from marketloom.plans import all_queries, storage
 from marketloom.session import build_session
 from marketloom.sources.database import Database
 from marketloom.sources.dataset import load_parquet_dataset
+from marketloom.sources.files import StoragePath
 from marketloom.sources.schemas import DatasetError
+from marketloom.sources.workspace import store
 from marketloom.streaming.catalog import STREAMS, start_stream
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one subcommand. The exit status is 1 if the input data is unfit."""
+    """Run one subcommand. The exit status is 1 if the input or the output path is unfit."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("marketloom").setLevel(logging.INFO)
     try:
         options.action(options)
-    except DatasetError as error:
+    except (DatasetError, FileExistsError) as error:
         print(f"marketloom: {error}", file=sys.stderr)
         return 1
     return 0
@@ -167,6 +169,6 @@ def _database(options: Namespace) -> Database:
 
 def _deliver(result: DataFrame, path: str | None = None) -> None:
     if path:
-        result.write.parquet(path, mode="overwrite")
+        store(result, StoragePath(result.sparkSession, path))
     else:
         result.show(100, truncate=40)

@@ -1,5 +1,6 @@
 """What bad reviews complain about, and which sellers and products draw which complaints."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -97,10 +98,18 @@ def _topic_mixes(
         learningOffset=0.1,
         optimizeDocConcentration=False,
     ).fit(documents)
-    leading = (-model.topicsMatrix().toArray()).argsort(axis=0)[:_WORDS_SHOWN].T
-    names = [" ".join(vocabulary[word] for word in words) for words in leading]
+    names = _describe(model.topicsMatrix().toArray(), vocabulary)
 
     # The model gives a text without known words no share in any topic.
     shares = vector_to_array(F.col("topicDistribution"))
     mix = F.array_prepend(shares, (F.array_max(shares) == 0).cast("double"))
     return model.transform(documents).select("review_id", mix.alias("mix")), [UNSPECIFIC, *names]
+
+
+def _describe(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """Name each topic (a column of word weights) by words common in it and rare in the others."""
+    in_topic = weights / weights.sum(axis=0)
+    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
+    relevance = in_topic * np.log(in_topic / overall)
+    leading = (-relevance).argsort(axis=0)[:_WORDS_SHOWN].T
+    return [" ".join(vocabulary[word] for word in words) for words in leading]

@@ -102,7 +102,7 @@ def rejecting_null_keys(rows: DataFrame, table: str) -> DataFrame:
 
 
 def key_report(data: Dataset) -> DataFrame:
-    """Rows, nulls, distinct and repeated values of every key column, and orphans of references.
+    """Rows, nulls, distinct and repeated values of every key column, and foreign keys' orphans.
 
     A key and the columns that refer to it are counted side by side for each value, so the whole
     report takes one large shuffle and no large join.

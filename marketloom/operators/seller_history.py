@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions.clock import SECONDS_PER_DAY, month_start, seconds_between
-from marketloom.functions.delivery import DELIVERY, PURCHASE, is_delivered, is_late
+from marketloom.functions.clock import SECONDS_PER_DAY, days_between, month_start, seconds_between
+from marketloom.functions.delivery import CARRIER, DELIVERY, PURCHASE, is_delivered, is_late
 from marketloom.functions.numeric import money_total, or_zero, ratio, total
 from marketloom.operators.joins import join_lookup
 from marketloom.operators.lookups import dated_orders, first_scores, seller_lines
@@ -97,6 +97,34 @@ def monthly_trend(data: Dataset) -> DataFrame:
     )
 
 
+def deadline_compliance(data: Dataset) -> DataFrame:
+    """How often each seller hands over after its own deadline, and how often lateness follows.
+
+    This tells the late deliveries that a seller may have caused from those it cannot have. It
+    covers delivered orders with a carrier time and a deadline; of several, the earliest counts.
+    """
+    deadlines = (
+        data.order_items.dropna(subset=["seller_id", "shipping_limit_date"])
+        .groupBy("order_id", "seller_id")
+        .agg(F.min("shipping_limit_date").alias("deadline"))
+    )
+    handed_over = data.orders.where(is_delivered() & F.col(CARRIER).isNotNull())
+    overrun = days_between("deadline", CARRIER)
+    missed = overrun > 0
+    return (
+        deadlines.join(handed_over, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_if(missed).alias("missed_deadlines"),
+            (F.count_if(missed) / F.count("*")).alias("missed_share"),
+            F.avg(F.when(missed, overrun)).alias("mean_overrun_days"),
+            F.count_if(is_late() & missed).alias("late_after_miss"),
+            F.count_if(is_late() & ~missed).alias("late_without_miss"),
+        )
+    )
+
+
 def track_record(data: Dataset, recent_days: int = 90) -> DataFrame:
     """For each order and seller, the seller's deliveries strictly before the moment of purchase.
 

@@ -21,6 +21,11 @@ def order_training_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.training_table(load_parquet_dataset(spark, data_dir), with_distance=True)
 
 
+def order_training_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of delivered orders with units counted instead of item numbers summed."""
+    return orders.training_table(load_parquet_dataset(spark, data_dir), corrected=True)
+
+
 def order_timedeltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual wait, promised wait and delay of each delivered order."""
     return orders.delivery_times(load_parquet_dataset(spark, data_dir))

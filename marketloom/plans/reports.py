@@ -66,6 +66,11 @@ def seller_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_history.track_record(load_parquet_dataset(spark, data_dir), recent_days=90)
 
 
+def seller_deadline_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's missed shipping deadlines, and its late deliveries with and without a miss."""
+    return seller_history.deadline_compliance(load_parquet_dataset(spark, data_dir))
+
+
 def seller_active_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's spells of selling without a pause of over 30 days, from the stored items."""
     return spells.active_spells(load_parquet_dataset(spark, data_dir))

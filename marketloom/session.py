@@ -3,7 +3,8 @@
 Every job also runs on a session that the caller built; these settings affect speed, not results.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of a running session, and put the earlier values back on leaving."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -26,6 +26,11 @@ class StoragePath:
         file_system, path = self._open()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether this is a single file rather than a folder or nothing."""
+        file_system, path = self._open()
+        return file_system.isFile(path)
+
     def names(self) -> list[str]:
         """The sorted names of the entries directly in this folder; none if it is missing."""
         file_system, path = self._open()
@@ -60,6 +65,15 @@ class StoragePath:
         finally:
             stream.close()
 
+    def require_replaceable(self) -> None:
+        """Raise unless the path is free or holds nothing but a table that Spark wrote.
+
+        Overwriting clears the whole path, so a mistyped output must not get that far.
+        """
+        foreign = [name for name in self.names() if not re.match(r"\.?(part-|_)", name)]
+        if foreign:
+            raise FileExistsError(f"Not replacing {self.location}, which holds {foreign[0]}")
+
     def make_temporary_folder(self) -> None:
         """Create a folder that did not exist before and that goes when the application ends."""
         file_system, path = self._open()

@@ -56,6 +56,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame, path: StoragePath) -> DataFrame:
     """Write the rows as a Parquet table, replacing an earlier one, and return the stored table."""
+    path.require_replaceable()
     rows.write.parquet(path.location, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path.pattern)
 

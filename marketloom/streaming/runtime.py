@@ -4,8 +4,7 @@ No stream sets a watermark, because a row must count however late it arrives. St
 with the number of keys. It is kept in RocksDB, off the heap, as one small entry per key.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketloom.functions.numeric import or_zero
+from marketloom.session import temporary_settings
 from marketloom.sources.files import StoragePath
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import TABLES
@@ -65,7 +65,9 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     progress = StoragePath(spark, folder) / "_checkpoint"
-    with _state_settings(spark):
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    # A stream copies its session's settings as it starts, so they can be taken back at once.
+    with temporary_settings(spark, settings):
         return writer.option("checkpointLocation", progress.location).trigger(**trigger).start()
 
 
@@ -123,16 +125,3 @@ def plus_stored(amounts: DataFrame, table: KeyedTable) -> DataFrame:
         for name, data_type in types.items()
     }
     return amounts.join(stored, table.key, "left").withColumns(sums).drop("_stored")
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies its session's settings as it starts, so they can be taken back at once."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

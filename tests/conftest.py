@@ -1,11 +1,13 @@
 """Fixtures: one Spark session and the datasets that most tests share."""
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from marketloom import Dataset, load_parquet_dataset
+from marketloom.session import temporary_settings
 from tests.datasets import TINY, awkward_tables, write_dataset
 from tests.support import local_session, stored_dataset
 
@@ -20,19 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture

@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -127,7 +128,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     """Random tables that keep only their declared keys.
 
     They have nulls, NaN, empty ids, orphans, copies, ties, negative amounts, times on clock changes
-    and on exact 15-day boundaries, and in each reference one value that takes a third of the rows.
+    and on exact 15-day boundaries, and in each foreign key a value that takes a third of the rows.
     """
     draw = random.Random(seed)
 
@@ -200,3 +201,25 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "geolocation": [point() for _ in range(250)],
         "order_updates": draw.sample(updates, len(updates)) + draw.choices(updates, k=40),
     }
+
+
+def extreme_tables(seed: int = 0) -> dict[str, list[tuple]]:
+    """:func:`awkward_tables` with a few values of each type pushed to the ends of its range."""
+    draw = random.Random(seed)
+    ends = {
+        "integer": [-(2**31), 2**31 - 1],
+        "long": [-(2**63), 2**63 - 1],
+        "double": [float("-inf"), float("inf"), 1e308, 5e-324],
+        "decimal": [Decimal("-9999999999999999.99"), Decimal("9999999999999999.99")],
+        "timestamp_ntz": [datetime.min, datetime.max],
+    }
+
+    def pushed(table: str, field: T.StructField, value):
+        is_free = field.name not in TABLES[table].never_null and table != "order_updates"
+        choices = ends.get(field.dataType.typeName())
+        return draw.choice(choices) if choices and is_free and draw.random() < 0.008 else value
+
+    return {
+        table: [tuple(map(partial(pushed, table), TABLES[table].schema, row)) for row in rows]
+        for table, rows in awkward_tables(seed).items()
+    }

@@ -9,7 +9,7 @@ from marketloom.models.segments import seller_segments
 from marketloom.models.topics import UNSPECIFIC, complaint_topics
 from marketloom.plans import modelling
 from tests.datasets import dataset
-from tests.support import assert_rows, sql_frame
+from tests.support import assert_rows, sql_frame, stored_dataset
 
 COORDINATES = ["z_orders", "z_months", "z_score", "z_wait"]
 
@@ -76,6 +76,23 @@ def test_planted_topics_are_found_and_attributed(spark):
         assert main.topic_share[seller] > 0.8
 
 
+def test_one_topic_follows_late_deliveries_which_the_model_never_saw(spark):
+    data_dir = stored_dataset("sf0.1")
+    lateness = sql_frame(
+        data_dir,
+        """
+        SELECT seller_id, avg((signed_delay > 0)::INTEGER) AS late_share
+        FROM (SELECT DISTINCT order_id, seller_id, signed_delay FROM $seller_items)
+        JOIN $original_reviews USING (order_id)
+        WHERE review_score IN (1, 2) AND review_comment_message <> ''
+        GROUP BY seller_id
+        """,
+    ).set_index("seller_id")
+    mixes = modelling.review_complaint_topics(spark, data_dir).where("entity_kind = 'seller'")
+    shares = mixes.toPandas().pivot(index="entity_id", columns="topic", values="topic_share")
+    assert shares.fillna(0).corrwith(lateness.late_share).max() > 0.4
+
+
 def test_every_complaint_is_shared_out_in_full(spark, data_dir):
     expected = sql_frame(
         data_dir,
