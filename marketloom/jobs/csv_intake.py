@@ -10,8 +10,9 @@ from marketloom.concurrency import run_concurrently
 from marketloom.operators import orders
 from marketloom.operators.quality import rejecting_null_keys
 from marketloom.sources import csv_records, schemas
-from marketloom.sources.csv_folder import SUFFIX, read_csv_table
+from marketloom.sources.csv_folder import read_csv_table
 from marketloom.sources.csv_records import SortedRecords
+from marketloom.sources.csv_text import SUFFIX
 from marketloom.sources.dataset import Dataset, table_path
 from marketloom.sources.files import StoragePath
 from marketloom.sources.schemas import DatasetError

@@ -14,10 +14,9 @@ from marketloom.functions.clock import clock_time
 from marketloom.functions.numeric import total
 from marketloom.functions.stars import BAD_SCORES, GOOD_SCORES
 from marketloom.functions.text import MESSAGE, TITLE, review_words
-from marketloom.operators.joins import join_lookup
 from marketloom.operators.reviews import originals
 from marketloom.sources.dataset import Dataset
-from marketloom.sources.workspace import checkpoint, small_table
+from marketloom.sources.workspace import checkpoint, scratch_table, small_table
 
 # Every word is treated as if it had also been seen this often in neutral use.
 _NEUTRAL_SIGHTINGS = 8
@@ -73,12 +72,12 @@ def score_reviews(data: Dataset, cutoff: datetime) -> DataFrame:
     in_good = F.col("good") / good_share + _NEUTRAL_SIGHTINGS
     in_bad = F.col("bad") / (1 - good_share) + _NEUTRAL_SIGHTINGS
     weight = (F.log(in_good / in_bad) * _WEIGHT_SCALE).cast("bigint")
-    weights = word_counts(past).select("word", weight.alias("weight"))
+    weights = scratch_table(word_counts(past).select("word", weight.alias("weight")))
 
     mentions = texts.where(~is_past).withColumn("word", F.explode_outer("words"))
     log_odds = math.log(good_reviews / bad_reviews) + total("weight") / _WEIGHT_SCALE
     return (
-        join_lookup(mentions, weights, "word", "left")
+        mentions.join(weights, "word", "left")
         .groupBy("review_id")
         .agg(
             (1 / (1 + F.exp(-log_odds))).alias("positive_probability"),

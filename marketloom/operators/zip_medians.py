@@ -16,7 +16,7 @@ from marketloom.functions.geometric_median import weighted_medians
 from marketloom.operators.distances import zip_points
 from marketloom.operators.joins import join_lookup, stack
 from marketloom.sources.dataset import Dataset
-from marketloom.sources.workspace import checkpoint
+from marketloom.sources.workspace import checkpoint, scratch_table
 
 _PREFIX = "zip_code_prefix"
 _SECTORS = 256
@@ -34,13 +34,15 @@ def median_centres(data: Dataset, tolerance: float = 0.001) -> DataFrame:
     proven to exceed the least possible one by no more than the share ``tolerance``.
     """
     points = zip_points(data).where(F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180))
-    centres = points.groupBy(_PREFIX).agg(F.avg("lat").alias("x"), F.avg("lng").alias("y"))
+    centres = points.groupBy(_PREFIX).avg("lat", "lng")
     is_proven = F.col("mean_distance") <= F.col("bound") * (1 + tolerance) + _ABSOLUTE_TOLERANCE
     finished = []
     for _ in range(_MAX_PASSES):
-        measured = checkpoint(_measure(points, _improve(points, centres)))
+        # Stored centres have a known size, so while they are few the points need no shuffle.
+        medians = _improve(points, scratch_table(centres.toDF(_PREFIX, "x", "y")))
+        measured = checkpoint(_measure(points, scratch_table(medians)))
         finished.append(measured.where(is_proven))
-        centres = measured.where(~is_proven).select(_PREFIX, "lat", "lng").toDF(_PREFIX, "x", "y")
+        centres = measured.where(~is_proven).select(_PREFIX, "lat", "lng")
         if centres.isEmpty():
             return stack(finished).drop("bound")
     raise ArithmeticError(f"The grid is too coarse to prove a tolerance of {tolerance}")
@@ -64,9 +66,8 @@ def _improve(points: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def _measure(points: DataFrame, medians: DataFrame) -> DataFrame:
-    # Pinned, so that a task that is run again measures against the very same centres.
     return (
-        join_lookup(points, checkpoint(medians), _PREFIX)
+        join_lookup(points, medians, _PREFIX)
         .groupBy(_PREFIX)
         .agg(
             F.count("*").alias("point_count"),

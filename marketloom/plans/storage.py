@@ -11,7 +11,8 @@ from marketloom.operators import audits
 from marketloom.operators.joins import stack
 from marketloom.sources import csv_records, schemas
 from marketloom.sources.csv_export import write_csv_table
-from marketloom.sources.csv_folder import SUFFIX, read_csv_table
+from marketloom.sources.csv_folder import read_csv_table
+from marketloom.sources.csv_text import SUFFIX
 from marketloom.sources.dataset import load_parquet_dataset
 from marketloom.sources.workspace import scratch_folder
 

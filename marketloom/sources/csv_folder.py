@@ -1,6 +1,5 @@
 """Loading a folder of exported CSV tables."""
 
-import csv
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,25 +10,11 @@ from marketloom.concurrency import run_concurrently
 from marketloom.functions.csv_fields import MISSING_MARKS, null_if_missing, parse_exported
 from marketloom.functions.names import column
 from marketloom.sources import schemas
+from marketloom.sources.csv_text import SUFFIX, read_csv_text
 from marketloom.sources.dataset import Dataset
 from marketloom.sources.files import StoragePath
 from marketloom.sources.schemas import ROW_NUMBER, DatasetError, TableSpec
 
-SUFFIX = ".csv"
-
-# The name of the unnamed first column in a table that already has a row_idx of its own.
-ADDED_ROW_NUMBER = "export_row_idx"
-
-# RFC 4180 quoting, and text left exactly as it is. Spark's own defaults differ on both counts.
-DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 # The types that an undeclared column may take, narrowest first, with the text each must fit.
 _INFERRED_TYPES = (
     (T.LongType(), r"\A[+-]?\d+\z"),
@@ -85,8 +70,7 @@ def read_csv_table(
 
     Args:
         missing_marks: Whole fields that are read as null.
-        multi_line: Whether quoted fields may hold line breaks. Spark must then read each file in
-            one task, so turn it off for huge single files that are known to have none.
+        multi_line: See :func:`marketloom.sources.csv_text.read_csv_text`.
     """
     text = read_csv_text(spark, path, multi_line)
     spec = spec or TableSpec({})
@@ -101,34 +85,6 @@ def read_csv_table(
     return fields.select([_typed(name, types[name], path) for name in names])
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A CSV table's fields as text, empty ones as null. An unnamed first column is ``row_idx``.
-
-    Part files whose headers disagree fail the read.
-    """
-    files = StoragePath(spark, path).pattern
-    first_line = spark.read.text(files, lineSep="\n").first()
-    if first_line is None or not first_line.value.strip():
-        raise DatasetError(f"{path} has no header")
-    header = next(csv.reader([first_line.value]))
-    names = [name or f"unnamed_{place}" for place, name in enumerate(header)]
-    if not header[0]:
-        names[0] = ADDED_ROW_NUMBER if ROW_NUMBER in names else ROW_NUMBER
-
-    # Records are cut at LF only, because the parser would also rewrite any other line end inside
-    # quoted text. With CRLF line ends, that leaves a CR on the last field unless it is quoted.
-    has_crlf = first_line.value.endswith("\r")
-    if has_crlf and not first_line.value.endswith('"\r'):
-        header[-1] += "\r"
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    reader = spark.read.options(**DIALECT, multiLine=multi_line)
-    text = reader.csv(files, as_text, enforceSchema=False, mode="FAILFAST").toDF(*names)
-    if has_crlf:
-        last = F.regexp_replace(column(names[-1]), r"\r\z", "")
-        text = text.withColumn(names[-1], F.nullif(last, F.lit("")))
-    return text
-
-
 def _infer_types(fields: DataFrame, names: list[str]) -> dict[str, T.DataType]:
     """For each named text column, the first type that holds all its values; found in one scan."""
     if not names:

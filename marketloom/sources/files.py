@@ -38,6 +38,11 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        file_system, path = self._open()
+        return file_system.getContentSummary(path).getLength()
+
     def stamp(self) -> str:
         """A short text that changes when this file, or the set of files in this folder, does."""
         file_system, path = self._open()

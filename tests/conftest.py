@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from marketloom import Dataset, load_parquet_dataset
 from marketloom.session import temporary_settings
-from tests.datasets import TINY, awkward_tables, write_dataset
+from tests.datasets import TINY, awkward_tables, extreme_tables, write_dataset
 from tests.support import local_session, stored_dataset
 
 
@@ -47,6 +47,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("extreme"), extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"), {})

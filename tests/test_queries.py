@@ -35,3 +35,8 @@ def test_keeps_its_columns_on_empty_tables(spark, empty_dir, tiny_dir, name):
     on_nothing, on_a_few_rows = QUERIES[name](spark, empty_dir), QUERIES[name](spark, tiny_dir)
     assert on_nothing.dtypes == on_a_few_rows.dtypes
     assert len(on_nothing.collect()) == ROWS_WHEN_EMPTY.get(name, 0) <= len(on_a_few_rows.collect())
+
+
+@pytest.mark.parametrize("name", [name for name in DEFINED if name.endswith("_training")])
+def test_feature_tables_hold_at_the_ends_of_each_type(spark, extreme_dir, name):
+    assert_matches_sql(QUERIES[name](spark, extreme_dir), sql_definition(name), extreme_dir)
