@@ -89,8 +89,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list(_: Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:30}{inspect.getdoc(query)}" for name, query in all_queries().items()))
 
 
 def _run(options: Namespace) -> None:

@@ -7,6 +7,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A column whose values differ by no more than this share of their size counts as constant.
+_FLOAT_NOISE = 1e-14
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -68,9 +71,12 @@ def moments(rows: DataFrame, columns: Sequence[str], weight: str | None = None)
     if not total_weight:
         return Moments(count, 0.0, np.zeros(size), np.zeros((size, size)))
 
-    # Clipping makes the mean of a constant column exact, so that its scatter is exactly 0.
-    means = np.clip(np.array(sums) / total_weight, lows, highs)
-    deviations = [value - float(mean) for value, mean in zip(values, means, strict=True)]
+    means = np.array(sums) / total_weight
+    constant = np.isclose(lows, highs, rtol=_FLOAT_NOISE, atol=0)
+    deviations = [
+        F.lit(0.0) if is_constant else value - float(mean)
+        for value, mean, is_constant in zip(values, means, constant, strict=True)
+    ]
     products = rows.agg(product_sums(deviations, weights)).first()[0]
     return Moments(count, total_weight, means, symmetric_matrix(products, size))
 

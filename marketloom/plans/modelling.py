@@ -66,17 +66,17 @@ def seller_product_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wait_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted wait of each order bought since :data:`CUTOFF`."""
+    """The predicted wait of each order bought since the cutoff."""
     return delivery.forecast_waits(load_parquet_dataset(spark, data_dir), CUTOFF)
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk of arriving late for each order bought since :data:`CUTOFF`."""
+    """The risk of arriving late for each order bought since the cutoff."""
     return delivery.late_risks(load_parquet_dataset(spark, data_dir), CUTOFF)
 
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How positive the text is of each review written since :data:`CUTOFF` or without a date."""
+    """How positive the text is of each review written since the cutoff or without a date."""
     return sentiment.score_reviews(load_parquet_dataset(spark, data_dir), CUTOFF)
 
 

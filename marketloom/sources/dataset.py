@@ -50,6 +50,11 @@ class Dataset(Mapping[str, DataFrame]):
         """The table including any stored columns that its declaration does not name."""
         return self[name]
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name, rows in self.items():
+            rows.createOrReplaceTempView(f"`{name}`")
+
     def replacing(self, tables: Mapping[str, DataFrame]) -> "Dataset":
         """A copy of the dataset in which some tables are exchanged."""
         other = copy.copy(self)
