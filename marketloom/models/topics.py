@@ -11,7 +11,7 @@ from marketloom.functions.numeric import total
 from marketloom.models.sentiment import labelled_texts, word_counts
 from marketloom.operators.joins import join_lookup
 from marketloom.sources.dataset import Dataset
-from marketloom.sources.workspace import checkpoint
+from marketloom.sources.workspace import checkpoint, scratch_table
 
 # Describes topic 0, which takes the complaints without a single complaint word.
 UNSPECIFIC = "(unspecific)"
@@ -37,28 +37,29 @@ def complaint_topics(
 
     Returns:
         A row per ``entity_kind`` (seller or product), ``entity_id`` and ``topic``, with the topic's
-        leading words, the entity's number of complaints and the topic's share of them. The shares
-        of an entity add up to 1, and a review counts once for each entity that it concerns.
+        leading words, the entity's number of orders with a complaint and the topic's share of them.
+        An order counts once, with the mean mix of its complaints. An entity's shares add up to 1.
     """
     texts = checkpoint(labelled_texts(data).where(F.col("is_positive").isNotNull()))
     complaints = texts.where(F.col("is_positive") == 0)
     mixes, names = _topic_mixes(complaints, _complaint_words(texts, vocabulary_size), topics, seed)
 
+    # Folding complaints into their order first avoids pairing its every review with its every item.
+    mean_mix = F.array([F.avg(F.col("mix")[topic]) for topic in range(len(names))]).alias("mix")
     links = join_lookup(data.reviews, complaints, "review_id", "left_semi")
-    links = links.select("review_id", "order_id").distinct()
+    order_mixes = scratch_table(
+        join_lookup(links.select("review_id", "order_id").distinct(), mixes, "review_id")
+        .groupBy("order_id")
+        .agg(mean_mix)
+    )
     entities = F.stack(F.lit(2), F.lit("seller"), "seller_id", F.lit("product"), "product_id")
-    sold = (
-        join_lookup(data.order_items, links.select("order_id").distinct(), "order_id")
-        .select("order_id", entities.alias("entity_kind", "entity_id"))
+    return (
+        data.order_items.join(order_mixes, "order_id")
+        .select("order_id", "mix", entities.alias("entity_kind", "entity_id"))
         .where(F.col("entity_id").isNotNull())
         .distinct()
-    )
-    concerned = links.join(sold, "order_id").drop("order_id").distinct()
-    mean_mix = F.array([F.avg(F.col("mix")[topic]) for topic in range(len(names))])
-    return (
-        join_lookup(concerned, mixes, "review_id")
         .groupBy("entity_kind", "entity_id")
-        .agg(F.count("*").alias("complaint_count"), mean_mix.alias("mix"))
+        .agg(F.count("*").alias("complaint_count"), mean_mix)
         .select("*", F.posexplode("mix").alias("topic", "topic_share"))
         .where(F.col("topic_share") > 0)
         .select(

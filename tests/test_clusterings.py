@@ -97,11 +97,11 @@ def test_every_complaint_is_shared_out_in_full(spark, data_dir):
     expected = sql_frame(
         data_dir,
         """
-        SELECT kind, id, count(DISTINCT review_id), 1.0
+        SELECT kind, id, count(DISTINCT sold.order_id), 1.0
         FROM (
-            SELECT review_id, unnest(['seller', 'product']) kind, unnest([seller_id, product_id]) id
-            FROM order_reviews JOIN order_items USING (order_id)
-        )
+            SELECT *, unnest(['seller', 'product']) kind, unnest([seller_id, product_id]) id
+            FROM (SELECT review_id, order_id FROM order_reviews) JOIN order_items USING (order_id)
+        ) sold
         JOIN $original_reviews USING (review_id)
         WHERE id IS NOT NULL AND review_score IN (1, 2)
             AND concat(review_comment_title, review_comment_message) <> ''
