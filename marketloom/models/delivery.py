@@ -69,14 +69,18 @@ def late_risks(data: Dataset, cutoff: datetime) -> DataFrame:
         return small_table(examples.sparkSession, [], schema)
 
     margin = F.col("promised") - F.col("expected")
-    margins = _with_expected_wait(examples).withColumn("margin", or_zero(margin))
+    margins = checkpoint(
+        _with_expected_wait(examples)
+        .withColumns({"margin": or_zero(margin), "has_promise": margin.isNotNull()})
+        .select("order_id", "is_training", "is_late", "margin", "has_promise")
+    )
     classifier = LogisticRegression(labelCol="is_late", regParam=_RIDGE, maxIter=25, tol=1e-4)
     assembler = VectorAssembler(inputCols=["margin"], outputCol="features")
     model = Pipeline(stages=[assembler, classifier])
     past = margins.where(is_labelled)
     scored = model.fit(past).transform(margins.where(~F.col("is_training")))
     # Without a promise there is no margin, and the order gets the overall rate.
-    risk = F.when(margin.isNotNull(), vector_to_array(F.col("probability"))[1])
+    risk = F.when(F.col("has_promise"), vector_to_array(F.col("probability"))[1])
     overall = past.agg(F.avg("is_late")).scalar()
     return scored.select("order_id", F.coalesce(risk, overall).alias("late_probability"), "is_late")
 

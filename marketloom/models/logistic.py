@@ -15,9 +15,11 @@ from marketloom.models.linear import INTERCEPT
 from marketloom.operators.moments import moments, product_sums, symmetric_matrix
 from marketloom.sources.workspace import checkpoint, small_table
 
-# A fit is done when no standardised coefficient moves by more than this. The error left after
-# that last move is of the order of its square.
-_LAST_STEP = 1e-4
+# A fit is done when no row's log odds can move by more than this, however far out the row lies.
+# The error left after that last move is of the order of its square.
+_LAST_STEP = 1e-3
+# The share by which a sum over many rows may differ from one pass to the next.
+_SUM_NOISE = 1e-10
 # Reached only if the classes are separable, when the likelihood has no finite maximum.
 _MAX_PASSES = 40
 
@@ -45,15 +47,18 @@ class _Search:
         """Each row's log odds under the trial coefficients."""
         return sum(value * each for value, each in zip(inputs, self.trial.tolist(), strict=True))
 
-    def advance(self, measured: Row) -> None:
-        """Accept the trial and plan the next step, or go only half as far if it was worse."""
-        if measured.log_likelihood < self.log_likelihood:
+    def advance(self, measured: Row, reach: np.ndarray) -> None:
+        """Accept the trial and plan the next step, or go only half as far if it was worse.
+
+        ``reach`` bounds the size of each input.
+        """
+        if measured.log_likelihood < self.log_likelihood * (1 + _SUM_NOISE):
             self.step = self.step / 2
             return
         self.coefficients, self.log_likelihood = self.trial, measured.log_likelihood
         curvature = symmetric_matrix(measured.curvature, len(self.step))
         self.step = np.linalg.lstsq(curvature, measured.gradient, rcond=None)[0]
-        if np.abs(self.step).max() < _LAST_STEP:
+        if np.abs(self.step) @ reach < _LAST_STEP:
             self.log_likelihood += float(self.step @ measured.gradient) / 2
             self.coefficients, self.done = self.trial, True
 
@@ -81,9 +86,9 @@ def logistic_regressions(
         target: _Search(np.append(np.log(rate / (1 - rate)), np.zeros(size)), np.zeros(size + 1))
         for target, rate in rates.items()
     }
-    _maximise(rows, [F.lit(1.0), *scaled], searches)
-
     scales = np.where(summary.varies, summary.deviations, np.inf)[:size]
+    _maximise(rows, [F.lit(1.0), *scaled], np.append(1, summary.ranges[:size] / scales), searches)
+
     terms = []
     for target, search in searches.items():
         slopes = search.coefficients[1:] / scales
@@ -95,7 +100,9 @@ def logistic_regressions(
     return small_table(table.sparkSession, terms, _TERMS)
 
 
-def _maximise(rows: DataFrame, inputs: Sequence[Column], searches: dict[str, _Search]) -> None:
+def _maximise(
+    rows: DataFrame, inputs: Sequence[Column], reach: np.ndarray, searches: dict[str, _Search]
+) -> None:
     measures = {target: _likelihood(target, f"_odds_{target}", inputs) for target in searches}
     for _ in range(_MAX_PASSES):
         running = {target: search for target, search in searches.items() if not search.done}
@@ -104,7 +111,7 @@ def _maximise(rows: DataFrame, inputs: Sequence[Column], searches: dict[str, _Se
         log_odds = {f"_odds_{target}": running[target].log_odds(inputs) for target in running}
         results = rows.withColumns(log_odds).agg(*[measures[target] for target in running]).first()
         for search, measured in zip(running.values(), results, strict=True):
-            search.advance(measured)
+            search.advance(measured, reach)
 
 
 def _likelihood(target: str, log_odds: str, inputs: Sequence[Column]) -> Column:

@@ -19,12 +19,14 @@ class Moments:
         count: The number of rows.
         weight: The sum of their weights.
         means: The weighted mean of each column.
+        ranges: The distance from each column's lowest to its highest value.
         scatter: The ``k`` by ``k`` weighted sums of products of deviations from those means.
     """
 
     count: int
     weight: float
     means: np.ndarray
+    ranges: np.ndarray
     scatter: np.ndarray
 
     @property
@@ -69,7 +71,7 @@ def moments(rows: DataFrame, columns: Sequence[str], weight: str | None = None)
         F.array([F.max(value) for value in values]),
     ).first()
     if not total_weight:
-        return Moments(count, 0.0, np.zeros(size), np.zeros((size, size)))
+        return Moments(count, 0.0, np.zeros(size), np.zeros(size), np.zeros((size, size)))
 
     means = np.array(sums) / total_weight
     constant = np.isclose(lows, highs, rtol=_FLOAT_NOISE, atol=0)
@@ -78,7 +80,8 @@ def moments(rows: DataFrame, columns: Sequence[str], weight: str | None = None)
         for value, mean, is_constant in zip(values, means, constant, strict=True)
     ]
     products = rows.agg(product_sums(deviations, weights)).first()[0]
-    return Moments(count, total_weight, means, symmetric_matrix(products, size))
+    scatter = symmetric_matrix(products, size)
+    return Moments(count, total_weight, means, np.subtract(highs, lows), scatter)
 
 
 def product_sums(values: Sequence[Column], weight: Column) -> Column:

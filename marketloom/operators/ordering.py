@@ -77,10 +77,10 @@ def _add_earlier_parts(
     group_by: Sequence[str],
 ) -> DataFrame:
     """Add each ``within`` column, raised by its group's total over all earlier parts."""
+    if parts.rdd.getNumPartitions() <= 1:
+        return parts.withColumns(within).drop(_PART)
     parts = parts.withColumn("_group", F.struct(F.lit(0), *group_by))
-    earlier = (
-        Window.partitionBy("_group").orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.partitionBy("_group").orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         parts.groupBy(_PART, "_group")
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])

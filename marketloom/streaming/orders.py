@@ -18,6 +18,7 @@ from marketloom.functions.delivery import (
     wait_days,
 )
 from marketloom.functions.numeric import ratio, total
+from marketloom.operators.joins import join_lookup
 from marketloom.operators.lookups import with_customer_state
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.streaming.runtime import LiveTable, apply_once, keep_current, plus_stored
@@ -56,8 +57,10 @@ def daily_orders(
     wait = F.when(is_delivered(), seconds_between(PURCHASE, DELIVERY))
 
     def add(batch: DataFrame, label: str) -> None:
+        # Picking out a small batch's customers first spares a shuffle of all the others.
+        buyers = join_lookup(customers, batch.select("customer_id").distinct(), "customer_id")
         days = (
-            with_customer_state(batch, customers)
+            with_customer_state(batch, buyers)
             .groupBy(F.col(PURCHASE).cast("date").alias("purchase_date"), "customer_state")
             .agg(
                 F.count("*").alias("order_count"),

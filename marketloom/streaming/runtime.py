@@ -55,6 +55,23 @@ def read_table_stream(
     return reader.parquet(StoragePath(spark, folder).pattern)
 
 
+def unseen_rows(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives; for :func:`apply_once`.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate folds copies before
+    the shuffle. Within a stream the current time is that of the batch, also when it is repeated, so
+    a row is new if all its copies so far bear the same time.
+    """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg(is_new.alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
 ) -> StreamingQuery:
@@ -111,7 +128,8 @@ def apply_once(
         finally:
             batch.unpersist()
 
-    return start(spark, rows.writeStream.foreachBatch(on_batch), table.folder, interval)
+    writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
+    return start(spark, writer, table.folder, interval)
 
 
 def plus_stored(amounts: DataFrame, table: KeyedTable) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numeric import total
 from marketloom.operators import spells
 from marketloom.sources.keyed_table import KeyedTable
-from marketloom.streaming.runtime import LiveTable, apply_once, plus_stored
+from marketloom.streaming.runtime import LiveTable, apply_once, plus_stored, unseen_rows
 
 
 def running_sales(
@@ -20,16 +20,16 @@ def running_sales(
     # Each row states two facts: this unit was sold, and (with a null unit) the seller is part of
     # this order. One pass that drops known facts leaves both the new units and the new orders.
     unit = F.struct([name for name in items.columns if name not in ("seller_id", "order_id")])
-    new_facts = (
-        items.where(F.col("seller_id").isNotNull())
-        .select("seller_id", "order_id", F.explode(F.array(unit, F.lit(None))).alias("unit"))
-        .dropDuplicates()
-        .select("seller_id", "order_id", F.col("unit").isNotNull().alias("is_unit"), "unit.price")
+    facts = items.where(F.col("seller_id").isNotNull()).select(
+        "seller_id", "order_id", F.explode(F.array(unit, F.lit(None))).alias("unit")
     )
+    is_unit = F.col("unit").isNotNull().alias("is_unit")
+    new_facts = unseen_rows(facts).select("seller_id", "order_id", is_unit, "unit.price")
 
     def add(batch: DataFrame, label: str) -> None:
         sales = (
-            batch.join(orders, "order_id", "left_semi")
+            # Unlike a semi join, an inner join lets Spark broadcast a small batch to the orders.
+            batch.join(orders.select("order_id"), "order_id")
             .groupBy("seller_id")
             .agg(
                 F.count_if(~F.col("is_unit")).alias("order_count"),
