@@ -54,7 +54,7 @@ def order_features_from_csv(
 
 def take_in_reviews(records: DataFrame, folder: str) -> SortedRecords:
     """Store a delivery of raw review records as the tables ``accepted`` and ``quarantine``."""
-    return _store_sorted(checkpoint(csv_records.judge_reviews(records)), folder)
+    return _store_sorted(checkpoint(csv_records.classify_reviews(records)), folder)
 
 
 def take_in_orders(records: DataFrame, folder: str, strict: bool = False) -> SortedRecords:
@@ -62,19 +62,19 @@ def take_in_orders(records: DataFrame, folder: str, strict: bool = False) -> Sor
 
     With ``strict``, an unreadable timestamp raises :class:`DatasetError` before either is written.
     """
-    judged = checkpoint(csv_records.judge_orders(records))
+    classified = checkpoint(csv_records.classify_orders(records))
     if strict:
-        unreadable = judged.where(F.col("verdict") == csv_records.BAD_TIMESTAMP)
+        unreadable = classified.where(F.col("verdict") == csv_records.BAD_TIMESTAMP)
         count, first = unreadable.agg(F.count("*"), F.min("record_no")).first()
         if count:
             raise DatasetError(f"unreadable timestamps in {count} records, first number {first}")
-    return _store_sorted(judged, folder)
+    return _store_sorted(classified, folder)
 
 
-def _store_sorted(judged: DataFrame, folder: str) -> SortedRecords:
-    spark = judged.sparkSession
+def _store_sorted(classified: DataFrame, folder: str) -> SortedRecords:
+    spark = classified.sparkSession
     root = StoragePath(spark, folder)
-    accepted, rejected = csv_records.sort_records(judged)
+    accepted, rejected = csv_records.sort_records(classified)
     writes = [
         partial(store, accepted, root / "accepted"),
         partial(store, rejected, root / "quarantine"),

@@ -14,6 +14,8 @@ from marketloom.sources.workspace import checkpoint
 
 # K-means stops when no centre moves by more than this many standard deviations.
 _SETTLED = 2e-3
+# With fewer points than this, each one matters, and k-means runs until none changes its segment.
+_FEW_POINTS = 1000
 _MAX_PASSES = 300
 _MAX_STARTS = 5
 
@@ -46,14 +48,14 @@ def _clustered(points: DataFrame, names: Sequence[str], segments: int, seed: int
     """Add ``segment``. Equal points are fitted as one, so copies cannot crowd out rare points."""
     assembler = VectorAssembler(inputCols=list(names), outputCol="features")
     distinct = assembler.transform(checkpoint(points.groupBy(*names).count()))
-    wanted = min(segments, distinct.count())
+    count = distinct.count()
     for start in range(_MAX_STARTS):
         model = KMeans(
-            k=wanted,
+            k=min(segments, count),
             seed=seed + start,
             # Far outliers can use up the draws of the first steps, so each new start takes more.
             initSteps=2 + 2 * start,
-            tol=_SETTLED,
+            tol=1e-9 if count < _FEW_POINTS else _SETTLED,
             maxIter=_MAX_PASSES,
             weightCol="count",
             predictionCol="segment",

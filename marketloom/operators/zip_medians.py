@@ -1,10 +1,10 @@
 """A centre for each zip prefix that stray points cannot drag away: the geometric median.
 
-A prefix may hold any number of points, so they are first pooled into the cells of a polar grid
-around a provisional centre. Cells are fine near that centre and coarse far from it, and there is a
-fixed limit to their number. The median of the cell means is then found in memory. Pooling can only
-lower a mean distance, so the same step yields a lower bound for the real points. A prefix whose
-true mean distance is not yet close to its bound is done again on a grid around its new centre.
+A median is found in memory, from a list of weighted points. A small prefix lists its points as they
+are. A large one first pools them into the cells of a polar grid around a provisional centre; cells
+are fine near that centre and coarse far from it, and there is a fixed limit to their number.
+Pooling can only lower a mean distance, so the solution is also a lower bound for the real points.
+A prefix that is not yet close to its bound is done again on a grid around its new centre.
 """
 
 import math
@@ -19,10 +19,14 @@ from marketloom.sources.dataset import Dataset
 from marketloom.sources.workspace import checkpoint, scratch_table
 
 _PREFIX = "zip_code_prefix"
+_MOST_UNPOOLED_POINTS = 10_000
 _SECTORS = 256
 # Points nearer to the centre than this many degrees share the innermost ring. With the whole globe
 # in view that makes under 1,000 rings, and so under 256,000 cells for a prefix of any size.
 _INNER_RADIUS = 1e-7
+# How far to go from the old centre to the median of the cells; the best is taken. A distant cluster
+# that was pooled into one point looks better than it is, so the whole way can be too far.
+_STRIDES = (1.0, 0.9, 0.75, 0.5, 0.0)
 _ABSOLUTE_TOLERANCE = 5e-7
 _MAX_PASSES = 20
 
@@ -34,50 +38,63 @@ def median_centres(data: Dataset, tolerance: float = 0.001) -> DataFrame:
     proven to exceed the least possible one by no more than the share ``tolerance``.
     """
     points = zip_points(data).where(F.col("lat").between(-90, 90) & F.col("lng").between(-180, 180))
-    centres = points.groupBy(_PREFIX).avg("lat", "lng")
+    centres = points.groupBy(_PREFIX).agg(
+        F.count("*").alias("point_count"), F.avg("lat").alias("x"), F.avg("lng").alias("y")
+    )
     is_proven = F.col("mean_distance") <= F.col("bound") * (1 + tolerance) + _ABSOLUTE_TOLERANCE
     finished = []
     for _ in range(_MAX_PASSES):
-        # Stored centres have a known size, so while they are few the points need no shuffle.
-        medians = _improve(points, scratch_table(centres.toDF(_PREFIX, "x", "y")))
-        measured = checkpoint(_measure(points, scratch_table(medians)))
-        finished.append(measured.where(is_proven))
-        centres = measured.where(~is_proven).select(_PREFIX, "lat", "lng")
+        # Stored tables have a known size, so while prefixes are few the points need no shuffle.
+        medians = scratch_table(_solve(points, scratch_table(centres)))
+        moved = checkpoint(_move(points, medians))
+        finished.append(moved.where(is_proven))
+        centres = moved.where(~is_proven)
         if centres.isEmpty():
-            return stack(finished).drop("bound")
+            place = F.col("x").alias("lat"), F.col("y").alias("lng")
+            return stack(finished).select(_PREFIX, "point_count", *place, "mean_distance")
     raise ArithmeticError(f"The grid is too coarse to prove a tolerance of {tolerance}")
 
 
-def _improve(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """For each prefix in ``centres``, a better centre ``x, y`` and a ``bound`` on mean distance."""
-    step = 2 * math.pi / _SECTORS
-    ring = F.floor(F.log(F.greatest(_distance(), F.lit(_INNER_RADIUS))) / step)
-    sector = F.floor(F.atan2(F.col("lat") - F.col("x"), F.col("lng") - F.col("y")) / step)
+def _solve(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """For each prefix in ``centres``, its centre ``x, y`` and the ``median`` of its cells."""
+    x, y, step = F.col("x"), F.col("y"), 2 * math.pi / _SECTORS
+    ring = F.floor(F.log(F.greatest(_distance(x, y), F.lit(_INNER_RADIUS))) / step)
+    sector = F.floor(F.atan2(F.col("lat") - x, F.col("lng") - y) / step)
+    is_pooled = F.col("point_count") > _MOST_UNPOOLED_POINTS
+    cell_keys = (
+        F.when(is_pooled, ring).otherwise(F.col("lat")),
+        F.when(is_pooled, sector).otherwise(F.col("lng")),
+    )
     cell = F.struct(F.avg("lat").alias("x"), F.avg("lng").alias("y"), F.count("*").alias("weight"))
     return (
         join_lookup(points, centres, _PREFIX)
-        .groupBy(_PREFIX, ring, sector)
+        .groupBy(_PREFIX, x, y, *cell_keys)
         .agg(cell.alias("cell"))
-        .groupBy(_PREFIX)
+        .groupBy(_PREFIX, x, y)
         .agg(F.collect_list("cell").alias("cells"))
-        .select(_PREFIX, weighted_medians("cells").alias("median"))
-        .select(_PREFIX, "median.*")
+        .select(_PREFIX, x, y, weighted_medians("cells").alias("median"))
     )
 
 
-def _measure(points: DataFrame, medians: DataFrame) -> DataFrame:
+def _move(points: DataFrame, medians: DataFrame) -> DataFrame:
+    """Move each centre towards its median, and measure it against the real points."""
+
+    def candidate(stride: float) -> Column:
+        x, y = ((1 - stride) * F.col(axis) + stride * F.col("median")[axis] for axis in "xy")
+        mean_distance = F.avg(_distance(x, y)).alias("mean_distance")
+        return F.struct(mean_distance, F.max(x).alias("x"), F.max(y).alias("y"))
+
     return (
         join_lookup(points, medians, _PREFIX)
         .groupBy(_PREFIX)
         .agg(
             F.count("*").alias("point_count"),
-            F.max("x").alias("lat"),
-            F.max("y").alias("lng"),
-            F.avg(_distance()).alias("mean_distance"),
-            F.max("bound").alias("bound"),
+            F.least(*map(candidate, _STRIDES)).alias("best"),
+            F.max("median.bound").alias("bound"),
         )
+        .select(_PREFIX, "point_count", "best.*", "bound")
     )
 
 
-def _distance() -> Column:
-    return F.sqrt((F.col("lat") - F.col("x")) ** 2 + (F.col("lng") - F.col("y")) ** 2)
+def _distance(x: Column, y: Column) -> Column:
+    return F.sqrt((F.col("lat") - x) ** 2 + (F.col("lng") - y) ** 2)

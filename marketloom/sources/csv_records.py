@@ -24,7 +24,7 @@ class SortedRecords(NamedTuple):
 
 
 def parse_records(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add to each record its fields, typed by the schema, and what is needed to judge it.
+    """Add to each record its fields, typed by the schema, and what is needed to classify it.
 
     ``field_count`` is the number of fields found. ``unreadable`` tells that a field holds
     something that is neither a missing mark nor a value of its type; that field is null.
@@ -45,7 +45,7 @@ def parse_records(records: DataFrame, schema: T.StructType) -> DataFrame:
     return parsed.select(*kept, "field_count", unreadable, "typed.*")
 
 
-def judge_reviews(records: DataFrame) -> DataFrame:
+def classify_reviews(records: DataFrame) -> DataFrame:
     """Parse review records and give each the first ``verdict`` that applies.
 
     The verdicts are ``blank``, ``field_count``, ``no_row_number`` (as in a header), ``bad_value``
@@ -62,7 +62,7 @@ def judge_reviews(records: DataFrame) -> DataFrame:
     return parsed.select("record_no", verdict.alias("verdict"), "csv_text", *schema.names)
 
 
-def judge_orders(records: DataFrame) -> DataFrame:
+def classify_orders(records: DataFrame) -> DataFrame:
     """Parse order records and give each the first ``verdict`` that applies.
 
     The verdicts are ``blank``, ``field_count``, ``header``, ``missing_key``, ``bad_timestamp``,
@@ -85,16 +85,16 @@ def judge_orders(records: DataFrame) -> DataFrame:
     )
     verdict = F.coalesce("fault", "first", F.lit("repeated_key")).alias("verdict")
     # Joining on the unique record number keeps the copies of one order spread over all tasks.
-    judged = parsed.join(firsts, "record_no", "left")
-    return judged.select("record_no", verdict, "csv_text", *columns.names)
+    classified = parsed.join(firsts, "record_no", "left")
+    return classified.select("record_no", verdict, "csv_text", *columns.names)
 
 
-def sort_records(judged: DataFrame) -> SortedRecords:
-    """Split the result of :func:`judge_reviews` or :func:`judge_orders` by its verdict."""
+def sort_records(classified: DataFrame) -> SortedRecords:
+    """Split the result of :func:`classify_reviews` or :func:`classify_orders` by its verdict."""
     is_ok = F.col("verdict") == OK
     return SortedRecords(
-        accepted=judged.where(is_ok).drop("verdict", "csv_text"),
-        rejected=judged.where(~is_ok).select("record_no", "verdict", "csv_text"),
+        accepted=classified.where(is_ok).drop("verdict", "csv_text"),
+        rejected=classified.where(~is_ok).select("record_no", "verdict", "csv_text"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Groups of orders that share reviews, on the graph shapes that are hard to contract."""
+"""Groups of orders that share reviews, on the graph shapes that are hard to shrink."""
 
 import random
 from itertools import pairwise

@@ -4,11 +4,18 @@ import numpy as np
 import pytest
 
 from marketloom import Dataset, load_parquet_dataset
+from marketloom.operators import zip_medians
 from marketloom.operators.zip_medians import median_centres
 from tests.datasets import NAN, dataset
 from tests.support import assert_rows
 
 
+@pytest.fixture(params=["small prefixes as they are", "every prefix pooled"], autouse=True)
+def either_summary(request, monkeypatch):
+    if request.param == "every prefix pooled":
+        monkeypatch.setattr(zip_medians, "_MOST_UNPOOLED_POINTS", 0)
+
+
 def mean_distance(points: np.ndarray, centre: np.ndarray) -> float:
     return np.linalg.norm(points - centre, axis=1).mean()
 
@@ -52,6 +59,17 @@ def test_hard_shapes(spark):
     assert_medians(dataset(spark, geolocation=points))
 
 
+def test_two_equally_heavy_clusters_far_apart(spark):
+    draw = np.random.default_rng(1)
+    points = [
+        (prefix, *point)
+        for prefix in range(2000)
+        for middle in draw.uniform(-40, 40, (2, 2))
+        for point in draw.normal(middle, 10 ** draw.uniform(-1.5, 0.3), (2 + prefix % 4, 2))
+    ]
+    assert_medians(dataset(spark, geolocation=points))
+
+
 def test_points_off_the_globe_are_ignored(spark):
     points = [(1, 3.3, 4.4)] * 3 + [(1, 91, 0), (1, NAN, 0), (2, 0, None), (None, 0, 0)]
     assert_rows(median_centres(dataset(spark, geolocation=points)), [(1, 3, 3.3, 4.4, 0)])
