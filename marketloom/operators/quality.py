@@ -1,10 +1,12 @@
 """Checks of what the feature tables assume, and accounts of what they leave out."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.concurrency import run_concurrently
 from marketloom.functions.clock import days_between
 from marketloom.functions.delivery import (
     CARRIER,
@@ -48,20 +50,8 @@ _DISORDERS = {
 
 def require_schemas(data: Dataset, tables: Iterable[str] = schemas.CORE_TABLES) -> None:
     """Raise :class:`DatasetError` unless each table has its declared columns and types."""
-    problems = []
-    for table in tables:
-        if table not in data:
-            problems.append(f"{table} is missing")
-            continue
-        spec = TABLES[table]
-        stored = {field.name: field.dataType for field in data.stored_schema(table)}
-        absent = [name for name in spec.required_columns if name not in stored]
-        problems += [f"{table} lacks {name}" for name in absent]
-        problems += [
-            f"{table}.{name} is {stored[name].simpleString()}, not {declared.simpleString()}"
-            for name, declared in spec.columns.items()
-            if stored.get(name, declared) != declared
-        ]
+    checks = [partial(_schema_problems, data, table) for table in tables]
+    problems = [each for found in run_concurrently(SparkSession.active(), checks) for each in found]
     if problems:
         raise DatasetError("; ".join(problems))
 
@@ -193,3 +183,17 @@ def training_dropouts(data: Dataset) -> DataFrame:
         .agg(reason.alias("reason"), money_total("price").alias("revenue"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def _schema_problems(data: Dataset, table: str) -> list[str]:
+    if table not in data:
+        return [f"{table} is missing"]
+    spec = TABLES[table]
+    stored = {field.name: field.dataType for field in data.stored_schema(table)}
+    absent = [f"{table} lacks {name}" for name in spec.required_columns if name not in stored]
+    mistyped = [
+        f"{table}.{name} is {stored[name].simpleString()}, not {declared.simpleString()}"
+        for name, declared in spec.columns.items()
+        if stored.get(name, declared) != declared
+    ]
+    return absent + mistyped

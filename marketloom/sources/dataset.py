@@ -63,19 +63,22 @@ class Dataset(Mapping[str, DataFrame]):
 
 
 class _ParquetDataset(Dataset):
-    """Opens ``NAME.parquet`` when it is asked for, so that unused tables are not even listed."""
+    """Opens ``NAME.parquet`` on first use: a table's files are listed once, or not at all."""
 
     SUFFIX = ".parquet"
 
     def __init__(self, folder: StoragePath):
         super().__init__({})
         self._folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._tables:
             return self._tables[name]
-        spec = schemas.TABLES.get(name)
-        return self._read(name, spec.schema if spec else None)
+        if name not in self._opened:
+            spec = schemas.TABLES.get(name)
+            self._opened[name] = self._read(name, spec.schema if spec else None)
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
         entries = (name for name in self._folder.names() if name.endswith(self.SUFFIX))
