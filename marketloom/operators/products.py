@@ -71,10 +71,9 @@ def category_summary(data: Dataset, corrected: bool = False) -> DataFrame:
         return summary
 
     counted = (
-        product_lines(data)
-        .join(product_categories(data), "product_id")
+        data.order_items.join(product_categories(data), "product_id")
         .groupBy("category")
-        .agg(F.count_distinct("order_id").alias("orders"), money_total("price_sum").alias("sales"))
+        .agg(F.count_distinct("order_id").alias("orders"), money_total("price").alias("sales"))
     )
     return (
         summary.join(counted, "category", "left")

@@ -30,13 +30,15 @@ def spell_pieces(items: DataFrame, orders: DataFrame, gap_days: int) -> DataFram
     period = F.floor(F.unix_date(F.col(PURCHASE).cast("date")) / gap_days)
     return (
         items.where(F.col("seller_id").isNotNull())
+        .groupBy("order_id", "seller_id")
+        .agg(F.count("*").alias("units"), F.sum("price").alias("price_sum"))
         .join(purchases, "order_id")
         .groupBy("seller_id", period.alias("period"))
         .agg(
             F.min(PURCHASE).alias("spell_start"),
             F.max(PURCHASE).alias("spell_end"),
-            F.count("*").alias("item_rows"),
-            total("price").cast(_REVENUE).alias("revenue"),
+            F.sum("units").alias("item_rows"),
+            total("price_sum").cast(_REVENUE).alias("revenue"),
         )
         .drop("period")
     )

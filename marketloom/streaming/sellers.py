@@ -27,15 +27,18 @@ def running_sales(
     new_facts = unseen_rows(facts).select("seller_id", "order_id", is_unit, "unit.price")
 
     def add(batch: DataFrame, label: str) -> None:
+        amounts = {
+            "order_count": F.count_if(~F.col("is_unit")),
+            "unit_count": F.count_if("is_unit"),
+            "_exact_revenue": F.sum("price"),
+        }
         sales = (
+            batch.groupBy("seller_id", "order_id")
+            .agg(*[amount.alias(name) for name, amount in amounts.items()])
             # Unlike a semi join, an inner join lets Spark broadcast a small batch to the orders.
-            batch.join(orders.select("order_id"), "order_id")
+            .join(orders.select("order_id"), "order_id")
             .groupBy("seller_id")
-            .agg(
-                F.count_if(~F.col("is_unit")).alias("order_count"),
-                F.count_if("is_unit").alias("unit_count"),
-                total("price").alias("_exact_revenue"),
-            )
+            .agg(*[total(name).alias(name) for name in amounts])
         )
         revenue = F.col("_exact_revenue").cast("double")
         figures = {"revenue": revenue, "revenue_per_order": revenue / F.col("order_count")}
