@@ -20,6 +20,7 @@ from marketloom.sources.files import StoragePath
 from marketloom.sources.schemas import DatasetError
 from marketloom.sources.workspace import store
 from marketloom.streaming.catalog import STREAMS, start_stream
+from marketloom.streaming.runtime import FILES_PER_BATCH
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -84,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("data", help=f"{data} to look orders and customers up in")
     stream.add_argument("output", help=output)
     stream.add_argument("--interval", help='keep running, with a batch every, say, "1 minute"')
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     return parser
 
 
@@ -156,7 +158,13 @@ def _stream(options: Namespace) -> None:
     spark = build_session()
     lookups = load_parquet_dataset(spark, options.data)
     live = start_stream(
-        spark, options.name, options.landing, lookups, options.output, options.interval
+        spark,
+        options.name,
+        options.landing,
+        lookups,
+        options.output,
+        options.interval,
+        options.files_per_batch,
     )
     live.query.awaitTermination()
 

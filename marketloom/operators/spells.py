@@ -11,13 +11,14 @@ from marketloom.sources.dataset import Dataset
 # A pause of more than this many days ends a spell.
 GAP_DAYS = 30
 
-# Wide enough that revenue keeps one type however often pieces are joined.
-_REVENUE = "decimal(38,2)"
+# Revenue as a decimal, which stays exact however often pieces are joined.
+EXACT_REVENUE = "_exact_revenue"
 
 
 def active_spells(data: Dataset, gap_days: int = GAP_DAYS) -> DataFrame:
     """Each seller's spells with their first and last purchase, units and revenue."""
-    return as_report(join_pieces(spell_pieces(data.order_items, data.orders, gap_days), gap_days))
+    pieces = spell_pieces(data.order_items, data.orders, gap_days)
+    return join_pieces(pieces, gap_days).drop(EXACT_REVENUE)
 
 
 def spell_pieces(items: DataFrame, orders: DataFrame, gap_days: int) -> DataFrame:
@@ -38,7 +39,7 @@ def spell_pieces(items: DataFrame, orders: DataFrame, gap_days: int) -> DataFram
             F.min(PURCHASE).alias("spell_start"),
             F.max(PURCHASE).alias("spell_end"),
             F.sum("units").alias("item_rows"),
-            total("price_sum").cast(_REVENUE).alias("revenue"),
+            total("price_sum").cast("decimal(38,2)").alias(EXACT_REVENUE),
         )
         .drop("period")
     )
@@ -57,12 +58,8 @@ def join_pieces(pieces: DataFrame, gap_days: int) -> DataFrame:
             F.min("spell_start").alias("spell_start"),
             F.max("spell_end").alias("spell_end"),
             F.sum("item_rows").alias("item_rows"),
-            F.sum("revenue").alias("revenue"),
+            F.sum(EXACT_REVENUE).cast("double").alias("revenue"),
+            F.sum(EXACT_REVENUE).alias(EXACT_REVENUE),
         )
         .drop("spell")
     )
-
-
-def as_report(spells: DataFrame) -> DataFrame:
-    """Spells with their exact revenue as a double, like the money in every other result."""
-    return spells.withColumn("revenue", F.col("revenue").cast("double"))

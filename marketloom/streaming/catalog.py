@@ -9,7 +9,7 @@ from marketloom.sources import schemas
 from marketloom.sources.dataset import Dataset
 from marketloom.sources.files import StoragePath
 from marketloom.streaming import orders, reviews, sellers
-from marketloom.streaming.runtime import LiveTable, read_table_stream
+from marketloom.streaming.runtime import FILES_PER_BATCH, LiveTable, read_table_stream
 
 
 class StreamJob(NamedTuple):
@@ -39,8 +39,12 @@ def start_stream(
     lookups: Dataset,
     output_folder: str,
     interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> LiveTable:
     """Start or resume a stream over the Parquet files that land in ``landing_folder/TABLE``."""
     job, landing = STREAMS[name], StoragePath(spark, landing_folder)
-    streams = [read_table_stream(spark, (landing / each).location, each) for each in job.arriving]
+    streams = [
+        read_table_stream(spark, (landing / table).location, table, files_per_batch)
+        for table in job.arriving
+    ]
     return job.start(*streams, *[lookups[each] for each in job.lookups], output_folder, interval)

@@ -18,6 +18,9 @@ from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import TABLES
 from marketloom.sources.workspace import small_table
 
+# The most files that one batch takes from a table, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
 # Used for a stream unless its session has a value of its own.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,7 +50,7 @@ class LiveTable:
 
 
 def read_table_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the table's declared schema."""
     reader = spark.readStream.schema(TABLES[table].schema)

@@ -67,8 +67,8 @@ def active_spells(
         pieces, replaced = spells.spell_pieces(batch, orders, gap_days), None
         if table.exists():
             replaced = table.read().join(batch.select("seller_id").distinct(), "seller_id")
-            pieces = pieces.unionByName(replaced)
+            pieces = pieces.unionByName(replaced.select(pieces.columns))
         table.merge(spells.join_pieces(pieces, gap_days), replaced, label)
 
     query = apply_once(items.select("order_id", "seller_id", "price"), table, add, interval)
-    return LiveTable(query, lambda: spells.as_report(table.read()))
+    return LiveTable(query, lambda: table.read().drop(spells.EXACT_REVENUE))

@@ -148,3 +148,22 @@ def test_a_late_row_joins_two_spells(spark, run):
             ("t", new_year, new_year, 1, 10),
         ],
     )
+
+
+def test_a_stream_with_an_interval_keeps_running_and_can_be_read_meanwhile(spark, tiny, tmp_path):
+    landing = tmp_path / "order_items"
+    landing.mkdir()
+    output = str(tmp_path / "output")
+    live = start_stream(spark, "active_spells", str(tmp_path), tiny, output, "100 milliseconds")
+    try:
+        for count, item in enumerate(TINY["order_items"][:2], start=1):
+            # A file must appear whole, so it is written elsewhere and then moved in.
+            pq.write_table(arrow_table("order_items", [item]), tmp_path / "next.parquet")
+            (tmp_path / "next.parquet").rename(landing / f"{count}.parquet")
+            # The first wait can end on a look at the folder that began before the file was there.
+            live.query.processAllAvailable()
+            live.query.processAllAvailable()
+            assert_rows(live.read().select("seller_id", "item_rows"), [("s1", count)])
+        assert live.query.isActive
+    finally:
+        live.query.stop()
