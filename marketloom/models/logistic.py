@@ -4,6 +4,7 @@ Newton's method reaches even near-zero coefficients to full precision in a handf
 each pass is one Spark aggregation that serves all targets together.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from marketloom.models.linear import INTERCEPT
 from marketloom.operators.moments import moments, product_sums, symmetric_matrix
 from marketloom.sources.workspace import checkpoint, small_table
 
+logger = logging.getLogger(__name__)
+
 # A fit is done when no row's log odds can move by more than this, however far out the row lies.
 # The error left after that last move is of the order of its square.
 _LAST_STEP = 1e-3
@@ -71,7 +74,8 @@ def logistic_regressions(
     Returns:
         One row per target and term with the coefficient and odds ratio for the unscaled feature,
         and the fit's log likelihood, rows and positive rows. A constant target has no rows, and a
-        constant feature has the coefficient 0.
+        constant feature has the coefficient 0. If the features separate a target's classes, no
+        maximum exists; a warning is logged and the last estimate is returned.
     """
     rows = checkpoint(table.select(*features, *targets).dropna())
     summary = moments(rows, [*features, *targets])
@@ -91,6 +95,8 @@ def logistic_regressions(
 
     terms = []
     for target, search in searches.items():
+        if not search.done:
+            logger.warning("The fit of %s did not settle; its classes may be separable", target)
         slopes = search.coefficients[1:] / scales
         values = np.append(search.coefficients[0] - slopes @ summary.means[:size], slopes)
         with np.errstate(over="ignore"):

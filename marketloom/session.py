@@ -30,7 +30,10 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to spark-submit is used."""
+    """Start or reuse a session. Without ``master``, the one given to spark-submit is used.
+
+    :data:`SETTINGS` win over spark-submit's own, and ``settings`` over both.
+    """
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
