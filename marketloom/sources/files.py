@@ -62,11 +62,15 @@ class StoragePath:
             stream.close()
 
     def write_text(self, text: str, overwrite: bool = True) -> None:
+        """Write a small text file, creating its folder if need be."""
+        self.write_bytes(text.encode(), overwrite)
+
+    def write_bytes(self, content: bytes, overwrite: bool = True) -> None:
         """Write a small file, creating its folder if need be."""
         file_system, path = self._open()
         stream = file_system.create(path, overwrite)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
