@@ -10,6 +10,8 @@ CARRIER = "order_delivered_carrier_date"
 DELIVERY = "order_delivered_customer_date"
 ESTIMATE = "order_estimated_delivery_date"
 
+DELIVERED = "delivered"
+
 # Each named span with the milestones it runs from and to.
 SPANS = {
     "wait_time": (PURCHASE, DELIVERY),
@@ -22,7 +24,7 @@ SPANS = {
 
 def is_delivered() -> Column:
     """Whether the status is exactly ``delivered``; other spellings do not count."""
-    return F.col("order_status") == "delivered"
+    return F.col("order_status") == DELIVERED
 
 
 def is_late() -> Column:
@@ -35,9 +37,13 @@ def has_all_spans() -> Column:
     return F.col(PURCHASE).isNotNull() & F.col(DELIVERY).isNotNull() & F.col(ESTIMATE).isNotNull()
 
 
-def update_version() -> Column:
-    """Sorts the updates of an order: by the time of the change, then by place in the log."""
-    return F.struct("updated_at", "update_id")
+def update_version(update: Column | None = None) -> Column:
+    """Sorts the updates of an order: by the time of the change, then by place in the log.
+
+    The two are read from the struct ``update`` if one is given, and else from the row.
+    """
+    names = ["updated_at", "update_id"]
+    return F.struct(names if update is None else [update[name].alias(name) for name in names])
 
 
 def wait_days() -> Column:

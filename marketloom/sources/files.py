@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -38,11 +38,6 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        file_system, path = self._open()
-        return file_system.getContentSummary(path).getLength()
-
     def stamp(self) -> str:
         """A short text that changes when this file, or the set of files in this folder, does."""
         file_system, path = self._open()
@@ -94,3 +89,30 @@ class StoragePath:
     def _open(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def with_fixed_blocks(scan: DataFrame) -> DataFrame:
+    """A file scan whose cut into blocks and tasks is the same every time it runs.
+
+    Spark cuts files anew for each query, by the executors that it then has. Nothing is stored here:
+    a lost task reads its blocks again.
+    """
+    spark, rows = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)
+
+
+def first_file_columns(scan: DataFrame) -> list[str] | None:
+    """The columns in the first file of a Parquet scan, or ``None`` if it has no files.
+
+    This reads one footer, without the Spark job that inferring a schema takes.
+    """
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return None
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(files[0]))
+    converter = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    footer = reader.readFooter(settings, path, converter.SKIP_ROW_GROUPS)
+    schema = footer.getFileMetaData().getSchema()
+    return [schema.getFieldName(place) for place in range(schema.getFieldCount())]

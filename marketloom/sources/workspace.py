@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return store(rows, StoragePath(spark, scratch_folder(spark, "table")) / "rows")
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, cached while the block runs, so that joins are planned by their true size."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def store(rows: DataFrame, path: StoragePath) -> DataFrame:
     """Write the rows as a Parquet table, replacing an earlier one, and return the stored table."""
     path.require_replaceable()

@@ -37,6 +37,8 @@ def local_session(folder: Path) -> SparkSession:
 
 def stored_dataset(name: str) -> str:
     """The folder of one of the stored test datasets, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -94,3 +96,17 @@ def final_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that it ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run the query and return the number of rows that its shuffles wrote."""
+
+    def written(plan) -> int:
+        if "QueryStage" in plan.nodeName():
+            return written(plan.plan())
+        own, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())
