@@ -24,16 +24,17 @@ def convert_csv_tables(
     csv_folder: str,
     parquet_folder: str,
     tables: Sequence[str] = schemas.CORE_TABLES,
+    multi_line: bool = True,
 ) -> Dataset:
     """Parse exported tables once and store them as ``NAME.parquet``, replacing earlier ones.
 
     Every field is read, so an unreadable value or a null key fails the job even if no feature
-    would have used it.
+    would have used it. Without ``multi_line``, every line is taken as a record.
     """
 
     def convert(name: str) -> DataFrame:
         source = table_path(StoragePath(spark, csv_folder), name, SUFFIX)
-        rows = read_csv_table(spark, source.location, schemas.TABLES[name])
+        rows = read_csv_table(spark, source.location, schemas.TABLES[name], multi_line=multi_line)
         target = StoragePath(spark, parquet_folder) / f"{name}.parquet"
         return store(rejecting_null_keys(rows, name), target)
 

@@ -28,18 +28,14 @@ _INFERRED_TYPES = (
 def load_csv_dataset(spark: SparkSession, folder: str, multi_line: bool = True) -> Dataset:
     """Load every ``NAME.csv`` directly in a folder as the table ``NAME``.
 
-    An entry is one file or a folder of part files. The ending is matched case-sensitively, and
-    names that Spark treats as hidden (starting with ``.`` or ``_``) are left out.
+    An entry is one file or a folder of part files, and the ending is matched case-sensitively.
+    Spark cannot read a single file whose name starts with ``.`` or ``_``; that raises by name.
     See :func:`read_csv_table` for how columns get their types.
     """
     root = StoragePath(spark, folder)
     if not root.exists():
         raise DatasetError(f"There is no folder {folder}")
-    names = [
-        entry.removesuffix(SUFFIX)
-        for entry in root.names()
-        if entry.endswith(SUFFIX) and not entry.startswith((".", "_"))
-    ]
+    names = [entry.removesuffix(SUFFIX) for entry in root.names() if entry.endswith(SUFFIX)]
     stands_for = {other: name for name, other in schemas.OTHER_NAMES.items() if name not in names}
     readers = [
         partial(
