@@ -13,9 +13,7 @@ from marketloom.sources.dataset import Dataset
 from marketloom.sources.workspace import checkpoint
 
 # K-means stops when no centre moves by more than this many standard deviations.
-_SETTLED = 2e-3
-# With fewer points than this, each one matters, and k-means runs until none changes its segment.
-_FEW_POINTS = 1000
+_SETTLED = 1e-4
 _MAX_PASSES = 300
 _MAX_STARTS = 5
 
@@ -55,11 +53,11 @@ def _clustered(points: DataFrame, names: Sequence[str], segments: int, seed: int
             seed=seed + start,
             # Far outliers can use up the draws of the first steps, so each new start takes more.
             initSteps=2 + 2 * start,
-            tol=1e-9 if count < _FEW_POINTS else _SETTLED,
+            tol=_SETTLED,
             maxIter=_MAX_PASSES,
             weightCol="count",
             predictionCol="segment",
         ).fit(distinct)
         if all(model.summary.clusterSizes):
-            break
-    return model.transform(assembler.transform(points)).drop("features")
+            return model.transform(assembler.transform(points)).drop("features")
+    raise ArithmeticError(f"Each of {_MAX_STARTS} starts left a segment empty; try another seed")

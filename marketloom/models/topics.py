@@ -1,48 +1,61 @@
-"""What bad reviews complain about, and which sellers and products draw which complaints."""
+"""What bad reviews complain about, and which sellers and products draw which complaints.
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is a mixture of multinomials, fitted by expectation maximisation. Its weights are a table
+with one row per word, and each pass is a join and two groupings over all complaints, so neither
+the complaints nor the vocabulary have a limit.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.numeric import total
 from marketloom.models.sentiment import labelled_texts, word_counts
 from marketloom.operators.joins import join_lookup
+from marketloom.operators.ordering import top_per_group
 from marketloom.sources.dataset import Dataset
-from marketloom.sources.workspace import checkpoint, scratch_table
+from marketloom.sources.workspace import scratch_table
 
 # Describes topic 0, which takes the complaints without a single complaint word.
 UNSPECIFIC = "(unspecific)"
 
-# A complaint word is at least this many times as common in bad reviews as in good ones,
-_MIN_LIFT = 2
-# and occurs in them at least this often.
-_MIN_MENTIONS = 3
 _WORDS_SHOWN = 8
-# The model learns online, in steps over random batches. The batches of all steps together are as
-# large as the whole set of complaints, and each holds at least this many if there are as many.
-_STEPS = 12
-_TEXTS_PER_STEP = 5000
+# Every topic is treated as if it also held this many words drawn from all complaints.
+_BACKGROUND_WORDS = 10
+# How strongly a word that occurs along with one seed is kept from becoming the next.
+_SEED_REPULSION = 3
 
 
 def complaint_topics(
-    data: Dataset, topics: int = 4, vocabulary_size: int = 5000, seed: int = 0
+    data: Dataset, topics: int = 4, min_mentions: int = 3, min_lift: float = 2.0, passes: int = 6
 ) -> DataFrame:
     """Each seller's and product's mix of complaint topics, over its bad reviews with text.
 
-    Topics are found by latent Dirichlet allocation over the words that set bad reviews apart from
-    good ones, so no list of stop words is needed and any language will do.
+    Topics are made of the words that set bad reviews apart from good ones, so no list of stop words
+    is needed and any language will do.
+
+    Args:
+        topics: How many topics to find; fewer if there are fewer complaint words.
+        min_mentions: How often a complaint word occurs in bad reviews at least.
+        min_lift: How many times as common it is in bad reviews as in good ones at least.
+        passes: How often the word weights are estimated anew from all complaints.
 
     Returns:
         A row per ``entity_kind`` (seller or product), ``entity_id`` and ``topic``, with the topic's
         leading words, the entity's number of orders with a complaint and the topic's share of them.
         An order counts once, with the mean mix of its complaints. An entity's shares add up to 1.
     """
-    texts = checkpoint(labelled_texts(data).where(F.col("is_positive").isNotNull()))
+    texts = scratch_table(labelled_texts(data).where(F.col("is_positive").isNotNull()))
     complaints = texts.where(F.col("is_positive") == 0)
-    mixes, names = _topic_mixes(complaints, _complaint_words(texts, vocabulary_size), topics, seed)
+    said = complaints.select("review_id", F.explode("words").alias("word"))
+    mentions = join_lookup(said, _complaint_words(texts, min_mentions, min_lift), "word")
+    found, names = _fit(scratch_table(mentions), topics, passes)
+    unspecific = F.lit([1.0] + [0.0] * len(names))
+    names = [UNSPECIFIC, *names]
+    mixes = complaints.join(found, "review_id", "left").select(
+        "review_id", F.coalesce(F.array_prepend("mix", 0.0), unspecific).alias("mix")
+    )
 
     # Folding complaints into their order first avoids pairing its every review with its every item.
     mean_mix = F.array([F.avg(F.col("mix")[topic]) for topic in range(len(names))]).alias("mix")
@@ -73,44 +86,88 @@ def complaint_topics(
     )
 
 
-def _complaint_words(texts: DataFrame, most: int) -> list[str]:
-    """The words most clearly overused in bad reviews, which are the topic model's vocabulary."""
+def _complaint_words(texts: DataFrame, min_mentions: int, min_lift: float) -> DataFrame:
+    """Every ``word`` that is overused in bad reviews."""
     sizes = [total(F.when(F.col("is_positive") == label, F.size("words"))) for label in (0, 1)]
     bad_words, good_words = texts.agg(*sizes).first()
     bad, expected = F.col("bad"), F.col("good") * (bad_words / max(good_words, 1))
-    overuse = (bad - expected) / F.sqrt(bad + expected)
-    telling = word_counts(texts).where((bad >= _MIN_MENTIONS) & (bad >= _MIN_LIFT * expected))
-    return [row.word for row in telling.orderBy(overuse.desc(), "word").limit(most).collect()]
+    is_overused = (bad >= min_mentions) & (bad >= min_lift * expected)
+    return word_counts(texts).where(is_overused).select("word")
 
 
-def _topic_mixes(
-    complaints: DataFrame, vocabulary: list[str], topics: int, seed: int
-) -> tuple[DataFrame, list[str]]:
+def _fit(mentions: DataFrame, topics: int, passes: int) -> tuple[DataFrame, list[str]]:
     """``review_id, mix`` with one share per topic, and the leading words of each topic."""
-    if not vocabulary:
-        return complaints.select("review_id", F.lit([1.0]).alias("mix")), [UNSPECIFIC]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = counter.transform(complaints).select("review_id", "features")
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=_STEPS,
-        subsamplingRate=min(1.0, max(1 / _STEPS, _TEXTS_PER_STEP / complaints.count())),
-        learningOffset=0.1,
-        optimizeDocConcentration=False,
-    ).fit(documents)
-    names = _describe(model.topicsMatrix().toArray(), vocabulary)
-
-    # The model gives a text without known words no share in any topic.
-    shares = vector_to_array(F.col("topicDistribution"))
-    mix = F.array_prepend(shares, (F.array_max(shares) == 0).cast("double"))
-    return model.transform(documents).select("review_id", mix.alias("mix")), [UNSPECIFIC, *names]
-
-
-def _describe(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """Name each topic (a column of word weights) by words common in it and rare in the others."""
-    in_topic = weights / weights.sum(axis=0)
-    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    relevance = in_topic * np.log(in_topic / overall)
-    leading = (-relevance).argsort(axis=0)[:_WORDS_SHOWN].T
-    return [" ".join(vocabulary[word] for word in words) for words in leading]
+    worded = scratch_table(mentions.groupBy("review_id").agg(F.collect_list("word").alias("words")))
+    seeds = _seeds(worded, topics)
+    holds = F.array([F.array_contains("words", seed) for seed in seeds])
+    mixes = worded.withColumn("mix", holds.cast("array<double>"))
+    if not seeds:
+        return mixes.drop("words"), []
+    for _ in range(1 + passes):
+        weights = scratch_table(
+            mixes.select("mix", F.explode("words").alias("word"))
+            .groupBy("word")
+            .agg(F.count("*").alias("count"), _sums("mix", len(seeds)).alias("weights"))
+        )
+        words, sizes = weights.agg(F.sum("count"), _sums("weights", len(seeds))).first()
+        overall = F.col("count") / words
+        chances = [
+            (F.col("weights")[topic] + _BACKGROUND_WORDS * overall) / (size + _BACKGROUND_WORDS)
+            for topic, size in enumerate(sizes)
+        ]
+        mixes = _posteriors(join_lookup(mentions, weights, "word"), chances, sizes)
+    return mixes.drop("words"), _describe(weights, chances, overall)
+
+
+def _seeds(worded: DataFrame, topics: int) -> list[str]:
+    """One word to start each topic from: common, but seldom in a complaint with an earlier seed."""
+    complaints = worded.count()
+    shares: dict[str, float] = {}
+    for _ in range(topics):
+        lifts = [F.array_contains("words", seed).cast("int") / of for seed, of in shares.items()]
+        closest = F.array_max(F.array([F.lit(0), *_each(F.avg, "lifts", len(lifts))]))
+        best = (
+            worded.withColumn("lifts", F.array(lifts))
+            .select("lifts", F.explode(F.array_distinct("words")).alias("word"))
+            .where(~F.col("word").isin(*shares))
+            .groupBy("word")
+            .agg(F.count("*").alias("holders"), closest.alias("lift"))
+            .orderBy(_SEED_REPULSION * F.col("lift") - F.log("holders"), "word")
+            .first()
+        )
+        if best is None:
+            break
+        shares[best.word] = best.holders / complaints
+    return list(shares)
+
+
+def _posteriors(weighted: DataFrame, chances: list[Column], sizes: list[float]) -> DataFrame:
+    """Each complaint's ``words``, and as ``mix`` how likely each topic is to have produced them."""
+    evidence = [
+        math.log(size + _BACKGROUND_WORDS) + F.sum(F.log(chance))
+        for chance, size in zip(chances, sizes, strict=True)
+    ]
+    all_odds = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
+    return (
+        weighted.groupBy("review_id")
+        .agg(F.collect_list("word").alias("words"), F.array(evidence).alias("evidence"))
+        .withColumn("odds", F.transform("evidence", lambda e: F.exp(e - F.array_max("evidence"))))
+        .select("review_id", "words", F.transform("odds", lambda o: o / all_odds).alias("mix"))
+    )
+
+
+def _describe(weights: DataFrame, chances: list[Column], overall: Column) -> list[str]:
+    """Name each topic by words that are common in it and rare in the others."""
+    relevance = F.array([chance * F.log(chance / overall) for chance in chances])
+    rated = weights.select("word", F.posexplode(relevance).alias("topic", "relevance"))
+    leading = top_per_group(rated, "topic", [F.desc("relevance"), "word"], _WORDS_SHOWN, "rank")
+    rows = sorted(leading.select("topic", "rank", "word").collect())
+    return [" ".join(row.word for row in rows if row.topic == n) for n in range(len(chances))]
+
+
+def _each(aggregate, name: str, size: int) -> list[Column]:
+    return [aggregate(F.col(name)[place]) for place in range(size)]
+
+
+def _sums(name: str, size: int) -> Column:
+    return F.array(_each(F.sum, name, size))

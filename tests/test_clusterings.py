@@ -1,6 +1,7 @@
 """Seller segments and complaint topics."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,6 +16,14 @@ COORDINATES = ["z_orders", "z_months", "z_score", "z_wait"]
 
 
 def test_segments_are_a_settled_clustering_of_standardised_features(spark, data_dir):
+    assert_settled_segments(spark, data_dir)
+
+
+def test_thousands_of_sellers_settle_by_the_same_rule(spark):
+    assert_settled_segments(spark, stored_dataset("sf0.1"))
+
+
+def assert_settled_segments(spark, data_dir: str) -> None:
     features = sql_frame(
         data_dir,
         """
@@ -76,6 +85,32 @@ def test_planted_topics_are_found_and_attributed(spark):
         assert main.topic_share[seller] > 0.8
 
 
+def test_a_rare_topic_is_found_among_many_complaints_and_words(spark):
+    # The reviews are made up for the test. Each of 6,000 asides is as common as a word of the
+    # rare topic, so that no choice of the most frequent words could keep the topic whole.
+    remarks = {"slow": "late waiting weeks", "careless": "broken cracked dented"}
+    draw = random.Random(0)
+    asides = {
+        name: [name + "".join(letters) for letters in product("abcdefghijklmno", repeat=3)][:3000]
+        for name in remarks
+    }
+    said = [(name, " ".join([remarks[name], *draw.sample(asides[name], 20)])) for name in [*remarks] * 3000]
+    said += [("forger", "zfake zcopy zforged")] * 20 + [("liked", "lovely")] * 10
+    data = dataset(
+        spark,
+        order_items=[(f"o{n}", 1, None, name) for n, (name, _) in enumerate(said)],
+        order_reviews=[
+            (n, f"r{n}", f"o{n}", 5 if name == "liked" else 1, None, text)
+            for n, (name, text) in enumerate(said)
+        ],
+    )
+    result = complaint_topics(data, topics=3).where("topic_share > 0.99").toPandas()
+    main = result.set_index("entity_id")
+    assert main.complaint_count.to_dict() == {"careless": 3000, "forger": 20, "slow": 3000}
+    for name, words in (*remarks.items(), ("forger", "zfake zcopy zforged")):
+        assert set(main.topic_words[name].split()[:3]) == set(words.split())
+
+
 def test_one_topic_follows_late_deliveries_which_the_model_never_saw(spark):
     data_dir = stored_dataset("sf0.1")
     lateness = sql_frame(
