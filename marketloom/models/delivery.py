@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -30,14 +30,14 @@ from marketloom.operators.distances import mean_distance, routes
 from marketloom.operators.joins import join_lookup
 from marketloom.operators.lookups import seller_lines, with_customer_state
 from marketloom.sources.dataset import Dataset
-from marketloom.sources.workspace import checkpoint, small_table
+from marketloom.sources.workspace import checkpoint, scratch_table, small_table
 
 # A seller's own record counts half, against the marketplace's, after this many orders.
 _RECORD_PRIOR = 3
+# Likewise a state's.
+_STATE_PRIOR = 10
 # Below about this distance, the wait hardly depends on it.
 _NEARBY_KM = 300
-# The most states and months that get an effect of their own. Rarer ones share the baseline.
-_MAX_LEVELS = 256
 _RIDGE = 1e-3
 
 
@@ -145,26 +145,44 @@ def _with_expected_wait(examples: DataFrame) -> DataFrame:
         # Slow handling weighs less on a long journey.
         "x_record_by_reach": or_zero("record") * reach,
         "x_trust_by_reach": or_zero("trust") * reach,
+        **{f"x_month_{n}": (F.col("month") == n).cast("double") for n in range(1, 13)},
     }
-    levels = F.array(
-        F.concat(F.lit("state "), "customer_state"),
-        F.concat(F.lit("month "), F.col("month").cast("string")),
+    label = F.when(F.col("is_training"), _log_days(F.col("wait_time")))
+    inputs = _with_state_means(
+        examples.withColumns({**numbers, "label": label}), ["label", "x_promised", "x_reach"]
     )
-    inputs = examples.withColumns({**numbers, "levels": levels})
+    predictors = [name for name in inputs.columns if name.startswith("x_")]
     model = Pipeline(
         stages=[
-            CountVectorizer(inputCol="levels", outputCol="x_levels", vocabSize=_MAX_LEVELS),
-            VectorAssembler(inputCols=[*numbers, "x_levels"], outputCol="features"),
+            VectorAssembler(inputCols=predictors, outputCol="features"),
             LinearRegression(regParam=_RIDGE, solver="normal"),
         ]
     )
-    past = inputs.where("is_training").withColumn("label", _log_days(F.col("wait_time")))
+    past = inputs.where("is_training")
     # A forecast stays within the waits that were seen, however strange an order's predictors are.
     shortest, longest = past.agg(F.min("label"), F.max("label")).first()
     expected = clamp(F.col("prediction"), shortest, longest)
     return model.fit(past).transform(inputs).select(*examples.columns, expected.alias("expected"))
 
 
+def _with_state_means(examples: DataFrame, names: list[str]) -> DataFrame:
+    """Add how far these columns lie above their means in the state's other past orders, shrunk.
+
+    A state's mean wait, set against its mean promise and distance, gives a linear model the state's
+    own effect. As the means are a joined table, there may be any number of states.
+    """
+    is_past = F.col("is_training")
+    overall = examples.where(is_past).agg(*[F.avg(name).alias(name) for name in names]).first()
+    own = {name: F.when(is_past, F.col(name) - overall[name]) for name in names}
+    own["trust"] = is_past.cast("int")
+    sums = F.struct([F.sum(value).alias(name) for name, value in own.items()]).alias("sums")
+    states = scratch_table(examples.groupBy("customer_state").agg(sums))
+    others = {name: or_zero(F.col("sums")[name]) - or_zero(value) for name, value in own.items()}
+    weight = others["trust"] + _STATE_PRIOR
+    means = {f"x_state_{name}": others_sum / weight for name, others_sum in others.items()}
+    return join_lookup(examples, states, "customer_state").withColumns(means)
+
+
 def _log_days(days: Column) -> Column:
     """``log(1 + days)``, with a negative span taken as 0 and null left null."""
     return F.log1p((days + F.abs(days)) / 2)

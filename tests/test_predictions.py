@@ -70,6 +70,23 @@ def test_what_happens_after_a_purchase_changes_no_prediction(market, model):
     assert_rows([row[:2] for row in after], before)
 
 
+def test_every_one_of_many_states_gets_its_own_effect(spark):
+    states, fast, slow = range(400), "01-03", "01-21"
+    past = [
+        (f"{state}-{n}", str(state), "delivered", "01-01", None, None, slow if state % 2 else fast)
+        for state in states
+        for n in range(6)
+    ]
+    data = dataset(
+        spark,
+        market_orders=past + [(str(state), str(state), "created", "07-01") for state in states],
+        customers=[(str(state), None, None, f"state {state}") for state in states],
+        **dict.fromkeys(["order_items", "sellers", "geolocation"], ()),
+    )
+    result = forecast_waits(data, datetime(2018, 6, 1)).select("order_id", "predicted_wait")
+    assert_rows(result, [(str(state), 20 if state % 2 else 2) for state in states], tolerance=0.02)
+
+
 def test_models_need_something_to_learn_from(tiny):
     assert forecast_waits(tiny, datetime(2018, 1, 2)).isEmpty()
     one_punctual_order = datetime(2018, 1, 9)
