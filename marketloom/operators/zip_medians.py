@@ -1,8 +1,8 @@
 """A centre for each zip prefix that stray points cannot drag away: the geometric median.
 
-A median is found in memory, from a list of weighted points. A small prefix lists its points as they
-are. A large one first pools them into the cells of a polar grid around a provisional centre; cells
-are fine near that centre and coarse far from it, and there is a fixed limit to their number.
+A median is found in memory, from a list of weighted points. Every prefix first pools its points
+into the cells of a polar grid around a provisional centre; cells are fine near that centre and
+coarse far from it, and there is a fixed limit to their number.
 Pooling can only lower a mean distance, so the solution is also a lower bound for the real points.
 A prefix that is not yet close to its bound is done again on a grid around its new centre.
 """
@@ -19,7 +19,6 @@ from marketloom.sources.dataset import Dataset
 from marketloom.sources.workspace import checkpoint, scratch_table
 
 _PREFIX = "zip_code_prefix"
-_MOST_UNPOOLED_POINTS = 10_000
 _SECTORS = 256
 # Points nearer to the centre than this many degrees share the innermost ring. With the whole globe
 # in view that makes under 1,000 rings, and so under 256,000 cells for a prefix of any size.
@@ -60,15 +59,10 @@ def _solve(points: DataFrame, centres: DataFrame) -> DataFrame:
     x, y, step = F.col("x"), F.col("y"), 2 * math.pi / _SECTORS
     ring = F.floor(F.log(F.greatest(_distance(x, y), F.lit(_INNER_RADIUS))) / step)
     sector = F.floor(F.atan2(F.col("lat") - x, F.col("lng") - y) / step)
-    is_pooled = F.col("point_count") > _MOST_UNPOOLED_POINTS
-    cell_keys = (
-        F.when(is_pooled, ring).otherwise(F.col("lat")),
-        F.when(is_pooled, sector).otherwise(F.col("lng")),
-    )
     cell = F.struct(F.avg("lat").alias("x"), F.avg("lng").alias("y"), F.count("*").alias("weight"))
     return (
         join_lookup(points, centres, _PREFIX)
-        .groupBy(_PREFIX, x, y, *cell_keys)
+        .groupBy(_PREFIX, x, y, ring, sector)
         .agg(cell.alias("cell"))
         .groupBy(_PREFIX, x, y)
         .agg(F.collect_list("cell").alias("cells"))

@@ -4,18 +4,11 @@ import numpy as np
 import pytest
 
 from marketloom import Dataset, load_parquet_dataset
-from marketloom.operators import zip_medians
 from marketloom.operators.zip_medians import median_centres
 from tests.datasets import NAN, dataset
 from tests.support import assert_rows
 
 
-@pytest.fixture(params=["small prefixes as they are", "every prefix pooled"], autouse=True)
-def either_summary(request, monkeypatch):
-    if request.param == "every prefix pooled":
-        monkeypatch.setattr(zip_medians, "_MOST_UNPOOLED_POINTS", 0)
-
-
 def mean_distance(points: np.ndarray, centre: np.ndarray) -> float:
     return np.linalg.norm(points - centre, axis=1).mean()
 
