@@ -55,7 +55,7 @@ def build_feature_tables(
         DatasetError: Before anything is written, if a table breaks its declared schema or keys.
     """
     data = load_parquet_dataset(spark, input_folder)
-    quality.require_schemas(data, INPUT_TABLES)
+    quality.require_schemas(data, INPUT_TABLES, optional_too=False)
     quality.require_keys(data, INPUT_TABLES)
 
     output = StoragePath(spark, output_folder)

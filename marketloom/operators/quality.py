@@ -48,9 +48,15 @@ _DISORDERS = {
 }
 
 
-def require_schemas(data: Dataset, tables: Iterable[str] = schemas.CORE_TABLES) -> None:
-    """Raise :class:`DatasetError` unless each table has its declared columns and types."""
-    checks = [partial(_schema_problems, data, table) for table in tables]
+def require_schemas(
+    data: Dataset, tables: Iterable[str] = schemas.CORE_TABLES, optional_too: bool = True
+) -> None:
+    """Raise :class:`DatasetError` unless each table has its declared columns and types.
+
+    Args:
+        optional_too: Whether even the columns that the feature tables can do without must be there.
+    """
+    checks = [partial(_schema_problems, data, table, optional_too) for table in tables]
     problems = [each for found in run_concurrently(SparkSession.active(), checks) for each in found]
     if problems:
         raise DatasetError("; ".join(problems))
@@ -185,12 +191,13 @@ def training_dropouts(data: Dataset) -> DataFrame:
     )
 
 
-def _schema_problems(data: Dataset, table: str) -> list[str]:
+def _schema_problems(data: Dataset, table: str, optional_too: bool) -> list[str]:
     if table not in data:
         return [f"{table} is missing"]
     spec = TABLES[table]
     stored = {field.name: field.dataType for field in data.stored_schema(table)}
-    absent = [f"{table} lacks {name}" for name in spec.required_columns if name not in stored]
+    needed = spec.columns if optional_too else spec.required_columns
+    absent = [f"{table} lacks {name}" for name in needed if name not in stored]
     mistyped = [
         f"{table}.{name} is {stored[name].simpleString()}, not {declared.simpleString()}"
         for name, declared in spec.columns.items()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marketloom.sources import schemas
-from marketloom.sources.files import StoragePath
+from marketloom.sources.files import StoragePath, first_file_columns
 
 
 def _table(name: str, doc: str) -> property:
@@ -36,6 +36,9 @@ class Dataset(Mapping[str, DataFrame]):
                 return self._tables[candidate]
         raise schemas.MissingTableError(f"The dataset has no table {name!r}")
 
+    def __contains__(self, name: object) -> bool:
+        return not {name, schemas.OTHER_NAMES.get(name)}.isdisjoint(self)
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
@@ -76,8 +79,7 @@ class _ParquetDataset(Dataset):
         if name in self._tables:
             return self._tables[name]
         if name not in self._opened:
-            spec = schemas.TABLES.get(name)
-            self._opened[name] = self._read(name, spec.schema if spec else None)
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -90,13 +92,29 @@ class _ParquetDataset(Dataset):
     def with_further_columns(self, name: str) -> DataFrame:
         if name in self._tables or name not in schemas.TABLES:
             return self[name]
-        declared = schemas.TABLES[name].columns
+        declared = {field.name: field.dataType for field in self[name].schema}
         fields = [
             T.StructField(field.name, declared.get(field.name, field.dataType))
             for field in self.stored_schema(name)
         ]
         return self._read(name, T.StructType(fields))
 
+    def _open(self, name: str) -> DataFrame:
+        """Spark fills a column that the files lack with nulls, so their columns are checked."""
+        spec = schemas.TABLES.get(name)
+        if spec is None:
+            return self._read(name, None)
+        rows = self._read(name, spec.schema)
+        in_file = first_file_columns(rows)
+        if in_file is None or set(spec.columns) <= set(in_file):
+            return rows
+        # The rest may be partition columns, or spelled in another case.
+        stored = {each.lower() for each in self.stored_schema(name).names}
+        absent = [each for each in spec.columns if each not in stored]
+        if required := [each for each in absent if each not in spec.optional]:
+            raise schemas.DatasetError(f"{name} lacks {', '.join(required)}")
+        return self._read(name, T.StructType([f for f in spec.schema if f.name not in absent]))
+
     def _read(self, name: str, schema: T.StructType | None) -> DataFrame:
         reader = self._folder.spark.read
         if schema is not None:
@@ -113,5 +131,9 @@ def table_path(folder: StoragePath, name: str, suffix: str) -> StoragePath:
 
 
 def load_parquet_dataset(spark: SparkSession, folder: str) -> Dataset:
-    """The tables stored in a folder as ``NAME.parquet``, read with their declared schemas."""
+    """The tables stored in a folder as ``NAME.parquet``, read with their declared schemas.
+
+    Opening a table that lacks a required column raises :class:`DatasetError`. An absent optional
+    column is left out, so only a query that needs it fails.
+    """
     return _ParquetDataset(StoragePath(spark, folder))

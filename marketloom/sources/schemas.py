@@ -41,7 +41,7 @@ class TableSpec:
         columns: Column names with their types, in order.
         primary_key: The column that is never null and never repeats, if there is one.
         not_null: Further columns that are never null.
-        optional: Columns that a source may lack, because no feature is computed from them.
+        optional: Columns that a source may lack. Only the queries that read them then fail.
     """
 
     columns: dict[str, T.DataType]

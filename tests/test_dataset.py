@@ -1,12 +1,25 @@
 """Datasets as mappings of named tables."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from marketloom import Dataset, load_parquet_dataset
-from marketloom.sources.schemas import TABLES, DatasetError
+from marketloom.plans import exploration, features, reports
+from marketloom.sources.schemas import CORE_TABLES, TABLES, DatasetError
+from tests.datasets import TINY, arrow_table, write_dataset
 from tests.support import assert_rows
 
 
+def without_columns(folder, table: str, *columns: str) -> str:
+    """The tiny dataset, stored with one table lacking some columns."""
+    data_dir = write_dataset(folder, TINY)
+    rows = arrow_table(table, TINY[table])
+    renamed = rows.rename_columns({column: f"old_{column}" for column in columns})
+    pq.write_table(renamed, folder / f"{table}.parquet")
+    return data_dir
+
+
 def test_a_folder_lists_its_tables_and_reads_them_as_declared(tiny):
     assert set(tiny) == set(TABLES)
     assert all(tiny[name].schema == spec.schema for name, spec in TABLES.items())
@@ -34,3 +47,30 @@ def test_tables_can_be_queried_with_sql(spark, tiny):
     tiny.create_views()
     sold = spark.sql("SELECT count(*) FROM order_items JOIN sellers USING (seller_id)")
     assert_rows(sold, [(7,)])
+
+
+@pytest.mark.parametrize("table", CORE_TABLES)
+def test_validation_names_every_declared_column_that_is_absent(spark, tmp_path, table):
+    columns = TABLES[table].columns
+    with pytest.raises(DatasetError) as raised:
+        exploration.dataset_validation(spark, without_columns(tmp_path, table, *columns))
+    assert str(raised.value).split("; ") == [f"{table} lacks {column}" for column in columns]
+
+
+@pytest.mark.parametrize(("table", "column"), [("order_items", "price"), ("order_reviews", "row_idx")])
+def test_an_absent_required_column_fails_by_name(spark, tmp_path, table, column):
+    with pytest.raises(DatasetError, match=f"^{table} lacks {column}$"):
+        features.order_training(spark, without_columns(tmp_path, table, column))
+
+
+def test_an_absent_optional_column_fails_only_the_queries_that_need_it(spark, tmp_path):
+    data_dir = without_columns(tmp_path, "customers", "customer_state")
+    assert features.order_training_distance(spark, data_dir).count() == 2
+    with pytest.raises(AnalysisException, match="customer_state"):
+        reports.state_route_summary(spark, data_dir)
+
+
+def test_a_partition_column_counts_as_present(spark, tiny, tmp_path):
+    tiny.sellers.write.partitionBy("seller_state").parquet(str(tmp_path / "a b" / "sellers.parquet"))
+    sellers = load_parquet_dataset(spark, str(tmp_path / "a b")).sellers
+    assert_rows(sellers, tiny.sellers.collect())
