@@ -51,17 +51,9 @@ def merge_order_updates(table: KeyedTable, updates: DataFrame) -> None:
     Batches may therefore overlap, repeat and come in any order. After a stop, simply run the batch
     again.
     """
-    stored = (
-        table.read()
-        .where(F.col("update_id").isNotNull())
-        .select("order_id", update_version().alias("stored_version"))
-    )
-    newer = (
-        latest_versions(updates)
-        .join(stored, "order_id", "left")
-        .where(F.col("stored_version").isNull() | (update_version() > F.col("stored_version")))
-    )
-    table.merge(newer.drop("stored_version"))
+    stored = F.col("stored")
+    is_newer = stored["update_id"].isNull() | (update_version() > update_version(stored))
+    table.update(latest_versions(updates), lambda versions: versions.where(is_newer))
 
 
 def open_order_features(data: Dataset, folder: str) -> KeyedTable:
@@ -101,5 +93,5 @@ def apply_order_updates(data: Dataset, updates: DataFrame, folder: str) -> None:
     stored_orders = open_orders_table(data, f"{root}/orders")
     features = open_order_features(data, f"{root}/order_training")
     merge_order_updates(stored_orders, updates)
-    touched = updates.select("order_id").distinct()
-    refresh_order_features(features, data, stored_orders.read().join(touched, "order_id"))
+    touched = scratch_table(updates.select("order_id").distinct())
+    refresh_order_features(features, data, stored_orders.read(matching=touched))

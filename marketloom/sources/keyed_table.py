@@ -1,7 +1,7 @@
 """A stored Parquet table that takes upserts and deletes without being rewritten."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketloom.sources.files import StoragePath
+from marketloom.sources.workspace import measured
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -19,14 +20,16 @@ class _Commit(NamedTuple):
     number: int
     kind: str
     label: str
+    generation: int
 
 
 class KeyedTable:
     """A table with one row per key, stored as a full copy followed by folders of changed rows.
 
-    A merge writes only the rows that changed. A folder counts once an empty marker file in
-    ``_commits`` names it, so a writer may stop at any point and readers never see half a merge.
-    There must be only one writer at a time.
+    A merge writes only the rows that changed. A folder counts once an empty marker file names it,
+    so a writer may stop at any point and readers never see half a merge. Each full copy starts a
+    new generation of markers in a folder of its own, and only the newest is ever listed. There must
+    be only one writer at a time.
 
     Args:
         key: The columns that identify a row. They are never null.
@@ -42,96 +45,140 @@ class KeyedTable:
         self._root = StoragePath(spark, folder)
         self._compact_after = compact_after
         self._schemas: dict[int, T.StructType] = {}
+        self._known_generation = 0
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return bool(self._current())
 
-    def has_commit(self, label: str) -> bool:
-        """Whether a merge with this label has been committed."""
-        return any(commit.label == label for commit in self._commits())
+    def last_label(self) -> str:
+        """The label of the newest commit that has one; empty if there is none."""
+        return next((commit.label for commit in reversed(self._current()) if commit.label), "")
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later commits do not affect the returned DataFrame."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The rows as of now. Later commits do not affect the returned DataFrame.
+
+        Args:
+            matching: Values of some or all key columns, to read just the rows that have them. If
+                Spark knows them to be few, the stored rows are filtered without being shuffled.
+        """
         commits = self._current()
         if not commits:
             raise FileNotFoundError(f"No table has been stored at {self._root.location}")
-        full, *later = commits
-        rows = self._read_full(full)
-        if not later:
-            return rows
-
-        reader = self._spark.read.schema(T.StructType([*rows.schema, *_CHANGE_FIELDS]))
-        changes = reader.parquet(*[self._folder(commit).pattern for commit in later])
-        values = F.struct("_live", *[name for name in rows.columns if name not in self.key])
-        latest = (
-            changes.groupBy(*self.key)
-            .agg(F.max_by(values, F.struct("_commit", "_live")).alias("_latest"))
-            .select(*self.key, "_latest.*")
-            .where("_live")
-        )
-        untouched = rows.join(changes, self.key, "left_anti")
-        return untouched.select(rows.columns).union(latest.select(rows.columns))
+        return self._read(commits, matching)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make these rows the whole content of the table."""
-        commit = _Commit(self._next_number(), _FULL, label)
+        last = max(self._current(), default=_Commit(0, _FULL, "", -1))
+        commit = _Commit(last.number + 1, _FULL, label, last.generation + 1)
         self._write(rows, commit)
-        self._schemas[commit.number] = rows.schema
+        self._schemas = {commit.number: rows.schema}
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, label: str = "") -> None:
         """In one step, delete the keys in ``deletes`` and then insert or replace ``upserts``.
 
-        A caller whose merge must not be applied twice gives it a ``label`` and asks
-        :meth:`has_commit` first.
+        A caller whose merge must not be applied twice gives it a ``label`` and looks at
+        :meth:`last_label` first.
+        """
+        self._merge(self._current(), upserts, deletes, label)
+
+    def update(
+        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = ""
+    ) -> None:
+        """Merge what ``combine`` makes of a batch with one row per key and the rows stored so far.
+
+        It receives the batch with the struct ``stored``, which holds the stored values of the
+        batch's other columns and is null for a new key.
         """
         commits = self._current()
-        if not commits:
-            self.replace(upserts, label)
-            return
-        commit = _Commit(commits[-1].number + 1, _CHANGES, label)
-        changes = upserts.withColumn("_live", F.lit(True))
-        if deletes is not None:
-            gone = deletes.select(*self.key, F.lit(False).alias("_live"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._write(changes.withColumn("_commit", F.lit(commit.number)), commit)
-        if len(commits) >= self._compact_after:
-            self.compact()
+        values = F.struct(batch.drop(*self.key).columns).alias("stored")
+        with measured(batch) as batch:
+            stored = self._read(commits, batch.select(self.key)) if commits else batch.limit(0)
+            both = batch.join(stored.select(*self.key, values), self.key, "left")
+            self._merge(commits, combine(both).drop("stored"), None, label)
 
     def compact(self) -> None:
         """Write the current rows as a new full copy, so that reading needs no join."""
-        self.replace(self.read())
+        self.replace(self.read(), self.last_label())
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need. Removing them is left to the table's owner."""
-        current = self._current()
-        return [self._folder(old).location for old in self._commits() if old not in current]
-
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split("-", 2) for name in (self._root / "_commits").names())
-        return [_Commit(int(number), kind, label) for number, kind, label in markers]
+        oldest_needed = min((commit.number for commit in self._current()), default=0)
+        named = (re.fullmatch(r"commit-(\d+)", name) for name in self._root.names())
+        return [(self._root / m[0]).location for m in named if m and int(m[1]) < oldest_needed]
 
     def _current(self) -> list[_Commit]:
         """The last full copy and the changes since."""
-        commits = self._commits()
+        generation = self._newest_generation()
+        names = self._markers(generation).names()
+        # A writer may have stopped between making the folder and putting its marker there.
+        if generation and not names:
+            generation -= 1
+            names = self._markers(generation).names()
+        markers = (name.split("-", 2) for name in names)
+        commits = [_Commit(int(number), kind, label, generation) for number, kind, label in markers]
         starts = [place for place, commit in enumerate(commits) if commit.kind == _FULL]
         return commits[starts[-1] :] if starts else []
 
-    def _next_number(self) -> int:
-        return max((commit.number for commit in self._commits()), default=0) + 1
+    def _newest_generation(self) -> int:
+        """Found by probing ahead in steps that double and then halve, without any listing."""
+        generation, step = self._known_generation, 1
+        while step:
+            if self._markers(generation + step).exists():
+                generation, step = generation + step, step * 2
+            else:
+                step //= 2
+        self._known_generation = generation
+        return generation
+
+    def _markers(self, generation: int) -> StoragePath:
+        return self._root / (f"_commits-{generation:09}" if generation else "_commits")
 
     def _folder(self, commit: _Commit) -> StoragePath:
         return self._root / f"commit-{commit.number:09}"
 
-    def _read_full(self, commit: _Commit) -> DataFrame:
-        reader = self._spark.read
-        if commit.number in self._schemas:
-            reader = reader.schema(self._schemas[commit.number])
-        return reader.parquet(self._folder(commit).pattern)
+    def _read(self, commits: list[_Commit], matching: DataFrame | None) -> DataFrame:
+        def scan(schema: T.StructType | None, *parts: _Commit) -> DataFrame:
+            reader = self._spark.read.schema(schema) if schema else self._spark.read
+            found = reader.parquet(*[self._folder(commit).pattern for commit in parts])
+            if matching is None:
+                return found
+            return found.join(matching, matching.columns, "left_semi").select(found.columns)
+
+        full, *later = commits
+        rows = scan(self._schemas.get(full.number), full)
+        if not later:
+            return rows
+
+        changes = scan(T.StructType([*rows.schema, *_CHANGE_FIELDS]), *later)
+        values = F.struct("_live", *[name for name in rows.columns if name not in self.key])
+        latest = (
+            changes.groupBy(*self.key)
+            .agg(F.max_by(values, F.struct("_commit", "_live")).alias("_latest"))
+            .select(*self.key, "_latest.*")
+            .where("_live")
+        )
+        untouched = rows.join(changes, self.key, "left_anti")
+        return untouched.select(rows.columns).union(latest.select(rows.columns))
+
+    def _merge(
+        self, commits: list[_Commit], upserts: DataFrame, deletes: DataFrame | None, label: str
+    ) -> None:
+        if not commits:
+            self.replace(upserts, label)
+            return
+        commit = _Commit(commits[-1].number + 1, _CHANGES, label, commits[-1].generation)
+        changes = upserts.withColumn("_live", F.lit(True))
+        if deletes is not None:
+            gone = deletes.select(*self.key, F.lit(False).alias("_live"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        self._write(changes.withColumn("_commit", F.lit(commit.number)), commit)
+        if len(commits) >= self._compact_after:
+            self.compact()
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
         if not re.fullmatch(r"[\w-]*", commit.label):
             raise ValueError(f"A label holds only letters, digits, _ and -, not {commit.label!r}")
         rows.write.parquet(self._folder(commit).location, mode="overwrite")
-        marker = self._root / "_commits" / f"{commit.number:09}-{commit.kind}-{commit.label}"
-        marker.write_text("", overwrite=False)
+        name = f"{commit.number:09}-{commit.kind}-{commit.label}"
+        (self._markers(commit.generation) / name).write_text("", overwrite=False)

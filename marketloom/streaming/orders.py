@@ -21,7 +21,13 @@ from marketloom.functions.numeric import ratio, total
 from marketloom.operators.joins import join_lookup
 from marketloom.operators.lookups import with_customer_state
 from marketloom.sources.keyed_table import KeyedTable
-from marketloom.streaming.runtime import LiveTable, apply_once, keep_current, plus_stored
+from marketloom.streaming.runtime import (
+    LiveTable,
+    add_to_stored,
+    apply_once,
+    plus_stored,
+    unseen_rows,
+)
 
 
 def order_state(updates: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
@@ -29,24 +35,38 @@ def order_state(updates: DataFrame, folder: str, interval: str | None = None) ->
 
     An update that is sent twice counts once, and an older version never replaces a newer one.
     """
-    current = F.struct(
+    table = KeyedTable(updates.sparkSession, folder, ["order_id"])
+    versions = updates.select(
+        "order_id",
         "update_id",
         "updated_at",
         "order_status",
         wait_days().alias("wait_time"),
         delay_days().alias("delay_vs_expected"),
     )
-    states = (
-        updates.dropDuplicates(["update_id"])
-        .groupBy("order_id")
-        .agg(
-            F.max_by(current, update_version()).alias("current"),
+    current, reported = versions.columns[1:], "first_reported_delivered"
+
+    def combine(states: DataFrame) -> DataFrame:
+        stored = F.col("stored")
+        is_stale = update_version() < update_version(stored)
+        newest = {name: F.when(is_stale, stored[name]).otherwise(F.col(name)) for name in current}
+        return states.withColumns(
+            {
+                **newest,
+                "version_count": plus_stored("version_count"),
+                reported: F.least(reported, stored[reported]),
+            }
+        )
+
+    def add(batch: DataFrame, label: str) -> None:
+        states = batch.groupBy("order_id").agg(
+            *[F.max_by(name, update_version()).alias(name) for name in current],
             F.count("*").alias("version_count"),
-            F.min(F.when(is_delivered(), F.col("updated_at"))).alias("first_reported_delivered"),
+            F.min(F.when(is_delivered(), F.col("updated_at"))).alias(reported),
         )
-        .select("order_id", "current.*", "version_count", "first_reported_delivered")
-    )
-    return keep_current(states, folder, ["order_id"], interval)
+        table.update(states, combine, label)
+
+    return LiveTable(apply_once(unseen_rows(versions), table, add, interval), table.read)
 
 
 def daily_orders(
@@ -70,7 +90,7 @@ def daily_orders(
             )
         )
         mean_wait = ratio(F.col("_wait_seconds"), F.col("_waits")) / SECONDS_PER_DAY
-        table.merge(plus_stored(days, table).withColumn("mean_wait_time", mean_wait), label=label)
+        add_to_stored(days, table, {"mean_wait_time": mean_wait}, label)
 
     needed = orders.select("customer_id", "order_status", PURCHASE, DELIVERY, ESTIMATE)
     query = apply_once(needed.where(F.col(PURCHASE).isNotNull()), table, add, interval)

@@ -10,27 +10,40 @@ from marketloom.functions.clock import SECONDS_PER_DAY, seconds_between
 from marketloom.functions.delivery import PURCHASE, is_delivered, is_late, signed_delay_days
 from marketloom.functions.stars import BAD_SCORES, star_flags
 from marketloom.functions.text import review_text
-from marketloom.operators.joins import stack
 from marketloom.sources.files import StoragePath
+from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import ROW_NUMBER
-from marketloom.streaming.runtime import LiveTable, keep_current, start
+from marketloom.streaming.runtime import LiveTable, apply_once, arrivals, plus_stored, start
 
 
 def first_reviews(reviews: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep the features of each order's first review in export order, and its number of reviews."""
-    candidate = F.struct(ROW_NUMBER, "review_score", review_text().alias("review_all"))
-    # Every row competes to be first, but only an unseen review adds to the count. Remembering
-    # reviews under keys of their own keeps an order's state small however many it has.
-    candidates = reviews.select("order_id", candidate.alias("candidate"))
-    unseen = reviews.select("order_id", "review_id").dropDuplicates()
-    firsts = (
-        stack([candidates, unseen])
-        .groupBy("order_id")
-        .agg(F.min("candidate").alias("first"), F.count("review_id").alias("review_count"))
-        .select("order_id", "first.*", "review_count")
-        .select("order_id", ROW_NUMBER, *star_flags(), "review_score", "review_all", "review_count")
+    table = KeyedTable(reviews.sparkSession, folder, ["order_id"])
+    fields = [ROW_NUMBER, "review_score", "review_all"]
+    # Every row competes to be first, but only a new review adds to the count. Remembering reviews
+    # under keys of their own keeps each entry of the state small however many an order has.
+    arrived = arrivals(
+        reviews.withColumn("review_all", review_text()),
+        ["order_id", "review_id"],
+        F.min(F.struct(fields)).alias("first"),
     )
-    return keep_current(firsts, folder, ["order_id"], interval)
+
+    def combine(firsts: DataFrame) -> DataFrame:
+        first = F.least(F.struct(fields), F.col("stored").dropFields("review_count"))
+        count = plus_stored("review_count").alias("review_count")
+        return (
+            firsts.select("order_id", first.alias("first"), count)
+            .select("order_id", "first.*", "review_count")
+            .select("order_id", ROW_NUMBER, *star_flags(), *fields[1:], "review_count")
+        )
+
+    def add(batch: DataFrame, label: str) -> None:
+        firsts = batch.groupBy("order_id").agg(
+            F.min("first").alias("first"), F.count_if("is_new").alias("review_count")
+        )
+        table.update(firsts.select("order_id", "first.*", "review_count"), combine, label)
+
+    return LiveTable(apply_once(arrived, table, add, interval), table.read)
 
 
 def late_delivery_alerts(

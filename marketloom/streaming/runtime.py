@@ -4,10 +4,10 @@ No stream sets a watermark, because a row must count however late it arrives. St
 with the number of keys. It is kept in RocksDB, off the heap, as one small entry per key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,11 +16,13 @@ from marketloom.session import temporary_settings
 from marketloom.sources.files import StoragePath
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.schemas import TABLES
-from marketloom.sources.workspace import small_table
+from marketloom.sources.workspace import measured, small_table
 
 # The most files that one batch takes from a table, so that a backlog is worked off in steps.
 FILES_PER_BATCH = 1000
 
+_BATCH_TIME = "_batch_time"
+
 # Used for a stream unless its session has a value of its own.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -58,23 +60,28 @@ def read_table_stream(
     return reader.parquet(StoragePath(spark, folder).pattern)
 
 
-def unseen_rows(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives; for :func:`apply_once`.
+def arrivals(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A row per key in each batch, with ``is_new`` if no earlier one had it; for :func:`apply_once`.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate folds copies before
+    ``dropDuplicates`` would send every copy of a key to one task. An aggregate folds copies before
     the shuffle. Within a stream the current time is that of the batch, also when it is repeated, so
-    a row is new if all its copies so far bear the same time.
+    a key is new if all its rows so far bear the same time.
     """
-    is_new = F.min("_batch_time") == F.max("_batch_time")
+    first, last = F.min(_BATCH_TIME), F.max(_BATCH_TIME)
     return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg(is_new.alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+        stream.withColumn(_BATCH_TIME, F.current_timestamp())
+        .groupBy(*key)
+        .agg((first == last).alias("is_new"), last.alias(_BATCH_TIME), *aggregates)
+        # Spark fails to cache a batch that it knows to be sorted; restating the key hides that.
+        .withColumns({name: F.greatest(name, name) for name in key})
     )
 
 
+def unseen_rows(stream: DataFrame) -> DataFrame:
+    """The :func:`arrivals` of whole rows, each only in the batch in which it first comes."""
+    return arrivals(stream, stream.columns).where("is_new")
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
 ) -> StreamingQuery:
@@ -91,20 +98,6 @@ def start(
         return writer.option("checkpointLocation", progress.location).trigger(**trigger).start()
 
 
-def keep_current(
-    aggregate: DataFrame, folder: str, key: Sequence[str], interval: str | None
-) -> LiveTable:
-    """Merge the rows of a streaming aggregate into a stored table whenever they change.
-
-    Each row holds its key's whole new value, so a batch that is repeated after a stop does no harm.
-    """
-    spark = aggregate.sparkSession
-    table = KeyedTable(spark, folder, key)
-    writer = aggregate.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda changed, _: table.merge(changed))
-    return LiveTable(start(spark, writer, folder, interval), table.read)
-
-
 def apply_once(
     rows: DataFrame,
     table: KeyedTable,
@@ -113,36 +106,49 @@ def apply_once(
 ) -> StreamingQuery:
     """Pass each batch to ``apply`` exactly once, with the label under which it must merge.
 
-    This is for streams that join a large lookup table and add to what is stored. The work runs as
-    an ordinary batch query, in which Spark can split a hot join key; within a stream with state it
-    cannot.
+    The work runs as an ordinary batch query, in which Spark can split a hot join key; within a
+    stream with state it cannot. The label holds the batch's number and the latest batch time.
     """
     spark = rows.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        try:
-            # State upstream advances only if the whole batch is read, even one that is skipped.
-            batch.persist().count()
-            if not table.has_commit(label):
+        number, _, time = table.last_label().removeprefix("batch-").partition("-")
+        # State upstream advances only if the whole batch is read, even one that is skipped.
+        with measured(batch):
+            if batch_id > int(number or -1):
+                label = f"batch-{batch_id}-{_advanced_time(batch, batch_id, int(time or 0))}"
                 # A union belongs to the session of its left side. The stream's own session may have
                 # adaptive execution turned off.
                 apply(small_table(spark, [], batch.schema.toDDL()).union(batch), label)
-        finally:
-            batch.unpersist()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(on_batch)
     return start(spark, writer, table.folder, interval)
 
 
-def plus_stored(amounts: DataFrame, table: KeyedTable) -> DataFrame:
-    """A batch's amounts, one row per key, raised by what the table holds under the same names."""
-    if not table.exists():
-        return amounts
-    types = {field.name: field.dataType for field in amounts.drop(*table.key).schema}
-    stored = table.read().select(*table.key, F.struct(*types).alias("_stored"))
+def add_to_stored(
+    amounts: DataFrame, table: KeyedTable, derived: Mapping[str, Column], label: str
+) -> None:
+    """Raise the stored amounts by a batch's, one row per key, and work out ``derived`` anew."""
     sums = {
-        name: (F.col(name) + or_zero(F.col("_stored")[name])).cast(data_type)
-        for name, data_type in types.items()
+        field.name: plus_stored(field.name).cast(field.dataType)
+        for field in amounts.drop(*table.key).schema
     }
-    return amounts.join(stored, table.key, "left").withColumns(sums).drop("_stored")
+    table.update(amounts, lambda rows: rows.withColumns(sums).withColumns(derived), label)
+
+
+def plus_stored(name: str) -> Column:
+    """Within :meth:`KeyedTable.update`: a batch's amount, raised by the stored one."""
+    return F.col(name) + or_zero(F.col("stored")[name])
+
+
+def _advanced_time(batch: DataFrame, batch_id: int, earlier: int) -> int:
+    """The batch's time in microseconds if it marked a key as new, and otherwise ``earlier``."""
+    if _BATCH_TIME not in batch.columns:
+        return earlier
+    new = batch.where("is_new").select(F.unix_micros(_BATCH_TIME)).first()
+    if new and new[0] <= earlier:
+        raise RuntimeError(
+            f"The clock did not advance for batch {batch_id}, so rows could count twice. Correct "
+            f"it, take away the file _checkpoint/offsets/{batch_id} and start the stream again"
+        )
+    return new[0] if new else earlier

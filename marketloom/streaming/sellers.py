@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numeric import total
 from marketloom.operators import spells
 from marketloom.sources.keyed_table import KeyedTable
-from marketloom.streaming.runtime import LiveTable, apply_once, plus_stored, unseen_rows
+from marketloom.streaming.runtime import LiveTable, add_to_stored, apply_once, unseen_rows
 
 
 def running_sales(
@@ -23,14 +23,12 @@ def running_sales(
     facts = items.where(F.col("seller_id").isNotNull()).select(
         "seller_id", "order_id", F.explode(F.array(unit, F.lit(None))).alias("unit")
     )
-    is_unit = F.col("unit").isNotNull().alias("is_unit")
-    new_facts = unseen_rows(facts).select("seller_id", "order_id", is_unit, "unit.price")
 
     def add(batch: DataFrame, label: str) -> None:
         amounts = {
-            "order_count": F.count_if(~F.col("is_unit")),
-            "unit_count": F.count_if("is_unit"),
-            "_exact_revenue": F.sum("price"),
+            "order_count": F.count_if(F.col("unit").isNull()),
+            "unit_count": F.count("unit"),
+            "_exact_revenue": F.sum("unit.price"),
         }
         sales = (
             batch.groupBy("seller_id", "order_id")
@@ -42,9 +40,9 @@ def running_sales(
         )
         revenue = F.col("_exact_revenue").cast("double")
         figures = {"revenue": revenue, "revenue_per_order": revenue / F.col("order_count")}
-        table.merge(plus_stored(sales, table).withColumns(figures), label=label)
+        add_to_stored(sales, table, figures, label)
 
-    query = apply_once(new_facts, table, add, interval)
+    query = apply_once(unseen_rows(facts), table, add, interval)
     return LiveTable(query, lambda: table.read().drop("_exact_revenue"))
 
 
@@ -66,7 +64,7 @@ def active_spells(
     def add(batch: DataFrame, label: str) -> None:
         pieces, replaced = spells.spell_pieces(batch, orders, gap_days), None
         if table.exists():
-            replaced = table.read().join(batch.select("seller_id").distinct(), "seller_id")
+            replaced = table.read(matching=batch.select("seller_id").distinct())
             pieces = pieces.unionByName(replaced.select(pieces.columns))
         table.merge(spells.join_pieces(pieces, gap_days), replaced, label)
 

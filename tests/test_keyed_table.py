@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketloom.sources.files import StoragePath
 from marketloom.sources.keyed_table import KeyedTable
 from marketloom.sources.workspace import small_table
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_rows
 
 
 @pytest.fixture
@@ -45,13 +45,13 @@ def test_many_merges_are_folded_into_a_new_copy(table, rows):
     assert_rows(table.read(), [("a", 2), ("b", 2), ("c", 3)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
     assert len(table.superseded_folders()) == 4
-    assert table.has_commit("batch-2") and not table.has_commit("batch-3")
+    assert table.last_label() == "batch-2"
 
 
 def test_a_failed_write_leaves_no_trace(table, rows):
     with pytest.raises(PySparkException):
         table.merge(rows(a=9).withColumn("value", F.raise_error("lost").cast("int")), label="x")
-    assert not table.has_commit("x")
+    assert table.last_label() == ""
     assert_rows(table.read(), [("a", 1), ("b", 2), ("c", 3)])
 
 
@@ -66,6 +66,40 @@ def test_rows_written_just_before_a_stop_never_appear(table, rows, monkeypatch):
     assert_rows(table.read(), [("a", 7), ("b", 2), ("c", 3)])
 
 
+def test_a_compaction_that_stops_before_its_marker_is_ignored(tmp_path, table, rows):
+    (tmp_path / "_commits-000000001").mkdir()
+    table.merge(rows(a=7))
+    table.compact()
+    assert_rows(table.read(), [("a", 7), ("b", 2), ("c", 3)])
+
+
+def test_a_long_history_is_not_listed(spark, tmp_path, monkeypatch):
+    for generation in range(1, 301):
+        markers = tmp_path / f"_commits-{generation:09}"
+        markers.mkdir()
+        (markers / f"{generation:09}-full-batch-{generation}").touch()
+    opened, really_open = [], StoragePath._open
+    monkeypatch.setattr(StoragePath, "_open", lambda path: opened.append(path) or really_open(path))
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    assert table.last_label() == "batch-300" and len(opened) < 40
+    opened.clear()
+    assert table.last_label() == "batch-300" and len(opened) == 2
+
+
+def test_a_small_update_does_not_shuffle_the_stored_rows(spark, table, rows):
+    table.replace(spark.range(50_000).selectExpr("'k' || id AS key", "1 AS value"))
+    table.merge(rows(k1=2))
+    moved = []
+
+    def add(batch):
+        moved.append(shuffled_rows(batch))
+        return batch.withColumn("value", F.expr("value + coalesce(stored.value, 0)"))
+
+    table.update(rows(k1=10, k2=10, new=10).groupBy("key").agg(F.max("value").alias("value")), add)
+    assert moved[0] < 20
+    assert_rows(table.read().where("value > 1"), [("k1", 12), ("k2", 11), ("new", 10)])
+
+
 def test_reading_needs_a_commit(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, str(tmp_path), ["key"]).read()

@@ -1,10 +1,13 @@
 """Each stream, stopped after every delivery and made to repeat its last batch on restart."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from marketloom import Dataset
 from marketloom.streaming.catalog import STREAMS, start_stream
@@ -89,6 +92,30 @@ def test_first_review_may_arrive_last_under_a_known_id(run):
     assert_rows(result, [("a", 2, 0, 0, None, "", 2), ("b", 4, 0, 1, 1, "no review", 1)])
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "row", "count"),
+    [
+        ("first_reviews", "order_reviews", lambda n, key: (n, f"r{key}", f"o{key}"), "review_count"),
+        ("order_state", "order_updates", lambda n, key: (key, "03-01", f"o{key}"), "version_count"),
+    ],
+)
+def test_copies_of_a_hot_key_are_folded_before_the_shuffle(spark, tmp_path, name, table, row, count):
+    (tmp_path / table).mkdir()
+    rows = [row(number, number if number % 3 else 0) for number in range(900)]
+    pq.write_table(arrow_table(table, rows), tmp_path / table / "0.parquet")
+    live = start_stream(spark, name, str(tmp_path), None, str(tmp_path / "output"))
+    assert_rows(live.result().groupBy(count).count(), [(1, 601)])
+    before_shuffle = live.query._jsq.explainInternal(False).rpartition("Exchange")[2]
+    assert re.search(r"Aggregate.*partial_min", before_shuffle)
+
+
+def test_a_batch_whose_time_stands_still_is_refused(run, tiny, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(1)))
+    delivery = {"order_items": [("o1", 1, "p1", "s1", None, 10, 1)]}
+    with pytest.raises(StreamingQueryException, match="clock did not advance for batch 1"):
+        run("running_sales", delivery, delivery, lookups=tiny)
+
+
 def test_alerts_are_raised_once_whichever_side_comes_first(run):
     def order(order_id: str, status: str, delivery: str) -> tuple:
         return order_id, "c", status, "01-01", None, None, delivery, "01-10"
