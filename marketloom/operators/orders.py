@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.delivery import has_all_spans, is_delivered, order_spans
+from marketloom.functions.delivery import DELIVERED, has_all_spans, is_delivered, order_spans
 from marketloom.functions.numeric import money_total, total
 from marketloom.functions.stars import star_flags
 from marketloom.functions.text import review_text
@@ -84,21 +84,30 @@ def training_table(
     """
     has_status = is_delivered() if delivered_only else F.col("order_status").isNotNull()
     orders = data.orders.where(has_status & has_all_spans())
+    timed = orders.select("order_id", *order_spans(), "order_status")
+    reviews = first_reviews(data).where(F.col("review_score").isNotNull())
     lines = order_lines(data, "seller_id")
-    if with_distance:
-        baskets = (
-            routes(data, lines, orders)
-            .groupBy("order_id")
-            .agg(*_basket_figures(corrected), mean_distance().alias("distance_km"))
-            .where(F.col("distance_km").isNotNull())
-        )
-    else:
+    if not with_distance:
         baskets = lines.groupBy("order_id").agg(*_basket_figures(corrected))
-    return (
-        orders.select("order_id", *order_spans(), "order_status")
-        .join(first_reviews(data).where(F.col("review_score").isNotNull()), "order_id")
-        .join(baskets, "order_id")
+        return timed.join(reviews, "order_id").join(baskets, "order_id")
+
+    # The orders are joined to their lines anyway, so their own columns travel along.
+    own = {name: F.max(name) for name in timed.columns[1:]}
+    if delivered_only:
+        # An aggregate over text would make Spark sort the lines instead of hashing them.
+        own["order_status"] = F.lit(DELIVERED)
+    baskets = (
+        routes(data, lines, orders.select("order_id", "customer_id", *order_spans(), "order_status"))
+        .groupBy("order_id")
+        .agg(
+            *[value.alias(name) for name, value in own.items()],
+            *_basket_figures(corrected),
+            mean_distance().alias("distance_km"),
+        )
+        .where(F.col("distance_km").isNotNull())
     )
+    columns = dict.fromkeys([*timed.columns, *reviews.columns, *baskets.columns])
+    return baskets.join(reviews, "order_id").select(*columns)
 
 
 def _basket_figures(corrected: bool) -> list[Column]:

@@ -26,7 +26,9 @@ def lengths(data: Dataset) -> DataFrame:
 
 def order_links(data: Dataset) -> DataFrame:
     """The distinct pairs of a ``review_id`` and an ``order_id`` that it stands under."""
-    return data.reviews.select("review_id", "order_id").distinct()
+    # Joins would each add a part of this filter. With it, they all reuse one scan and shuffle.
+    linked = data.reviews.where(F.col("review_id").isNotNull() & F.col("order_id").isNotNull())
+    return linked.select("review_id", "order_id").distinct()
 
 
 def order_categories(data: Dataset) -> DataFrame:
@@ -58,7 +60,9 @@ def _by_category(data: Dataset, reviews: DataFrame) -> DataFrame:
     """
     ordered = order_categories(data)
     reviewed = ordered.join(reviews, "order_id")
-    unreviewed = ordered.join(data.reviews.select("order_id").distinct(), "order_id", "left_anti")
+    # Counting keeps Spark from replacing the shared links with another scan of the reviews.
+    counted = order_links(data).groupBy("order_id").count().where(F.col("count") > 0)
+    unreviewed = ordered.join(counted, "order_id", "left_anti")
     keys = ["review_id", "order_id"]
     category = F.col("category").alias("product_category_name")
     return stack([reviewed, unreviewed]).select(*keys, category, *reviews.drop(*keys).columns)
