@@ -24,14 +24,11 @@ def words(text: Column) -> Column:
     """The runs of letters in a text, in order, with accents composed (NFC) and in lower case.
 
     Spark has no normalising function, but it ships ICU for its collations. Calling that keeps the
-    text out of Python workers.
+    text out of Python workers. Pure ASCII has nothing to compose and skips the call.
     """
-    composed = F.reflect(
-        F.lit("com.ibm.icu.text.Normalizer"),
-        F.lit("compose"),
-        F.coalesce(text, F.lit("")),
-        F.lit(False),
-    )
+    text = F.coalesce(text, F.lit(""))
+    by_icu = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    composed = F.when(F.octet_length(text) == F.length(text), text).otherwise(by_icu)
     return F.regexp_extract_all(F.lower(composed), F.lit(r"\p{L}+"), 0)
 
 
