@@ -130,6 +130,18 @@ class TestProducts:
         assert_rows(products.review_shares(tiny), shares)
         assert_rows(products.wait_times(tiny), [("p1", 8.25), ("p2", 5.25)])
 
+    def test_corrected_training_table(self, tiny):
+        assert_rows(
+            products.training_table(tiny, corrected=True),
+            [
+                ("p1", 10, 100, 1, "home", 0.5, 1, 0.5, 0.5, 3, 2, 3, 12, 36, 8.25),
+                ("p2", 20, 200, 2, "books", 2, 2, 1, 0, 5, 2, 2, 45, 90, 5.25),
+                ("p3", 30, 300, 3, "home", 1.5, 3, 0, 0, 3, 1, 1, 30, 30, None),
+                ("p4", 40, 400, 4, None, None, None, 0, 0, 2, 1, 1, 20, 20, None),
+                ("p5", 50, 500, 5, "games", 0.1, 0.1, None, None, None, 0, 0, None, 0, None),
+            ],
+        )
+
     def test_categories_weigh_products_equally(self, tiny):
         assert_rows(
             products.category_summary(tiny),
@@ -181,6 +193,18 @@ class TestSellers:
             [("s1", 1, 1, 3, 3, 1 / 3, 1 / 3), ("s2", 0, 1, 5, 1, 0, 1), third],
         )
 
+    def test_corrected_training_table(self, tiny):
+        table = sellers.training_table(tiny, corrected=True)
+        changed = ["total_items_sold", "items_per_order", "one_star", "five_star", "review_score"]
+        assert_rows(
+            table.select("seller_id", *changed, "order_count_y", "share_of_one_stars", "revenue"),
+            [
+                ("s1", 4, 4 / 3, 1, 1, 3, 3, 1 / 3, 66),
+                ("s2", 2, 1, 0, 1, 5, 1, 0, 90),
+                ("s3", 1, 1, 0, 0, 2, 1, 0, 20),
+            ],
+        )
+
     def test_a_seller_without_sales_has_only_a_profile(self, tiny):
         assert sellers.profile(tiny).count() == 4
         table = sellers.training_table(tiny)
