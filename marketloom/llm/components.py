@@ -30,7 +30,8 @@ def smallest_reachable(links: DataFrame, links_per_task: int = 500_000) -> DataF
     while (tasks := math.ceil(links.count() / links_per_task)) > 1:
         merged = scratch_table(_merge(links, tasks, seed=len(passes) + 1))
         passes.append(merged)
-        ends = join_lookup(join_lookup(links, merged.toDF("a", "x"), "a"), merged.toDF("b", "y"), "b")
+        ends = join_lookup(links, merged.toDF("a", "x"), "a")
+        ends = join_lookup(ends, merged.toDF("b", "y"), "b")
         between = ends.where(F.col("x") != F.col("y"))
         links = scratch_table(
             between.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()

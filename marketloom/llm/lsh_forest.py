@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,16 @@ REGION_SIZE = 8
 _KEY_BYTES = 2 * DEPTH
 
 
+class Candidates(NamedTuple):
+    """Two similar sets are one of the ``pairs`` (``a < b``), or else both are ``crowded`` nodes.
+
+    A set is crowded if, in some tree, more than :data:`REGION_SIZE` share its shallowest prefix.
+    """
+
+    pairs: DataFrame
+    crowded: DataFrame
+
+
 @dataclass(frozen=True)
 class Forest:
     """A forest in which two sets of Jaccard similarity ``threshold`` almost surely meet.
@@ -57,8 +68,8 @@ class Forest:
         nibbles = (values & 15).astype(np.int64).reshape(-1, DEPTH)
         return values.astype("<u2").tobytes(), nibbles @ 16 ** np.arange(DEPTH)
 
-    def candidates(self, sets: DataFrame) -> DataFrame:
-        """Pairs ``a < b`` of the nodes in ``node, signature, sketch`` that may be similar.
+    def candidates(self, sets: DataFrame) -> Candidates:
+        """Look for similar sets among the rows of ``node, signature, sketch``.
 
         Each set is paired with fewer than :data:`REGION_SIZE` later ones per tree, so the pairs
         grow in proportion to the corpus.
@@ -75,11 +86,17 @@ class Forest:
             entries.repartitionByRange("key", "a")
             .sortWithinPartitions("key", "a")
             .withColumn("range", F.spark_partition_id())
-            .mapInArrow(_sweep, "a long, b long, key binary, seam int")
+            .mapInArrow(_sweep, "a long, b long, key binary, range int")
+        )
+        # However short the ranges, a region and the row after it span no more of them than this.
+        seams = F.explode(F.sequence("range", F.col("range") + REGION_SIZE)).alias("seam")
+        outermost = swept.where("b IS NULL").select("key", "a", seams)
+        across = outermost.groupBy("seam").applyInArrow(_stitch, LINK_SCHEMA)
+        found = swept.where("b IS NOT NULL").select("a", "b").union(across)
+        return Candidates(
+            self._plausible(found.where("a < b").distinct(), sets.select("node", "sketch")),
+            found.where("a = b").select(F.col("a").alias("node")).distinct(),
         )
-        across = swept.where("b IS NULL").groupBy("seam").applyInArrow(_stitch, LINK_SCHEMA)
-        pairs = swept.where("b IS NOT NULL").select("a", "b").union(across).distinct()
-        return self._plausible(pairs, sets.select("node", "sketch"))
 
     def _plausible(self, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         """The pairs whose sketches differ no more than those of similar sets can."""
@@ -109,7 +126,7 @@ def neighbours(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     A row is paired with the others in its region, whose depth adapts to how crowded the prefix is,
     and with the next row if they share :data:`SHALLOWEST` values. The latter chains up a crowd that
-    no depth can split.
+    no depth can split. A row whose region had to deepen is also paired with itself.
     """
     # shared[i] is the longest common prefix of rows i and i + 1, or -1 across trees.
     shared = np.logical_and.accumulate(keys[1:] == keys[:-1], axis=1).sum(axis=1, dtype=np.int8) - 1
@@ -118,12 +135,12 @@ def neighbours(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     crowded_to = sliding_window_view(overfull, REGION_SIZE + 1).max(axis=1)[1:-1]
     depth = np.maximum(crowded_to + 1, SHALLOWEST)
 
-    rows = [np.flatnonzero(shared >= SHALLOWEST)]
+    rows = [np.flatnonzero(depth > SHALLOWEST), np.flatnonzero(shared >= SHALLOWEST)]
     common = shared
     for step in range(1, REGION_SIZE - 1):
         common = np.minimum(common[:-1], shared[step:])
         rows.append(np.flatnonzero(common >= depth[: len(common)]))
-    return np.concatenate(rows), np.concatenate([at + step for step, at in enumerate(rows, 1)])
+    return np.concatenate(rows), np.concatenate([at + step for step, at in enumerate(rows)])
 
 
 def _pairs(entries: pa.Table) -> pa.Table:
@@ -133,32 +150,23 @@ def _pairs(entries: pa.Table) -> pa.Table:
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs within one sorted range, and its outermost entries for the seams at both ends."""
-
-    def output(rows: pa.Table, seam: int | None = None) -> list[pa.RecordBatch]:
-        size, paired = len(rows), seam is None
-        return pa.table(
-            {
-                "a": rows["a"],
-                "b": rows["b"] if paired else pa.nulls(size, pa.int64()),
-                "key": pa.nulls(size, pa.binary()) if paired else rows["key"],
-                "seam": pa.repeat(pa.scalar(seam, pa.int32()), size),
-            }
-        ).to_batches()
+    """The pairs within one sorted range, and its outermost entries, which have no ``b``."""
+
+    def output(pairs: pa.Table, entries: pa.Table) -> list[pa.RecordBatch]:
+        return pa.concat_tables([pairs, entries], promote_options="default").to_batches()
 
     tail = None
-    for batch in batches:
-        entries = pa.table(batch)
-        if tail is None:
-            yield from output(entries[:REGION_SIZE], entries["range"][0].as_py())
-        else:
+    for entries in map(pa.table, batches):
+        if tail is not None:
             entries = pa.concat_tables([tail, entries])
-        yield from output(_pairs(entries))
+        pairs = _pairs(entries)
+        yield from output(pairs, entries[len(tail or ()) : REGION_SIZE])
         tail = entries[max(len(entries) - REGION_SIZE, 0) :]
     if tail is not None:
-        yield from output(tail, tail["range"][0].as_py() + 1)
+        yield from output(pairs[:0], tail)
 
 
 def _stitch(entries: pa.Table) -> pa.Table:
-    """The pairs among the last entries of one range and the first of the next."""
-    return _pairs(entries.sort_by([("key", "ascending"), ("a", "ascending")]))
+    """The pairs among the outermost entries of consecutive ranges."""
+    distinct = entries.group_by(["key", "a"], use_threads=False).aggregate([])
+    return _pairs(distinct.sort_by([("key", "ascending"), ("a", "ascending")]))

@@ -2,32 +2,27 @@
 
 1. Documents with the same shingle set are folded into one.
 2. The forest proposes pairs, which connect the distinct sets into *families* of likely copies.
-3. Each family is checked exactly, in tiles of bounded size that return only spanning links. Two
-   similar members are therefore linked even if the forest never put them side by side.
+3. Each family is checked exactly, in tiles of bounded size that return only spanning links.
+4. Where a crowd made the forest look deeper, it may have parted two similar sets. Those documents
+   alone get an exact search, so that the bound on a region's size costs no link.
 """
 
-from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from marketloom.llm.columns import spare_name
-from marketloom.llm.components import LINK_SCHEMA, lowest_connected, smallest_reachable
+from marketloom.llm.components import smallest_reachable
+from marketloom.llm.exact_links import ExactCheck
 from marketloom.llm.lsh_forest import Forest
-from marketloom.llm.shingles import shingle_hashes, sorted_set, word_hashes
 from marketloom.llm.workers import prepare_workers
 from marketloom.operators.joins import join_lookup
 from marketloom.sources.workspace import scratch_table
 
 _SIGNED = "n_shingles long, fingerprint binary, signature binary, sketch array<long>"
-# A short text takes the room of this many shingles in a block, which bounds the texts per block.
-_LEAST_WEIGHT = 1000
-_SHINGLES_AT_ONCE = 2048
 
 
 def near_duplicate_groups(
@@ -36,15 +31,15 @@ def near_duplicate_groups(
     shingle_words: int = 5,
     id_column: str = "doc_id",
     text: str = "text",
-    block_shingles: int = 500_000,
+    block_bytes: int = 2_000_000,
 ) -> DataFrame:
     """Each document's ``n_shingles``, its group as ``component_id``, and whether it is ``kept``.
 
     A document's set holds its distinct runs of ``shingle_words`` words, with A-Z in lower case and
     each run known by a 64-bit hash; fewer words make one shingle. Documents are linked if the
-    Jaccard similarity of their whole sets is ``threshold`` or more. A group is named by the smallest
-    integer id that its links reach, and that document is kept. A task compares two blocks of about
-    ``block_shingles`` shingles at a time.
+    Jaccard similarity of their whole sets is ``threshold`` or more. A group is named by the
+    smallest integer id that its links reach, and that document is kept. A task compares two blocks
+    of about ``block_bytes`` of text at a time.
 
     A null, empty or blank text has no shingles and is linked with nothing. A row with a null id is
     linked with nothing either, has a null group and is kept. Ids are meant to be unique: a repeated
@@ -53,22 +48,21 @@ def near_duplicate_groups(
     if not 0.3 <= threshold <= 1:
         raise ValueError("The threshold must be from 0.3 to 1")
     prepare_workers(docs.sparkSession)
-    similarity, forest = _Similarity(Fraction(str(threshold)), shingle_words), Forest(threshold)
+    check = ExactCheck(Fraction(threshold).limit_denominator(), shingle_words, block_bytes)
+    forest = Forest(threshold)
     texts = docs.select(F.col(id_column).cast("long").alias("node"), F.col(text).alias("text"))
 
-    signed = scratch_table(_signatures(texts, similarity, forest))
+    signed = scratch_table(_signatures(texts, check, forest))
     sets = scratch_table(
         signed.where(F.col("fingerprint").isNotNull())
         .groupBy("fingerprint")
-        .agg(
-            F.min("node").alias("node"),
-            *[F.first(name).alias(name) for name in ("n_shingles", "signature", "sketch")],
-        )
+        .agg(F.min("node"), F.first("signature"), F.first("sketch"))
+        .toDF("fingerprint", "node", "signature", "sketch")
     )
-    families = smallest_reachable(forest.candidates(sets)).toDF("node", "family")
-    weights = sets.select("node", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"))
-    members = scratch_table(families.join(weights, "node").join(texts, "node").distinct())
-    components = _confirm(members, similarity, block_shingles)
+    pairs, crowded = forest.candidates(sets)
+    families = smallest_reachable(pairs).toDF("node", "family")
+    suspects = families.join(crowded.withColumn("is_crowded", F.lit(True)), "node", "full")
+    components = check.components(scratch_table(suspects.join(texts, "node").distinct()))
 
     named = sets.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component")
@@ -97,35 +91,11 @@ def drop_near_duplicates(
     return kept.dropDuplicates([id_column, text])
 
 
-@dataclass(frozen=True)
-class _Similarity:
-    """What makes two texts near duplicates."""
-
-    threshold: Fraction
-    shingle_words: int
-
-    def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's sorted, distinct shingles."""
-        words = word_hashes(pc.ascii_lower(texts))
-        return [sorted_set(shingle_hashes(each, self.shingle_words)) for each in words]
-
-    def spanning_links(self, tile: pa.Table) -> pa.Table:
-        """The fewest links that connect the nodes in ``node, text`` as all similar pairs would."""
-        sets = self.sets(tile["text"].combine_chunks())
-        sizes, shared = np.array([len(each) for each in sets]), _intersections(sets)
-        union = sizes[:, None] + sizes - shared
-        similar = shared * self.threshold.denominator >= union * self.threshold.numerator
-        nodes, number = np.unique(tile["node"].to_numpy(), return_inverse=True)
-        a, b = np.nonzero(np.triu(similar, 1))
-        roots = nodes[lowest_connected(len(nodes), number[a], number[b])]
-        return pa.table({"a": roots[roots != nodes], "b": nodes[roots != nodes]})
-
-
-def _signatures(texts: DataFrame, similarity: _Similarity, forest: Forest) -> DataFrame:
+def _signatures(texts: DataFrame, check: ExactCheck, forest: Forest) -> DataFrame:
     """Each row's set size and signature, and a 128-bit fingerprint of the set if it can link."""
 
     def sign(batch: pa.Array) -> pa.Array:
-        sets = similarity.sets(batch)
+        sets = check.sets(batch)
         signatures, sketches = zip(*map(forest.sign, sets), strict=True)
         return pa.record_batch(
             {
@@ -142,80 +112,3 @@ def _signatures(texts: DataFrame, similarity: _Similarity, forest: Forest) -> Da
         .select("node", "signed.*")
         .withColumn("fingerprint", F.when(can_link, F.col("fingerprint")))
     )
-
-
-def _confirm(members: DataFrame, similarity: _Similarity, block_shingles: int) -> DataFrame:
-    """``node, component`` under all true links within the families of ``members``.
-
-    A family is dealt into blocks, and each block is compared with the next. That settles a family
-    of one or two blocks, and joins up a large group of copies in linear time. Members that it
-    leaves outside their family's largest component are then compared with the whole family.
-    """
-
-    def blocks(weight: Column) -> Column:
-        return F.ceil(F.sum(weight) / block_shingles)
-
-    def links(rows: DataFrame, tiles: Column) -> DataFrame:
-        tiled = rows.select("family", F.explode(tiles).alias("tile"), "node", "text")
-        return tiled.groupBy("family", "tile").applyInArrow(
-            lambda tile: similarity.spanning_links(tile), LINK_SCHEMA
-        )
-
-    sizes = members.groupBy("family").agg(blocks(F.col("weight")).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    last_tile = F.greatest(F.col("blocks") - 2, F.lit(0))
-    chain = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, last_tile))
-    chained = smallest_reachable(links(join_lookup(members, sizes, "family"), chain))
-
-    large = (
-        join_lookup(members, sizes.where(F.col("blocks") > 2), "family")
-        .join(chained, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    largest = F.max("weight")
-    unsettled = scratch_table(
-        large.groupBy("family", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("family")
-        .agg(
-            F.max(F.struct("weight", "component"))["component"].alias("core"),
-            F.ceil(largest / block_shingles).alias("core_blocks"),
-            F.ceil((F.sum("weight") - largest) / block_shingles).alias("outer_blocks"),
-        )
-        .where(F.col("outer_blocks") > 0)
-    )
-    if unsettled.isEmpty():
-        return chained
-
-    in_core, outer = F.col("component") == F.col("core"), F.col("outer_blocks")
-    dealt = F.when(in_core, outer + F.pmod(F.xxhash64("node"), "core_blocks")).otherwise(
-        F.pmod(F.xxhash64("node"), outer)
-    )
-    partners = F.when(in_core, outer).otherwise(outer + F.col("core_blocks"))
-    grid = F.transform(
-        F.sequence(F.lit(0), partners - 1),
-        lambda other: F.greatest("block", other) * outer + F.least("block", other),
-    )
-    open_members = join_lookup(large, unsettled, "family").withColumns(
-        {"block": dealt, "node": F.col("component")}
-    )
-    return smallest_reachable(chained.toDF("a", "b").union(links(open_members, grid)))
-
-
-def _intersections(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles every two of the sets share, as products of 0/1 matrices."""
-    values = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
-    _, first, kind, count = np.unique(values, True, True, True)
-    # Shingles that one set holds alone add nothing. Numbering the others by their first holder
-    # keeps those of unrelated sets in different strips, so that each product stays small.
-    held = np.flatnonzero(count[kind] > 1)
-    number = np.unique(first[kind[held]], return_inverse=True)[1]
-    strip, column = np.divmod(number, _SHINGLES_AT_ONCE)
-    shared = np.zeros((len(sets), len(sets)), np.int64)
-    for entries in np.split(strip.argsort(kind="stable"), np.bincount(strip).cumsum())[:-1]:
-        rows, row = np.unique(owner[held[entries]], return_inverse=True)
-        present = np.zeros((len(rows), column[entries].max() + 1), np.float32)
-        present[row, column[entries]] = 1
-        shared[np.ix_(rows, rows)] += (present @ present.T).astype(np.int64)
-    return shared

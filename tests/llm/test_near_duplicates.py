@@ -54,20 +54,24 @@ def test_regions_deepen_only_where_a_prefix_is_crowded():
     elsewhere = [[0, 2, 2, 2, 3, 0, 0, 0, 0], [1, 2, 2, 2, 3, 0, 0, 0, 0]]
     pairs = set(zip(*lsh_forest.neighbours(np.array(sparse + crowded + elsewhere)), strict=True))
     in_regions = {pair for at in range(0, 15, 3) for pair in combinations(range(at, at + 3), 2)}
-    assert pairs == in_regions | {(5, 6), (8, 9), (11, 12)}
+    assert pairs == in_regions | {(5, 6), (8, 9), (11, 12)} | {(n, n) for n in range(3, 15)}
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_crowd_is_chained_across_batches_and_ranges(spark, configure):
+@pytest.mark.parametrize("size", [8, 9, 400])
+def test_a_region_is_seen_whole_across_batches_and_ranges(spark, configure, size):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     prepare_workers(spark)
     forest = lsh_forest.Forest(threshold=1.0)
     signature, sketch = forest.sign(np.array([5], np.uint64))
-    rows = [(node, signature, sketch.tolist()) for node in range(400)]
+    rows = [(node, signature, sketch.tolist()) for node in range(size)]
     sets = small_table(spark, rows, "node long, signature binary, sketch array<long>")
-    pairs = set(map(tuple, forest.candidates(sets).collect()))
-    assert forest.trees == 1 and len(pairs) < 400 * lsh_forest.REGION_SIZE
-    assert pairs >= {(node, node + 1) for node in range(399)}
+    pairs, crowded = (set(map(tuple, part.collect())) for part in forest.candidates(sets))
+    assert forest.trees == 1 and len(pairs) < size * lsh_forest.REGION_SIZE
+    if size <= lsh_forest.REGION_SIZE:
+        assert pairs == set(combinations(range(size), 2)) and not crowded
+    else:
+        assert pairs >= {(node, node + 1) for node in range(size - 1)} and len(crowded) == size
 
 
 def test_components_of_a_chain_and_a_star_over_several_passes(spark):
@@ -97,10 +101,18 @@ def test_no_link_is_lost_in_large_families(spark):
         texts.append(drifting := variant(drifting, draw.choice([1, 2, 2, 3]), draw))
     texts += [f"{boilerplate} {prose(seed, draw.randint(8, 60))}" for seed in range(10, 160)]
     draw.shuffle(texts)
-    result = near_duplicate_groups(documents(spark, texts), block_shingles=30_000)
+    result = near_duplicate_groups(documents(spark, texts), block_bytes=25_000)
     assert_rows(result, groups_by_hand(texts, 80))
 
 
+def test_two_copies_of_a_passage_meet_in_a_crowd_that_quotes_it(spark):
+    passage = prose(0, 104)
+    texts = [f"{passage} {prose(seed, 75)}" for seed in range(1, 6000)]
+    texts[100], texts[5000] = f"{passage} {prose(-1, 8)}", f"{prose(-2, 9)} {passage}"
+    result = near_duplicate_groups(documents(spark, texts), threshold=0.85)
+    assert_rows(result.where("NOT kept"), [(5000, 109, 100, False)])
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     text = prose(0, 80)
     rows = [(None, text), (4, text), (4, text), (7, text + " more"), (8, None), (9, None)]
