@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -69,11 +69,11 @@ def scan_licenses(
         located = [each and _locate(each, plain[at].as_py()) for at, each in enumerate(found)]
         return pa.array(located, to_arrow_type(result))
 
-    def summary(matches):
+    def summary(matches: Column) -> Column:
         names = F.sort_array(F.array_distinct(matches["license"]))
         return F.struct(names.alias("licenses"), matches.alias("matches"))
 
-    return with_fields(docs, let(F.arrow_udf(scan, result)(text), summary))
+    return with_fields(docs, let(F.arrow_udf(scan, result)(F.make_valid_utf8(text)), summary))
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ query's result, ``sql/NAME.sql`` does so, and the tests hold the query to it.
 
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm import (
@@ -52,7 +52,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest quantised inner product."""
 
-    def quantised(value):
+    def quantised(value: Column) -> Column:
         return F.when(F.abs(value) < float("inf"), F.floor(value.cast("double") * 256))
 
     vectors = read_table(spark, data_dir, "embeddings").select(

@@ -42,7 +42,7 @@ def top_k(
     """Each query's ``k`` best rows: ``query_id``, ``rank`` from 1, the id column and ``score``.
 
     The score is the inner product, or for :data:`EUCLIDEAN` the negated squared distance. Integer
-    vectors give exact ``long`` scores, and an error if one cannot be held in 64 bits. Ties go to the
+    vectors give exact ``long`` scores, and an error if one does not fit 64 bits. Ties go to the
     smaller id, and ``skip_own`` leaves out the rows that have the query's id. Both sides are dealt
     into blocks and each task meets one block of either, so neither side is broadcast.
 

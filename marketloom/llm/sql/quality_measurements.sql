@@ -12,9 +12,9 @@ placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
 ),
 phrases AS (
-    SELECT doc_id, place, list(word) OVER next_five AS phrase
+    SELECT doc_id, place, list(word) OVER five AS phrase
     FROM placed
-    WINDOW next_five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
 ),
 repeated AS (
     SELECT doc_id, place

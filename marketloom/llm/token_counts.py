@@ -38,7 +38,7 @@ def count_tokens(
 
     ``edits`` names a column of ``array<struct<start, end, replacement>>``. Each edit replaces the
     code points from ``start`` up to ``end`` of the text that the edits before it left. ``tree``
-    names the ``token_tree`` of an earlier call with the same text and tokenizer; where it is absent,
+    names the ``token_tree`` of an earlier call with the same text and tokenizer; if it is absent,
     null or of another length than the text, the tree is built.
 
     Returns the edited text with ``token_tree``, ``n_tokens``, ``n_tokens_before``, ``n_edits`` and

@@ -41,7 +41,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 def prose(seed: int, words: int) -> str:
     """Random words, of which no run is likely to occur twice."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 7))) for _ in range(words))
+    spelled = (draw.choices("etaoinshrdlu", k=draw.randint(2, 7)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def scrambled(seed: int, length: int) -> str:

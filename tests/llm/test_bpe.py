@@ -66,7 +66,8 @@ def test_unknown_ids_decode_to_null(spark):
 
 
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
-    docs = small_table(spark, [(None, "a", "x", 1)] * 2, "doc_id long, text string, ids string, decoded int")
+    schema = "doc_id long, text string, ids string, decoded int"
+    docs = small_table(spark, [(None, "a", "x", 1)] * 2, schema)
     assert_rows(bpe.decode(bpe.encode(docs)), [(None, "a", [64], b"a")] * 2)
     assert bpe.decode(bpe.encode(documents(spark, []))).collect() == []
 

@@ -38,13 +38,15 @@ def test_few_pairs_of_smooth_vectors_are_scored_exactly():
 
 
 @pytest.mark.parametrize(
-    ("metric", "kind", "unit"), [(search.INNER_PRODUCT, "int", 1), (search.EUCLIDEAN, "float", 0.25)]
+    ("metric", "kind", "unit"),
+    [(search.INNER_PRODUCT, "int", 1), (search.EUCLIDEAN, "float", 0.25)],
 )
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_many_ties_and_a_hot_vector_in_many_blocks(spark, metric, kind, unit):
     vectors = np.random.default_rng(1).integers(-2, 3, (900, 21)) * unit
     vectors[::3] = vectors[0]
-    rows = small_table(spark, list(enumerate(vectors.tolist())), f"vec_id long, embedding array<{kind}>")
+    schema = f"vec_id long, embedding array<{kind}>"
+    rows = small_table(spark, list(enumerate(vectors.tolist())), schema)
     expected = []
     for query in range(0, 900, 10):
         distances = ((vectors - vectors[query]) ** 2).sum(axis=1)
