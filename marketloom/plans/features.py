@@ -1,8 +1,8 @@
-"""The feature tables and their parts, per order, product, category, seller and review."""
+"""The feature tables and their parts, per order, product, category, seller, review and customer."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators import distances, orders, products, reviews, sellers
+from marketloom.operators import customers, distances, orders, products, reviews, sellers
 from marketloom.sources.dataset import load_parquet_dataset
 
 
@@ -184,3 +184,8 @@ def review_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review with every English category in its order."""
     return reviews.categories(load_parquet_dataset(spark, data_dir))
+
+
+def customer_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer feature table: place, recency, orders, spending, reviews and delivery spans."""
+    return customers.training_table(load_parquet_dataset(spark, data_dir))

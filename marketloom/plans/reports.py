@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators import profit, reports, seller_history, sketches, spells
+from marketloom.operators import baskets, profit, reports, seller_history, sketches, spells
 from marketloom.operators.profit import BillingModel
 from marketloom.sources.dataset import load_parquet_dataset
 
@@ -31,6 +31,11 @@ def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_products(load_parquet_dataset(spark, data_dir), per_category=10)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that share two orders or more, and how far that exceeds chance."""
+    return baskets.bought_together(load_parquet_dataset(spark, data_dir), min_baskets=2)
+
+
 def wait_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and worst waits per customer state, by month and for all time."""
     return sketches.wait_quantiles(load_parquet_dataset(spark, data_dir))
