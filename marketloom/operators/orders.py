@@ -96,8 +96,9 @@ def training_table(
     if delivered_only:
         # An aggregate over text would make Spark sort the lines instead of hashing them.
         own["order_status"] = F.lit(DELIVERED)
+    addressed = orders.select("order_id", "customer_id", *order_spans(), "order_status")
     baskets = (
-        routes(data, lines, orders.select("order_id", "customer_id", *order_spans(), "order_status"))
+        routes(data, lines, addressed)
         .groupBy("order_id")
         .agg(
             *[value.alias(name) for name, value in own.items()],

@@ -61,7 +61,7 @@ def read_table_stream(
 
 
 def arrivals(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """A row per key in each batch, with ``is_new`` if no earlier one had it; for :func:`apply_once`.
+    """A row per key in each batch, with ``is_new`` in its first; for :func:`apply_once`.
 
     ``dropDuplicates`` would send every copy of a key to one task. An aggregate folds copies before
     the shuffle. Within a stream the current time is that of the batch, also when it is repeated, so

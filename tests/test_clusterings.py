@@ -94,7 +94,8 @@ def test_a_rare_topic_is_found_among_many_complaints_and_words(spark):
         name: [name + "".join(letters) for letters in product("abcdefghijklmno", repeat=3)][:3000]
         for name in remarks
     }
-    said = [(name, " ".join([remarks[name], *draw.sample(asides[name], 20)])) for name in [*remarks] * 3000]
+    sellers = [*remarks] * 3000
+    said = [(name, " ".join([remarks[name], *draw.sample(asides[name], 20)])) for name in sellers]
     said += [("forger", "zfake zcopy zforged")] * 20 + [("liked", "lovely")] * 10
     data = dataset(
         spark,

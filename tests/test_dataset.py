@@ -57,7 +57,9 @@ def test_validation_names_every_declared_column_that_is_absent(spark, tmp_path,
     assert str(raised.value).split("; ") == [f"{table} lacks {column}" for column in columns]
 
 
-@pytest.mark.parametrize(("table", "column"), [("order_items", "price"), ("order_reviews", "row_idx")])
+@pytest.mark.parametrize(
+    ("table", "column"), [("order_items", "price"), ("order_reviews", "row_idx")]
+)
 def test_an_absent_required_column_fails_by_name(spark, tmp_path, table, column):
     with pytest.raises(DatasetError, match=f"^{table} lacks {column}$"):
         features.order_training(spark, without_columns(tmp_path, table, column))
@@ -71,6 +73,7 @@ def test_an_absent_optional_column_fails_only_the_queries_that_need_it(spark, tm
 
 
 def test_a_partition_column_counts_as_present(spark, tiny, tmp_path):
-    tiny.sellers.write.partitionBy("seller_state").parquet(str(tmp_path / "a b" / "sellers.parquet"))
-    sellers = load_parquet_dataset(spark, str(tmp_path / "a b")).sellers
+    folder = tmp_path / "a b"
+    tiny.sellers.write.partitionBy("seller_state").parquet(str(folder / "sellers.parquet"))
+    sellers = load_parquet_dataset(spark, str(folder)).sellers
     assert_rows(sellers, tiny.sellers.collect())

@@ -109,10 +109,11 @@ def test_idle_months_have_rows_and_empty_the_trailing_window(spark, stored):
 
 
 def test_the_earliest_deadline_counts_and_meeting_it_exactly_is_no_miss(spark, stored):
-    deadlines = [("o1", "01-01 12:00"), ("o1", "01-09"), ("o2", "01-17"), ("o3", "01-01"), ("o4", None)]
+    deadlines = [("o1", "01-01 12:00"), ("o1", "01-09"), ("o2", "01-17"), ("o3", "01-01")]
     items = [(order, 1, "p", "s1", deadline) for order, deadline in deadlines]
+    items += [("o4", 1, "p", "s1", None), ("o2", 2, "p", "s2", "01-19")]
     assert_rows(
-        reports.seller_deadline_compliance(spark, stored(order_items=[*items, ("o2", 2, "p", "s2", "01-19")])),
+        reports.seller_deadline_compliance(spark, stored(order_items=items)),
         [("s1", 2, 2, 1, 1.25, 1, 0), ("s2", 1, 0, 0, None, 0, 1)],
     )
 
@@ -143,3 +144,26 @@ def test_categorical_profile_keeps_ten_values_in_code_point_order(spark, tmp_pat
         exploration.categorical_profile(spark, data_dir),
         [("seller_city", 1, "z", 2, 2 / 12, 2, 11), *singles],
     )
+
+
+def test_validation_counts_nulls_repeats_and_orphans(spark, stored):
+    items = [*TINY["order_items"], ("O1", 1, None, "s9"), ("O1", 2, "p1 ", "s9")]
+    assert_rows(
+        exploration.dataset_validation(spark, stored(order_items=items)),
+        [
+            ("market_orders", "order_id", 6, 0, 6, 0, None),
+            ("market_orders", "customer_id", 6, 0, 3, 2, 0),
+            ("order_items", "order_id", 9, 0, 6, 2, 2),
+            ("order_items", "product_id", 9, 1, 5, 2, 1),
+            ("order_items", "seller_id", 9, 0, 4, 3, 2),
+            ("order_reviews", "review_id", 6, 0, 5, 1, None),
+            ("order_reviews", "order_id", 6, 0, 5, 1, 0),
+            ("products", "product_id", 5, 0, 5, 0, None),
+            ("products", "product_category_name", 5, 0, 4, 1, 1),
+            ("product_category_name_translation", "product_category_name", 3, 0, 3, 0, None),
+            ("sellers", "seller_id", 4, 0, 4, 0, None),
+            ("sellers", "seller_zip_code_prefix", 4, 0, 3, 1, 1),
+            ("customers", "customer_id", 3, 0, 3, 0, None),
+            ("customers", "customer_zip_code_prefix", 3, 0, 3, 0, 1),
+        ],
+    )

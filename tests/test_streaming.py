@@ -95,11 +95,11 @@ def test_first_review_may_arrive_last_under_a_known_id(run):
 @pytest.mark.parametrize(
     ("name", "table", "row", "count"),
     [
-        ("first_reviews", "order_reviews", lambda n, key: (n, f"r{key}", f"o{key}"), "review_count"),
+        ("first_reviews", "order_reviews", lambda n, key: (n, "r", f"o{key}"), "review_count"),
         ("order_state", "order_updates", lambda n, key: (key, "03-01", f"o{key}"), "version_count"),
     ],
 )
-def test_copies_of_a_hot_key_are_folded_before_the_shuffle(spark, tmp_path, name, table, row, count):
+def test_a_hot_key_is_folded_before_the_shuffle(spark, tmp_path, name, table, row, count):
     (tmp_path / table).mkdir()
     rows = [row(number, number if number % 3 else 0) for number in range(900)]
     pq.write_table(arrow_table(table, rows), tmp_path / table / "0.parquet")
