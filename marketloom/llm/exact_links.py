@@ -81,11 +81,10 @@ class ExactCheck:
             return pa.array(signed, pa.list_(pa.int64()))
 
         top, bottom = self.threshold.as_integer_ratio()
-        held = members.withColumn("set", F.arrow_udf(shingles, "array<long>")("text")).select(
-            "node",
-            "component",
-            F.ceil(F.size("set").cast("long") * top / bottom).alias("needed"),
-            F.explode_outer("set").alias("shingle"),
+        held = (
+            members.withColumn("set", F.arrow_udf(shingles, "array<long>")("text"))
+            .withColumn("needed", F.ceil(F.size("set").cast("long") * top / bottom))
+            .select("node", "component", "needed", F.explode_outer("set").alias("shingle"))
         )
         contested = _in_several_components(held).select("shingle", "holders")
         rarest_first = F.sort_array(F.collect_set(F.struct("holders", "shingle")))["shingle"]

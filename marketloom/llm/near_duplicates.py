@@ -62,7 +62,9 @@ def near_duplicate_groups(
     pairs, crowded = forest.candidates(sets)
     families = smallest_reachable(pairs).toDF("node", "family")
     suspects = families.join(crowded.withColumn("is_crowded", F.lit(True)), "node", "full")
-    components = check.components(scratch_table(suspects.join(texts, "node").distinct()))
+    # Hashing each partition's few ids lets its texts stream past unsorted, at every size.
+    with_texts = suspects.hint("shuffle_hash").join(texts, "node").distinct()
+    components = check.components(scratch_table(with_texts))
 
     named = sets.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component")
