@@ -39,17 +39,21 @@ class ExactCheck:
     def components(self, suspects: DataFrame) -> DataFrame:
         """``node, component`` under all true links within a family or between crowded nodes.
 
-        ``suspects`` has ``node``, ``text`` and, possibly null, ``family`` and ``is_crowded``.
-        Each block of a family is compared with the next. That settles a family of one or two
-        blocks, and joins up a large group of copies in linear time. What may be left is narrowed
-        down by :meth:`_undecided` and then compared in full.
+        ``suspects`` has ``node``, ``text`` and, possibly null, ``family``, ``remoteness`` and
+        ``is_crowded``. Each block of a family is compared with the next, and with the least remote
+        member, which is likely the original. That settles a family of one or two blocks, and joins
+        up a large group of copies in linear time. What may be left is narrowed down by
+        :meth:`_undecided` and then compared in full.
         """
-        sizes = suspects.where("family IS NOT NULL").groupBy("family").agg(self._size())
+        hub = F.min(F.struct("remoteness", "node"))["node"].alias("hub")
+        sizes = suspects.where("family IS NOT NULL").groupBy("family").agg(self._size(), hub)
         sized = join_lookup(suspects, scratch_table(sizes), "family", "left")
         blocks = F.ceil("size")
         block = F.pmod(F.xxhash64("node"), blocks)
         last_tile = F.greatest(blocks - 2, F.lit(0))
-        chain = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, last_tile))
+        chain = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), last_tile)).otherwise(
+            F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block, last_tile))
+        )
         chained = smallest_reachable(self._links(sized.where("family IS NOT NULL"), chain))
 
         unsettled = scratch_table(
@@ -70,10 +74,11 @@ class ExactCheck:
     def _undecided(self, members: DataFrame) -> DataFrame:
         """``node, component, anchor``: members that could link two components share an anchor.
 
-        Such a link rests on shingles that more than one component holds, and each of its two sets
-        needs the share ``threshold`` of them. That rules out a text that merely quotes a common
-        passage. Among the others, two similar sets must share one of their rarest such shingles,
-        and the anchor is the least component that has this shingle among its rarest.
+        Such a link rests on *contested* shingles, which more than one component holds, and each of
+        its two sets needs the share ``threshold`` of them. That rules out a text that merely quotes
+        a common passage. Two similar sets must also share one of their rarest contested shingles.
+        A set is dropped if even the best partner that such a shingle could offer is not similar
+        enough, and the anchor is the least component that the shingle has left.
         """
 
         def shingles(texts: pa.Array) -> pa.Array:
@@ -83,19 +88,29 @@ class ExactCheck:
         top, bottom = self.threshold.as_integer_ratio()
         held = (
             members.withColumn("set", F.arrow_udf(shingles, "array<long>")("text"))
-            .withColumn("needed", F.ceil(F.size("set").cast("long") * top / bottom))
-            .select("node", "component", "needed", F.explode_outer("set").alias("shingle"))
+            .withColumn("size", F.size("set").cast("long"))
+            .select("node", "component", "size", F.explode_outer("set").alias("shingle"))
         )
-        contested = _in_several_components(held).select("shingle", "holders")
+        size, shared = F.col("size"), F.col("shared")
+        contested = scratch_table(_in_several_components(held).select("shingle", "holders"))
         rarest_first = F.sort_array(F.collect_set(F.struct("holders", "shingle")))["shingle"]
-        spare = F.greatest(F.size("shingles") - F.col("needed") + 1, F.lit(0)).cast("int")
+        spare = F.greatest(shared - F.ceil(size * top / bottom) + 1, F.lit(0)).cast("int")
         rarest = scratch_table(
-            join_lookup(held, scratch_table(contested), "shingle")
-            .groupBy("node", "component", "needed")
-            .agg(rarest_first.alias("shingles"))
-            .select("node", "component", F.explode(F.slice("shingles", 1, spare)).alias("shingle"))
+            join_lookup(held, contested, "shingle")
+            .groupBy("node", "component", "size")
+            .agg(F.count("*").alias("shared"), rarest_first.alias("shingle"))
+            .withColumn("shingle", F.explode(F.slice("shingle", 1, spare)))
+        )
+        best = rarest.groupBy("shingle").agg(
+            F.min(size).alias("least_size"), F.min(size - shared).alias("least_unshared")
+        )
+        least_union = size + F.greatest("least_unshared", F.col("least_size") - shared)
+        viable = scratch_table(
+            join_lookup(rarest, best, "shingle")
+            .where(shared * bottom >= least_union * top)
+            .select("node", "component", "shingle")
         )
-        anchored = join_lookup(rarest, _in_several_components(rarest), "shingle")
+        anchored = join_lookup(viable, _in_several_components(viable), "shingle")
         return anchored.select("node", "component", "anchor")
 
     def _between_components(self, members: DataFrame) -> DataFrame:

@@ -32,9 +32,12 @@ _KEY_BYTES = 2 * DEPTH
 
 
 class Candidates(NamedTuple):
-    """Two similar sets are one of the ``pairs`` (``a < b``), or else both are ``crowded`` nodes.
+    """Two similar sets are one of the ``pairs``, or else both are ``crowded``.
 
-    A set is crowded if, in some tree, more than :data:`REGION_SIZE` share its shallowest prefix.
+    Attributes:
+        pairs: Nodes ``a < b``, and the number of values ``differing`` between their sketches.
+        crowded: Each ``node``, perhaps more than once, that in some tree shares its shallowest
+            prefix with :data:`REGION_SIZE` others or more.
     """
 
     pairs: DataFrame
@@ -95,7 +98,7 @@ class Forest:
         found = swept.where("b IS NOT NULL").select("a", "b").union(across)
         return Candidates(
             self._plausible(found.where("a < b").distinct(), sets.select("node", "sketch")),
-            found.where("a = b").select(F.col("a").alias("node")).distinct(),
+            found.where("a = b").select(F.col("a").alias("node")),
         )
 
     def _plausible(self, pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -107,8 +110,8 @@ class Forest:
         return (
             pairs.join(sketches.toDF("a", "left"), "a")
             .join(sketches.toDF("b", "right"), "b")
-            .where(differing <= self._most_differing())
-            .select("a", "b")
+            .select("a", "b", differing.alias("differing"))
+            .where(F.col("differing") <= self._most_differing())
         )
 
     def _most_differing(self) -> int:

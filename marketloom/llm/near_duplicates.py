@@ -17,9 +17,9 @@ from xxhash import xxh3_128_digest
 from marketloom.llm.columns import spare_name
 from marketloom.llm.components import smallest_reachable
 from marketloom.llm.exact_links import ExactCheck
-from marketloom.llm.lsh_forest import Forest
+from marketloom.llm.lsh_forest import Candidates, Forest
 from marketloom.llm.workers import prepare_workers
-from marketloom.operators.joins import join_lookup
+from marketloom.operators.joins import join_lookup, stack
 from marketloom.sources.workspace import scratch_table
 
 _SIGNED = "n_shingles long, fingerprint binary, signature binary, sketch array<long>"
@@ -59,9 +59,7 @@ def near_duplicate_groups(
         .agg(F.min("node"), F.first("signature"), F.first("sketch"))
         .toDF("fingerprint", "node", "signature", "sketch")
     )
-    pairs, crowded = forest.candidates(sets)
-    families = smallest_reachable(pairs).toDF("node", "family")
-    suspects = families.join(crowded.withColumn("is_crowded", F.lit(True)), "node", "full")
+    suspects = _suspects(forest.candidates(sets))
     # Hashing each partition's few ids lets its texts stream past unsorted, at every size.
     with_texts = suspects.hint("shuffle_hash").join(texts, "node").distinct()
     components = check.components(scratch_table(with_texts))
@@ -93,6 +91,18 @@ def drop_near_duplicates(
     return kept.dropDuplicates([id_column, text])
 
 
+def _suspects(candidates: Candidates) -> DataFrame:
+    """Each paired or crowded node, its family, and how far it is from its partners on average."""
+    pairs = scratch_table(candidates.pairs)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"), "differing")
+    return (
+        stack([ends, candidates.crowded.withColumn("is_crowded", F.lit(True))])
+        .groupBy("node")
+        .agg(F.avg("differing").alias("remoteness"), F.bool_or("is_crowded").alias("is_crowded"))
+        .join(smallest_reachable(pairs).toDF("node", "family"), "node", "left")
+    )
+
+
 def _signatures(texts: DataFrame, check: ExactCheck, forest: Forest) -> DataFrame:
     """Each row's set size and signature, and a 128-bit fingerprint of the set if it can link."""
 

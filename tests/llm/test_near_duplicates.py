@@ -1,6 +1,7 @@
 """Near-duplicate groups, against comparing every two documents."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 from marketloom.llm import lsh_forest, queries
 from marketloom.llm.components import LINK_SCHEMA, smallest_reachable
+from marketloom.llm.exact_links import ExactCheck
 from marketloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from marketloom.llm.workers import prepare_workers
 from marketloom.sources.workspace import small_table
@@ -66,7 +68,7 @@ def test_a_region_is_seen_whole_across_batches_and_ranges(spark, configure, size
     signature, sketch = forest.sign(np.array([5], np.uint64))
     rows = [(node, signature, sketch.tolist()) for node in range(size)]
     sets = small_table(spark, rows, "node long, signature binary, sketch array<long>")
-    pairs, crowded = (set(map(tuple, part.collect())) for part in forest.candidates(sets))
+    pairs, crowded = ({row[:2] for row in part.collect()} for part in forest.candidates(sets))
     assert forest.trees == 1 and len(pairs) < size * lsh_forest.REGION_SIZE
     if size <= lsh_forest.REGION_SIZE:
         assert pairs == set(combinations(range(size), 2)) and not crowded
@@ -105,6 +107,25 @@ def test_no_link_is_lost_in_large_families(spark):
     assert_rows(result, groups_by_hand(texts, 80))
 
 
+def test_variants_of_one_original_are_settled_without_comparing_them_all(spark, monkeypatch):
+    monkeypatch.delattr(ExactCheck, "_between_components")
+    draw, original = random.Random(0), prose(1, 150)
+    texts = [variant(original, draw.choice([3, 3, 4]), draw) for _ in range(400)] + [original]
+    result = near_duplicate_groups(documents(spark, texts), block_bytes=25_000)
+    assert_rows(result, groups_by_hand(texts, 80))
+
+
+def test_the_exact_search_alone_finds_every_link(spark):
+    draw, words = random.Random(0), prose(0, 60).split()
+    starts = [draw.randint(0, 30) for _ in range(250)]
+    excerpts = [" ".join(words[at : at + draw.randint(1, 30)]) for at in starts]
+    texts = [f"{text} {prose(seed, draw.randint(0, 4))}" for seed, text in enumerate(excerpts, 1)]
+    schema = "node long, text string, family long, remoteness double, is_crowded boolean"
+    suspects = small_table(spark, [(*row, None, None, True) for row in enumerate(texts)], schema)
+    found = dict(ExactCheck(Fraction(4, 5), 5, block_bytes=3000).components(suspects).collect())
+    assert all(found.get(node, node) == group for node, _, group, _ in groups_by_hand(texts, 80))
+
+
 def test_two_copies_of_a_passage_meet_in_a_crowd_that_quotes_it(spark):
     passage = prose(0, 104)
     texts = [f"{passage} {prose(seed, 75)}" for seed in range(1, 6000)]
