@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns of ``documents``. Rows with a null or blank text go in the first stage,
-nulls in other columns and extra columns pass through, and an empty table stays empty.
+the last return the columns of ``documents``, with nulls and extra columns as they came, whatever
+their names. Every stage reads whole texts however long, and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +18,18 @@ NEAR_DUPLICATE_SIMILARITY = 0.8
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the current quality policy accepts."""
+    """Keep the documents that the current quality policy accepts.
+
+    A null or blank text goes as too short. Repeated rows stay or go together.
+    """
     return quality.apply_policy(quality.ledger(_set_aside(docs))).where("kept").select("row.*")
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that the labels name.
 
-    Without a single label there is nothing to learn from, and every document stays.
+    A text that is null or has no letter goes, and repeated rows stay or go together. Without a
+    single labelled text there is nothing to learn from, and every document stays.
     """
     model = language.fit(docs)
     if not model.languages:
@@ -36,21 +40,32 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated three-line windows and update ``n_chars``; a document cut to nothing goes."""
+    """Cut repeated three-line windows and update ``n_chars``; a document cut to nothing goes.
+
+    A text with nothing to cut, such as a null or blank one, stays as it is. Repeated rows count as
+    one document and are cut alike.
+    """
     cut = line_dedup.remove_repeated_lines(_set_aside(docs))
-    left = cut.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD))
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    is_whole = F.col("n_removed_lines") == 0
+    left = cut.where(is_whole | F.col("text").rlike(WORD))
+    length = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", length)
     return left.select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    A repeated row stays once. A row without words or without an id is no copy of any other.
+    """
     return near_duplicates.drop_near_duplicates(docs, NEAR_DUPLICATE_SIMILARITY)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece, with its ids, a place in a training sequence."""
+    """Tokenise the documents and give each piece, with its ids, a place in a training sequence.
+
+    A null or empty text is just the end token. Every row is packed, also a repeated one.
+    """
     return packing.pack(packing.token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
