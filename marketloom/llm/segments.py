@@ -5,7 +5,9 @@ three characters around the place prove that :data:`SPLIT_PATTERN` starts a new
 rest of the text holds. A text's ids are therefore its segments' ids, end to end.
 """
 
+import codecs
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -27,12 +29,16 @@ ID_BYTES = 4
 _REMEMBERED_SEGMENTS = 400_000
 _REMEMBERED_BYTES = 48
 
-_BYTES = np.arange(256)
-_SPACE = np.isin(_BYTES, list(b" \t\n\r"))
-_LETTER = np.array([bytes([value]).isalpha() for value in _BYTES])
-_NO_LETTER = (_BYTES < 0x80) & ~_LETTER
+_SPACE = bytes(value in b" \t\n\r" for value in range(256))
+_LETTER = bytes(bytes([value]).isalpha() for value in range(256))
 # Bytes that start a character which cannot be white space; Unicode spaces start with C2 or E1-E3.
-_SOLID = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_SOLID = bytes(value > 0x20 and value not in b"\xc2\xe1\xe2\xe3" for value in range(256))
+
+# A word in Latin letters is one pre-token in every version of Unicode.
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary spells a visible byte as itself, and the others in turn from U+0100 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = "".join(chr(256 + _HIDDEN.index(b) if b in _HIDDEN else b) for b in range(256))
 
 
 @dataclass(frozen=True)
@@ -105,19 +111,28 @@ def tokenizer_encoder(definition: str) -> SegmentEncoder:
     added = tokenizer.get_added_tokens_decoder().values()
     if not plain or tokenizer.normalizer is not None or not all(token.special for token in added):
         raise ValueError("The tokenizer must be byte-level, without normaliser or added words")
-    split, tokenize = splitter.pre_tokenize_str, model.tokenize
-    return SegmentEncoder(
-        lambda segment: [token.id for piece, _ in split(segment) for token in tokenize(piece)]
-    )
+
+    def ids_of(segment: str) -> list[int]:
+        if _LATIN_WORD.fullmatch(segment):
+            pieces = [codecs.charmap_decode(segment.encode(), "strict", _SPELLING)]
+        else:
+            pieces = splitter.pre_tokenize_str(segment)
+        return [token.id for piece, _ in pieces for token in model.tokenize(piece)]
+
+    return SegmentEncoder(ids_of)
 
 
 def _segment_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The byte offsets at which segments start, and the end of the last one."""
+    text = data.tobytes()
+    space, letter, solid = (
+        np.frombuffer(text.translate(table), bool) for table in (_SPACE, _LETTER, _SOLID)
+    )
     starts = np.zeros(len(data) + 1, bool)
     # The last white space before a visible character is never part of the match before it.
-    starts[:-2] = _SPACE[data[:-1]] & _SOLID[data[1:]]
+    starts[:-2] = space[:-1] & solid[1:]
     starts[offsets - 1] = False
     # A match that holds a letter ends with its last letter.
-    starts[1:-1] |= _LETTER[data[:-1]] & _NO_LETTER[data[1:]]
+    starts[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     starts[offsets] = True
     return np.flatnonzero(starts)
