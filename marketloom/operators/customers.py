@@ -49,11 +49,12 @@ def training_table(data: Dataset) -> DataFrame:
         .groupBy("customer_id")
         .agg(*[each.alias(name) for name, each in totals.items()])
     )
+    [latest] = data.orders.agg(F.max(PURCHASE).cast("string")).first()
     places = data.customers.select("customer_id", "customer_city", "customer_state")
     return (
         of_orders.join(of_items, "customer_id", "left")
         .join(places, "customer_id", "left")
-        .withColumn("latest", data.orders.agg(F.max(PURCHASE)).scalar())
+        .withColumn("latest", F.lit(latest).cast("timestamp_ntz"))
         .select(
             *places.columns,
             "first_order",
