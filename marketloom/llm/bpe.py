@@ -108,7 +108,8 @@ def parse_ranks(rank_file: str) -> dict[bytes, int]:
 def _encoder(rank_file: str) -> SegmentEncoder:
     ranks, split = parse_ranks(rank_file), regex.compile(SPLIT_PATTERN).findall
     return SegmentEncoder(
-        lambda segment: [rank for piece in split(segment) for rank in merge(piece.encode(), ranks)]
+        lambda segment: [rank for piece in split(segment) for rank in merge(piece.encode(), ranks)],
+        remembered=400_000,
     )
 
 

@@ -91,7 +91,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_task: int = 30_
         .groupBy("group")
         .applyInArrow(place, f"{row} long, sequence_id long, offset long")
     )
-    return numbered.join(places, row, "left").drop(row)
+    # Hashing each partition's places lets its pieces stream past unsorted.
+    return numbered.join(places.hint("shuffle_hash"), row, "left").drop(row)
 
 
 def sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:

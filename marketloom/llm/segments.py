@@ -26,7 +26,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 ID_BYTES = 4
 
-_REMEMBERED_SEGMENTS = 400_000
 _REMEMBERED_BYTES = 48
 
 _SPACE = bytes(value in b" \t\n\r" for value in range(256))
@@ -65,14 +64,14 @@ class EncodedTexts:
 
 
 class SegmentEncoder:
-    """Encodes batches of texts, and remembers the ids of a bounded number of short segments."""
+    """Encodes batches of texts, and keeps the ids of the last ``remembered`` short segments."""
 
-    def __init__(self, encode_segment: Callable[[str], Iterable[int]]):
+    def __init__(self, encode_segment: Callable[[str], Iterable[int]], remembered: int):
         def packed(segment: bytes) -> bytes:
             return array("I", encode_segment(segment.decode(errors="replace"))).tobytes()
 
         self._fresh = packed
-        self._remembered = lru_cache(_REMEMBERED_SEGMENTS)(packed)
+        self._remembered = lru_cache(remembered)(packed)
 
     def encode(self, texts: pa.Array) -> EncodedTexts:
         """Encode whole texts. A null text is empty."""
@@ -119,7 +118,7 @@ def tokenizer_encoder(definition: str) -> SegmentEncoder:
             pieces = splitter.pre_tokenize_str(segment)
         return [token.id for piece, _ in pieces for token in model.tokenize(piece)]
 
-    return SegmentEncoder(ids_of)
+    return SegmentEncoder(ids_of, remembered=250_000)
 
 
 def _segment_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from marketloom.sources.files import StoragePath
 from marketloom.sources.workspace import scratch_folder
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = "marketloom-workers.zip"
 
@@ -21,7 +21,7 @@ _ARCHIVE = "marketloom-workers.zip"
 def prepare_workers(spark: SparkSession) -> None:
     """Let the session's Python workers import this library, and keep their batches small.
 
-    Working on text takes many times its size in memory, so batches are held to 4 MiB unless the
+    Working on text takes many times its size in memory, so batches are held to 2 MiB unless the
     session already sets a size. A library that is itself an archive came through ``--py-files``
     and is on the workers already.
     """
