@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.columns import with_fields
 from marketloom.llm.workers import each_bytes, prepare_workers, strips
-from marketloom.operators.ordering import top_per_group
 from marketloom.sources.workspace import scratch_table
 
 UNDETERMINED = "und"
@@ -25,6 +24,7 @@ _LONGEST_GRAM = 5
 _SLOT_BITS = 18
 _SLOTS = 1 << _SLOT_BITS
 _TEXTS_AT_ONCE = 32
+_BYTES_AT_ONCE = 1 << 16
 _FITTING_TASKS = 8
 # Turns outputs near +1 and -1 into scores near 1 and 0.
 _SHARPNESS = 4.0
@@ -72,27 +72,31 @@ def fit(
     left out; with no rows left, the model knows no language.
     """
     prepare_workers(docs.sparkSession)
-    labelled = docs.select(
-        F.col(label).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("draw")
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draws = labelled.select("lang", "draw").distinct()
-    drawn = top_per_group(draws, "lang", ["draw"], texts_per_language, "rank")
-    last_draws = dict(drawn.groupBy("lang").agg(F.max("draw")).take(landmarks + 1))
-    if len(last_draws) > landmarks:
+    draw = F.shiftrightunsigned(F.xxhash64(text), 11) / 2**53
+    labelled = docs.select(label, text, draw).toDF("lang", "text", "draw")
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(landmarks + 1))
+    if len(counts) > landmarks:
         raise ValueError(f"There are more languages than the {landmarks} landmarks")
-    languages = tuple(sorted(last_draws))
+    languages = tuple(sorted(counts))
     if not languages:
         return LanguageModel((), np.zeros((_SLOTS, 0), np.float32))
 
+    # Draws are even from 0 to 1, so a generous share of them holds the lowest, and the rest of the
+    # corpus is dropped where it is read.
+    shares = [(1.5 * texts_per_language + 50) / counts[language] for language in languages]
     number = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
-    last_draw = F.get(F.lit([last_draws[language] for language in languages]), number)
-    sample = scratch_table(
-        labelled.where(F.col("draw") <= last_draw)
-        .select(number.alias("language"), "text", "draw")
-        .distinct()
+    numbered = labelled.select(
+        number.alias("language"), F.make_valid_utf8("text").alias("text"), "draw"
     )
-    marks = _landmarks(top_per_group(sample, "language", ["draw"], landmarks // len(languages), "n"))
-    coefficients = _solve(sample, marks, len(languages), ridge)
+    pool = scratch_table(_up_to(numbered, shares).distinct())
+    draws = sorted(pool.groupBy("language").agg(F.sort_array(F.collect_list("draw"))).collect())
+
+    def lowest(count: int) -> DataFrame:
+        return _up_to(pool, [rising[:count][-1] for _, rising in draws])
+
+    marks = _landmarks(lowest(min(landmarks // len(languages), texts_per_language)))
+    coefficients = _solve(lowest(texts_per_language), marks, len(languages), ridge)
     weights = [marks.features(strip) @ coefficients for strip in strips(_SLOTS, 8192)]
     return LanguageModel(languages, np.vstack(weights).astype(np.float32))
 
@@ -110,35 +114,37 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     def predict(texts: pa.Array) -> pa.Array:
         return model.predict(texts)
 
-    return with_fields(docs, F.arrow_udf(predict, "lang_pred string, score double")(text))
+    readable = F.make_valid_utf8(text)
+    return with_fields(docs, F.arrow_udf(predict, "lang_pred string, score double")(readable))
 
 
 def presence_batches(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """A few texts at a time: their places, the slots they use, and their unit presence vectors."""
-    lowered = each_bytes(pc.utf8_lower(texts))
-    column_of = np.empty(_SLOTS, np.intp)
     for strip in strips(len(texts), _TEXTS_AT_ONCE):
-        grams = [_gram_slots(text) for text in lowered[strip]]
-        used = np.zeros(_SLOTS, bool)
-        for each in grams:
-            used[each] = True
-        slots = np.flatnonzero(used)
-        column_of[slots] = np.arange(len(slots))
-        features = np.zeros((len(grams), len(slots)), np.float32)
-        for row, each in zip(features, grams, strict=True):
-            row[column_of[each]] = 1
-            row /= np.sqrt(row @ row)
+        present = _presences(texts[strip])
+        slots = np.flatnonzero(present.any(axis=0))
+        features = present.take(slots, axis=1).astype(np.float32)
+        features /= np.sqrt(features.sum(axis=1, keepdims=True))
         yield strip, slots, features
 
 
-def _gram_slots(text: bytes) -> np.ndarray:
-    """The hash slot of every n-gram of a text that is set between spaces."""
-    values = np.frombuffer(b" " + text + b" ", np.uint8).astype(np.uint32) + 1
-    hashes, slots = np.zeros_like(values), []
-    for skipped in range(min(_LONGEST_GRAM, len(values))):
-        hashes = (hashes[: len(values) - skipped] ^ values[skipped:]) * np.uint32(0x9E3779B1)
-        slots.append(hashes >> (32 - _SLOT_BITS))
-    return np.concatenate(slots, dtype=np.intp)
+def _up_to(texts: DataFrame, last_draws: list[float]) -> DataFrame:
+    """The texts whose ``draw`` does not exceed the entry for their ``language``."""
+    return texts.where(F.col("draw") <= F.get(F.lit(last_draws), "language"))
+
+
+def _presences(texts: pa.Array) -> np.ndarray:
+    """For each text, in lower case and set between spaces, the hash slots that its n-grams hit."""
+    present = np.zeros((len(texts), _SLOTS), bool)
+    for row, text in zip(present, each_bytes(pc.utf8_lower(texts)), strict=True):
+        data = np.frombuffer(b" " + text + b" ", np.uint8)
+        for strip in strips(len(data), _BYTES_AT_ONCE):
+            values = data[strip.start : strip.stop + _LONGEST_GRAM - 1].astype(np.uint32) + 1
+            hashes = np.zeros_like(values)
+            for step in range(min(_LONGEST_GRAM, len(values))):
+                hashes = (hashes[: len(values) - step] ^ values[step:]) * np.uint32(0x9E3779B1)
+                row[(hashes >> (32 - _SLOT_BITS)).astype(np.intp)] = True
+    return present
 
 
 @dataclass(frozen=True)
@@ -157,12 +163,11 @@ def _landmarks(chosen: DataFrame) -> _Landmarks:
     """Gather the chosen texts as bitmaps, whose size does not depend on the texts' length."""
 
     def bitmap(texts: pa.Array) -> pa.Array:
-        present = np.zeros((len(texts), _SLOTS), bool)
-        for strip, slots, features in presence_batches(texts):
-            present[strip, slots] = features > 0
-        return pa.array([row.tobytes() for row in np.packbits(present, axis=1)], pa.binary())
+        packed = np.packbits(_presences(texts), axis=1)
+        return pa.array([row.tobytes() for row in packed], pa.binary())
 
-    rows = sorted(chosen.select("language", "draw", F.arrow_udf(bitmap, "binary")("text")).collect())
+    bitmaps = chosen.select("language", "draw", F.arrow_udf(bitmap, "binary")("text"))
+    rows = sorted(bitmaps.collect())
     present = np.unpackbits(np.array([np.frombuffer(row[2], np.uint8) for row in rows]), axis=1)
     scale = (present.sum(axis=1) ** -0.5).astype(np.float32)
     return _Landmarks(np.ascontiguousarray(np.packbits(present, axis=0).T), scale)
