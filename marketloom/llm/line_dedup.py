@@ -41,7 +41,8 @@ def remove_repeated_lines(
         )
 
     record = let(F.split(text, "\n"), lambda lines: shortened(lines, F.coalesce(spans, F.array())))
-    joined = docs.join(cuts, identity == F.col(owner), "left")
+    # Hashing each partition's cuts lets its texts stream past unsorted, at every size.
+    joined = docs.join(cuts.hint("shuffle_hash"), identity == F.col(owner), "left")
     return with_fields(joined, record).drop(owner, spans)
 
 
