@@ -112,7 +112,6 @@ def first_file_columns(scan: DataFrame) -> list[str] | None:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(files[0]))
     converter = getattr(spark._jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter")
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    footer = reader.readFooter(settings, path, converter.SKIP_ROW_GROUPS)
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path, converter.SKIP_ROW_GROUPS)
     schema = footer.getFileMetaData().getSchema()
     return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
