@@ -9,13 +9,19 @@ from marketloom.sources.workspace import scratch_table
 
 
 def remove_repeated_lines(
-    docs: DataFrame, window: int = 3, id_column: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    window: int = 3,
+    id_column: str = "doc_id",
+    text: str = "text",
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut every run of ``window`` lines that occurs earlier in the corpus, and keep the first.
 
     "Earlier" goes by id, then by place in the text. Lines end at ``\\n`` and are compared without
     their outer white space. Blank lines are not counted in a window, and go only if they lie inside
     one that goes. Overlapping windows are merged, so a repeated passage of any length goes whole.
+    With ``passage_words``, a run of fewer lines is a window too if it has more words than that,
+    which finds a repeated paragraph that is stored as one line. Lines are never cut in part.
 
     Returns every row with its text shortened, plus ``removed_spans`` (``first`` and ``last`` line,
     from 0), ``n_lines`` (before) and ``n_removed_lines``. Other columns pass through, unless a new
@@ -26,9 +32,12 @@ def remove_repeated_lines(
     """
     if window < 1:
         raise ValueError("A window needs at least one line")
+    if passage_words is not None and passage_words < 0:
+        raise ValueError("The words of a passage cannot be negative")
     identity = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("content"))
     owner, spans = spare_name(docs, "owner"), spare_name(docs, "spans")
-    cuts = _later_occurrences(docs, identity, F.col(text), window).toDF(owner, spans)
+    windows = F.inline(_windows(F.col(text), window, passage_words))
+    cuts = _later_occurrences(docs.select(identity.alias("doc"), windows)).toDF(owner, spans)
 
     def shortened(lines: Column, removed: Column) -> Column:
         count = F.coalesce(F.array_size(lines), F.lit(0)).cast("long")
@@ -42,17 +51,17 @@ def remove_repeated_lines(
 
     record = let(F.split(text, "\n"), lambda lines: shortened(lines, F.coalesce(spans, F.array())))
     # Hashing each partition's cuts lets its texts stream past unsorted, at every size.
-    joined = docs.join(cuts.hint("shuffle_hash"), identity == F.col(owner), "left")
+    joined = join_lookup(docs.withColumn(owner, identity), cuts.hint("shuffle_hash"), owner, "left")
     return with_fields(joined, record).drop(owner, spans)
 
 
-def _later_occurrences(docs: DataFrame, identity: Column, text: Column, size: int) -> DataFrame:
+def _later_occurrences(windows: DataFrame) -> DataFrame:
     """``doc, spans``: the merged spans of each document's windows that are not the first of a kind.
 
     Only hashes are shuffled. A window that a large share of the corpus holds is folded within each
     task to find its first place, and split across tasks when it is joined back.
     """
-    windows = scratch_table(docs.select(identity.alias("doc"), F.inline(_windows(text, size))))
+    windows = scratch_table(windows)
     place = F.struct("doc", "first")
     repeated = (
         windows.groupBy("high", "low")
@@ -63,11 +72,11 @@ def _later_occurrences(docs: DataFrame, identity: Column, text: Column, size: in
         join_lookup(windows, repeated, ["high", "low"])
         .where(place != F.col("origin"))
         .groupBy("doc")
-        .agg(let(F.sort_array(F.collect_set(F.struct("first", "last"))), _merged).alias("spans"))
+        .agg(let(F.collect_set(F.struct("first", "last")), _merged).alias("spans"))
     )
 
 
-def _windows(text: Column, size: int) -> Column:
+def _windows(text: Column, size: int, passage_words: int | None) -> Column:
     """A text's overlapping windows: a 128-bit hash in two halves, and the first and last line."""
 
     def numbered(line: Column, at: Column) -> Column:
@@ -78,27 +87,47 @@ def _windows(text: Column, size: int) -> Column:
             F.xxhash64(F.lit(0), run["content"]).alias("high"),
             F.xxhash64(F.lit(1), run["content"]).alias("low"),
             run[0]["at"].alias("first"),
-            run[size - 1]["at"].alias("last"),
+            F.element_at(run, -1)["at"].alias("last"),
         )
 
+    def is_passage(run: Column) -> Column:
+        # The lines are trimmed, so another word follows the last space that this counts.
+        return F.concat_ws(" ", run["content"]).rlike(rf"^(?:\S++\s++){{{passage_words}}}+")
+
     def slide(lines: Column) -> Column:
-        starts = F.slice(lines, 1, F.greatest(F.size(lines) - size + 1, F.lit(0)))
-        return F.transform(starts, lambda _, at: let(F.slice(lines, at + 1, size), describe))
+        shorter = () if passage_words is None else range(1, size)
+        passages = [F.filter(_runs(lines, count), is_passage) for count in shorter]
+        return F.transform(F.concat(_runs(lines, size), *passages), describe)
 
     every_line = F.transform(F.split(text, "\n"), numbered)
     return let(F.filter(every_line, lambda line: line["content"] != ""), slide)
 
 
+def _runs(lines: Column, count: int) -> Column:
+    """Every run of ``count`` consecutive lines."""
+    starts = F.slice(lines, 1, F.greatest(F.size(lines) - count + 1, F.lit(0)))
+    return F.transform(starts, lambda _, at: F.slice(lines, at + 1, count))
+
+
 def _merged(windows: Column) -> Column:
-    """Sorted windows joined into spans wherever they overlap or touch."""
+    """Windows joined into sorted spans wherever they overlap, touch or lie within each other.
 
-    def apart(before: Column, after: Column) -> Column:
-        return F.coalesce(after["first"] > before["last"] + 1, F.lit(True))
+    First and last lines are sorted apart. A span ends where as many windows have closed as opened.
+    """
+
+    def apart(last: Column, first: Column) -> Column:
+        return F.coalesce(first > last + 1, F.lit(True))
+
+    def spans(firsts: Column, lasts: Column) -> Column:
+        opening = F.filter(firsts, lambda first, at: apart(F.get(lasts, at - 1), first))
+        closing = F.filter(lasts, lambda last, at: apart(last, F.get(firsts, at + 1)))
+        return F.zip_with(
+            opening, closing, lambda a, b: F.struct(a.alias("first"), b.alias("last"))
+        )
 
-    opening = F.filter(windows, lambda window, at: apart(F.get(windows, at - 1), window))
-    closing = F.filter(windows, lambda window, at: apart(window, F.get(windows, at + 1)))
-    return F.zip_with(
-        opening, closing, lambda a, b: F.struct(a["first"].alias("first"), b["last"].alias("last"))
+    return let(
+        F.sort_array(windows["first"]),
+        lambda firsts: let(F.sort_array(windows["last"]), lambda lasts: spans(firsts, lasts)),
     )
 
 

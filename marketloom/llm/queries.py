@@ -62,9 +62,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the three-line windows that the corpus holds earlier."""
+    """Each document without the three-line windows that the corpus holds earlier.
+
+    One or two repeated lines go too if they have over 50 words.
+    """
     documents = read_table(spark, data_dir, "documents")
-    return line_dedup.remove_repeated_lines(documents.select("doc_id", "text"))
+    return line_dedup.remove_repeated_lines(documents.select("doc_id", "text"), passage_words=50)
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,22 +9,28 @@ from marketloom.llm import queries
 from marketloom.llm.columns import WHITE_SPACE
 from marketloom.llm.line_dedup import remove_repeated_lines
 from marketloom.sources.workspace import small_table
-from tests.llm.support import ODD_TEXTS, documents, stored_rows
+from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, words_of
 from tests.support import assert_rows, final_plan
 
 
-def cut_in_order(texts: list[str | None], size: int = 3) -> list[tuple]:
+def cut_in_order(
+    texts: list[str | None], size: int = 3, passage_words: int | None = None
+) -> list[tuple]:
+    def is_passage(window: tuple) -> bool:
+        return passage_words is not None and len(words_of(" ".join(window))) > passage_words
+
     seen, result = set(), []
     for doc_id, text in enumerate(texts):
         lines = [] if text is None else text.split("\n")
         filled = [at for at, line in enumerate(lines) if line.strip(WHITE_SPACE)]
         gone = set()
-        for start in range(len(filled) - size + 1):
-            run = filled[start : start + size]
-            window = tuple(lines[at].strip(WHITE_SPACE) for at in run)
-            if window in seen:
-                gone.update(range(run[0], run[-1] + 1))
-            seen.add(window)
+        for count in range(1, size + 1):
+            for start in range(len(filled) - count + 1):
+                run = filled[start : start + count]
+                window = tuple(lines[at].strip(WHITE_SPACE) for at in run)
+                if window in seen and (count == size or is_passage(window)):
+                    gone.update(range(run[0], run[-1] + 1))
+                seen.add(window)
         left = "\n".join(line for at, line in enumerate(lines) if at not in gone)
         result.append((doc_id, text and left, len(gone)))
     return result
@@ -44,15 +50,25 @@ def test_later_copies_go_and_overlapping_windows_merge(spark):
     )
 
 
-@pytest.mark.parametrize("window", [1, 3])
+def test_a_long_passage_goes_even_if_it_has_fewer_lines_than_a_window(spark):
+    long, short, halves = prose(1, 51), prose(2, 50), f"{prose(3, 25)}\n\n{prose(4, 26)}"
+    texts = [long, short, halves, f"a\n{long} \nb", f"c\n{short}", f"{halves}\nd", f"e {long}"]
+    result = remove_repeated_lines(documents(spark, texts), passage_words=50)
+    expected = [long, short, halves, "a\nb", texts[4], "d", texts[6]]
+    assert_rows(result.select("doc_id", "text"), enumerate(expected))
+
+
+@pytest.mark.parametrize(("window", "passage_words"), [(1, None), (3, None), (3, 2), (5, 3)])
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_random_odd_and_long_texts(spark, window):
+def test_random_odd_and_long_texts(spark, window, passage_words):
     draw = random.Random(window)
-    lines = [*"abcdefgh", "", " ", "a\r"]
+    lines = [*"abcdefgh", "", " ", "a\r", "a\x0bb", "a\xa0b", " a  b\tc d "]
     texts = ["\n".join(draw.choices(lines, k=draw.randint(0, 14))) for _ in range(300)]
     texts += [*ODD_TEXTS, "\n".join(str(number % 15_000) for number in range(20_000))]
-    result = remove_repeated_lines(documents(spark, texts).repartition(5), window)
-    assert_rows(result.select("doc_id", "text", "n_removed_lines"), cut_in_order(texts, window))
+    docs = documents(spark, texts).repartition(5)
+    result = remove_repeated_lines(docs, window, passage_words=passage_words)
+    expected = cut_in_order(texts, window, passage_words)
+    assert_rows(result.select("doc_id", "text", "n_removed_lines"), expected)
 
 
 def test_null_and_repeated_ids_clashing_columns_and_an_empty_table(spark):
@@ -79,8 +95,12 @@ def test_a_window_that_most_documents_hold_is_split_over_tasks(spark, configure)
     plan = final_plan(remove_repeated_lines(docs))
     assert "skew=true" in plan and not re.search("Python|Arrow|Broadcast", plan)
 
+    rows = [(1, "a\nb\nc\na\nb\nc", prose(number, 3)) for number in range(9000)]
+    repeated = small_table(spark, rows, "doc_id long, text string, source string").repartition(8)
+    assert "ShuffledHashJoin(skew=true)" in final_plan(remove_repeated_lines(repeated))
+
 
 def test_stored_documents(spark, market_dir):
     result = queries.deduplicated_lines(spark, market_dir)
-    expected = cut_in_order([row["text"] for row in stored_rows("documents")])
+    expected = cut_in_order([row["text"] for row in stored_rows("documents")], passage_words=50)
     assert_rows(result.select("doc_id", "text", "n_removed_lines"), expected)
