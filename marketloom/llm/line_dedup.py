@@ -32,8 +32,6 @@ def remove_repeated_lines(
     """
     if window < 1:
         raise ValueError("A window needs at least one line")
-    if passage_words is not None and passage_words < 0:
-        raise ValueError("The words of a passage cannot be negative")
     identity = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("content"))
     owner, spans = spare_name(docs, "owner"), spare_name(docs, "spans")
     windows = F.inline(_windows(F.col(text), window, passage_words))
@@ -80,7 +78,9 @@ def _windows(text: Column, size: int, passage_words: int | None) -> Column:
     """A text's overlapping windows: a 128-bit hash in two halves, and the first and last line."""
 
     def numbered(line: Column, at: Column) -> Column:
-        return F.struct(at.alias("at"), F.btrim(line, F.lit(WHITE_SPACE)).alias("content"))
+        content = F.btrim(line, F.lit(WHITE_SPACE))
+        words = F.lit(0) if passage_words is None else _word_count(line)
+        return F.struct(at.alias("at"), content.alias("content"), words.alias("words"))
 
     def describe(run: Column) -> Column:
         return F.struct(
@@ -91,8 +91,7 @@ def _windows(text: Column, size: int, passage_words: int | None) -> Column:
         )
 
     def is_passage(run: Column) -> Column:
-        # The lines are trimmed, so another word follows the last space that this counts.
-        return F.concat_ws(" ", run["content"]).rlike(rf"^(?:\S++\s++){{{passage_words}}}+")
+        return F.aggregate(run, F.lit(0), lambda n, line: n + line["words"]) > passage_words
 
     def slide(lines: Column) -> Column:
         shorter = () if passage_words is None else range(1, size)
@@ -103,6 +102,19 @@ def _windows(text: Column, size: int, passage_words: int | None) -> Column:
     return let(F.filter(every_line, lambda line: line["content"] != ""), slide)
 
 
+def _word_count(line: Column) -> Column:
+    """A line's words, counted by plain replacements, which cost less than a pattern.
+
+    A line holds no ``\\n``, so one can mark the end of each space. Marks before a space are taken
+    out again, which leaves one before every word and one at the very end.
+    """
+    spaced = F.concat(F.lit(" "), line, F.lit(" "))
+    for other in WHITE_SPACE.replace(" ", ""):
+        spaced = F.replace(spaced, F.lit(other), F.lit(" "))
+    marked = F.replace(F.replace(spaced, F.lit(" "), F.lit(" \n")), F.lit("\n "), F.lit(" "))
+    return F.octet_length(marked) - F.octet_length(line) - len("  \n")
+
+
 def _runs(lines: Column, count: int) -> Column:
     """Every run of ``count`` consecutive lines."""
     starts = F.slice(lines, 1, F.greatest(F.size(lines) - count + 1, F.lit(0)))
