@@ -129,9 +129,9 @@ def _measure(text: Column, words: Column, insults: Sequence[str]) -> Column:
     """Every measurement of one text, as a struct."""
     insult = "|".join(rf"\Q{term.lower()}\E" for term in insults) or "(?!)"
 
-    def record(solid: Column, lines: Column) -> Column:
+    def record(solid: Column, rare: Column, lines: Column) -> Column:
         def characters(kind: str) -> Column:
-            return F.length(solid) - F.length(F.regexp_replace(solid, kind, ""))
+            return F.length(rare) - F.length(F.regexp_replace(rare, kind, ""))
 
         counts = {
             "n_words": F.size(words),
@@ -140,22 +140,28 @@ def _measure(text: Column, words: Column, insults: Sequence[str]) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_phrases(words),
             "n_lines": F.size(lines),
-            "n_letters": F.length(F.regexp_replace(solid, r"\P{IsAlphabetic}", "")),
+            "n_letters": F.length(solid) - characters(r"\P{IsAlphabetic}"),
             "n_capitals": characters(r"\p{Lu}"),
             "n_doubled_words": F.size(F.filter(words, lambda w, at: w == F.get(words, at - 1))),
             "n_insults": F.regexp_count(text, F.lit(rf"(?iu)\b(?=\S)(?:{insult})s?\b")),
         }
         return F.struct([count.cast("long").alias(name) for name, count in counts.items()])
 
-    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(F.concat_ws("", words), lambda solid: let(worded, lambda each: record(solid, each)))
+    def from_characters(solid: Column) -> Column:
+        # Most of a text is a to z. Only what is left is searched for each kind of character.
+        rare = F.regexp_replace(solid, "[a-z]+", "")
+        worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        return let(rare, lambda left: let(worded, lambda lines: record(solid, left, lines)))
+
+    return let(F.concat_ws("", words), from_characters)
 
 
 def _words_in_repeated_phrases(words: Column) -> Column:
     """How many words lie in a five-word phrase that the text holds more than once.
 
-    Sorting plain numbers (a phrase's hash above its place) finds the few suspects cheaply. Only
-    they are then sorted by their wording, which makes the count exact.
+    A text whose phrases all hash apart has none. In the others, sorting plain numbers (a phrase's
+    hash above its place) finds the few suspects cheaply. Only they are then sorted by their
+    wording, which makes the count exact.
     """
 
     def phrase(place: Column) -> list[Column]:
@@ -171,14 +177,18 @@ def _words_in_repeated_phrases(words: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda so_far, count: so_far + count)
 
-    numbered = F.transform(
-        F.sequence(F.lit(0), F.size(words) - _PHRASE_WORDS),
-        lambda place: F.shiftleft(F.hash(*phrase(place)).cast("long"), 32).bitwiseOR(place),
-    )
-    suspects = F.transform(_repeats(numbered, lambda number: F.shiftright(number, 32)), spelled)
-    repeated = _repeats(suspects, lambda suspect: suspect["wording"])
-    count = let(F.sort_array(repeated["place"]), covered)
-    return F.when(F.size(words) > _PHRASE_WORDS, count).otherwise(0)
+    def count(hashes: Column) -> Column:
+        numbered = F.transform(
+            hashes, lambda hashed, place: F.shiftleft(hashed.cast("long"), 32).bitwiseOR(place)
+        )
+        suspects = F.transform(_repeats(numbered, lambda number: F.shiftright(number, 32)), spelled)
+        repeated = _repeats(suspects, lambda suspect: suspect["wording"])
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated["place"]), covered))
+
+    places = F.sequence(F.lit(0), F.size(words) - _PHRASE_WORDS)
+    hashed_phrases = F.transform(places, lambda place: F.hash(*phrase(place)))
+    return F.when(F.size(words) > _PHRASE_WORDS, let(hashed_phrases, count)).otherwise(0)
 
 
 def _repeats(items: Column, key: Callable[[Column], Column]) -> Column:

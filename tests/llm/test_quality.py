@@ -89,7 +89,7 @@ def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
 def test_filtering_measures_once_and_without_python(spark, market_dir):
     docs = queries.read_table(spark, market_dir, "documents")
     plan = final_plan(quality.apply_policy(quality.ledger(docs)).where("kept").select("doc_id"))
-    assert plan.count("array_distinct") == 1 and not re.search("Python|Arrow|Exchange", plan)
+    assert plan.count("IsAlphabetic") == 1 and not re.search("Python|Arrow|Exchange", plan)
 
 
 def test_stored_documents(spark, market_dir):
