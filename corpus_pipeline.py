@@ -43,7 +43,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut repeated three-line windows and update ``n_chars``; a document cut to nothing goes.
 
     A text with nothing to cut, such as a null or blank one, stays as it is. Repeated rows count as
-    one document and are cut alike.
+    one document and are cut alike. Shorter passages are left alone here: cutting single lines out
+    of near copies would hide them from the next stage, which removes them whole.
     """
     cut = line_dedup.remove_repeated_lines(_set_aside(docs))
     is_whole = F.col("n_removed_lines") == 0
