@@ -43,7 +43,8 @@ def near_duplicate_groups(
 
     A null, empty or blank text has no shingles and is linked with nothing. A row with a null id is
     linked with nothing either, has a null group and is kept. Ids are meant to be unique: a repeated
-    row gets its result repeated. Other columns are ignored, and an empty table gives no rows.
+    row gets its result repeated, and different texts whose smallest id is the same share a group.
+    Long texts are compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0.3 <= threshold <= 1:
         raise ValueError("The threshold must be from 0.3 to 1")
@@ -83,12 +84,26 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, with all columns; a repeated row once."""
+    """The documents that :func:`near_duplicate_groups` keeps, with all their columns.
+
+    An id with several rows stays if any of them is kept, so that no group loses its last document,
+    and each of its texts stays once. Only the rows of such ids are compared with each other.
+    """
     groups = near_duplicate_groups(docs, threshold, shingle_words, id_column, text)
-    copy = spare_name(docs, "copy")
-    copies = groups.where(~F.col("kept")).select(F.col(id_column).alias(copy))
-    kept = docs.join(copies, F.col(id_column) == F.col(copy), "left_anti")
-    return kept.dropDuplicates([id_column, text])
+    key = spare_name(docs, "key")
+    exceptions = scratch_table(
+        groups.groupBy(F.col(id_column).alias(key))
+        .agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("is_repeated"))
+        .where(~F.col("kept") | F.col("is_repeated"))
+    )
+    same_id = F.col(id_column).eqNullSafe(F.col(key))
+    # Hashing each partition's few ids lets its texts stream past unsorted, at every size.
+    single = docs.join(exceptions.select(key).hint("shuffle_hash"), same_id, "left_anti")
+    repeated = exceptions.where("kept").select(key)
+    if repeated.isEmpty():
+        return single
+    several = docs.join(repeated.hint("shuffle_hash"), same_id, "left_semi")
+    return single.union(several.dropDuplicates([id_column, text]))
 
 
 def _suspects(candidates: Candidates) -> DataFrame:

@@ -14,7 +14,7 @@ from marketloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_
 from marketloom.llm.workers import prepare_workers
 from marketloom.sources.workspace import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 
 def components_by_hand(nodes, links) -> dict[int, int]:
@@ -137,11 +137,38 @@ def test_two_copies_of_a_passage_meet_in_a_crowd_that_quotes_it(spark):
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     text = prose(0, 80)
     rows = [(None, text), (4, text), (4, text), (7, text + " more"), (8, None), (9, None)]
-    schema = "doc_id int, text string, copy int, kept int, node int"
+    schema = "doc_id int, text string, key int, kept int, node int"
     kept = drop_near_duplicates(small_table(spark, [(*row, 1, 2, 3) for row in rows], schema))
     assert_rows(kept, [(*rows[at], 1, 2, 3) for at in (0, 1, 4, 5)])
 
 
+def test_a_group_keeps_its_document_when_that_id_also_holds_a_copy(spark):
+    first, second = prose(0, 80), prose(1, 80)
+    rows = [(1, first), (5, first), (5, second), (9, second), (None, first), (None, first)]
+    kept = drop_near_duplicates(small_table(spark, rows, "doc_id long, text string"))
+    assert_rows(kept, [*rows[:3], (None, first)])
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_texts_pass_unsorted_and_an_id_that_most_rows_hold_is_split_over_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        }
+    )
+    schema = "doc_id long, text string, source string"
+    rows = [(number, prose(number, 12), "") for number in range(50)]
+    plan = final_plan(drop_near_duplicates(small_table(spark, [*rows, (50, *rows[0][1:])], schema)))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Aggregate" not in plan
+
+    crowd = [(*rows[7][:2], prose(number, 3)) for number in range(9000)]
+    kept = drop_near_duplicates(small_table(spark, rows + crowd, schema).repartition(8))
+    assert final_plan(kept).count("ShuffledHashJoin(skew=true)") == 2
+    assert_rows(kept.drop("source"), [row[:2] for row in rows])
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
