@@ -86,6 +86,12 @@ class StoragePath:
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
 
+    def release_temporary_folder(self) -> None:
+        """Remove a folder of :meth:`make_temporary_folder` now. Any other path is left alone."""
+        file_system, path = self._open()
+        if file_system.cancelDeleteOnExit(path):
+            file_system.delete(path, True)
+
     def _open(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from marketloom.sources.files import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders of the scratch tables made so far by the stages that this thread is running.
+_STAGE_FOLDERS: ContextVar[list[StoragePath]] = ContextVar("stage_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -52,7 +56,28 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     plan, which every pass of joins multiplies. Files give the planner the true size.
     """
     spark = rows.sparkSession
-    return store(rows, StoragePath(spark, scratch_folder(spark, "table")) / "rows")
+    folder = StoragePath(spark, scratch_folder(spark, "table"))
+    _STAGE_FOLDERS.get([]).append(folder)
+    return store(rows, folder / "rows")
+
+
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the stored result of the one before, and return the last stored result.
+
+    Once a result is written, the result before it and the scratch tables made on the way are
+    removed, so shared storage holds one stage's tables however many stages there are. A stage must
+    therefore keep no scratch table for later. The given ``rows`` are never removed.
+    """
+    made: list[StoragePath] = []
+    outer = _STAGE_FOLDERS.set(made)
+    try:
+        for stage in stages:
+            rows = scratch_table(stage(rows))
+            while len(made) > 1:
+                made.pop(0).release_temporary_folder()
+    finally:
+        _STAGE_FOLDERS.reset(outer)
+    return rows
 
 
 @contextmanager
