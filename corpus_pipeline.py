@@ -5,13 +5,15 @@ the last return the columns of ``documents``, with nulls and extra columns as th
 their names. Every stage reads whole texts however long, and leaves an empty table empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.llm import language, line_dedup, near_duplicates, packing, quality
 from marketloom.llm.columns import WORD
 from marketloom.llm.queries import read_table
-from marketloom.sources.workspace import scratch_table
+from marketloom.sources.workspace import in_stages
 
 LEAST_LANGUAGE_SCORE = 0.5
 NEAR_DUPLICATE_SIMILARITY = 0.8
@@ -80,11 +82,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written to shared storage and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, each written as Parquet and read by the next.
+
+    A stage's tables leave shared storage as soon as the stage after it is written.
+    """
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return in_stages(read_table(spark, sf_dir, "documents"), stages)
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:

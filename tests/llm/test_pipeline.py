@@ -1,9 +1,11 @@
 """The corpus pipeline, stage by stage. The planted documents are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
-from marketloom.sources.workspace import scratch_table, small_table
+from marketloom.sources.workspace import scratch_table, shared_folder, small_table
 from tests.llm.support import prose, whole_text_ids
 
 SCHEMA = (
@@ -62,6 +64,15 @@ def test_each_stage_takes_unlabelled_rows_without_words(spark, stage, count):
     assert corpus_pipeline.STAGES[stage][1](spark, docs, "").count() == count
 
 
+def test_a_whole_run_leaves_only_its_result_on_shared_storage(spark, tmp_path):
+    texts = {0: article(0), 1: article(1), 2: article(0), 3: None}
+    table(spark, texts, {}).write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(Path(shared_folder(spark)).glob("table-*"))
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(set(Path(shared_folder(spark)).glob("table-*")) - before) == 1
+    assert sorted(row.doc_id for row in result.collect()) == [0, 1]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, {}, {}).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
