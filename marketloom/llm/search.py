Score only the vector pairs that can still win a rank

Symptom: nearest_vectors took 603 CPU seconds a GB, 459 of them in Python.
Evidence: The tile search took 10 of 13 task seconds. Many pairs of noise-like vectors pass the segment bounds, and each was gathered, scored and sorted.
Fix: The same segment bounds still prune first. One matrix product then rates what they leave, through a comparison that both steps share, and only possible winners are scored exactly. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 171 -> 84 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2419 -> 595 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 197 -> 37 s, peak JVM execution memory of a task 254 -> 254 MB; with hot keys, at 0.6 GB of input CPU 91 -> 101 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -25,6 +25,8 @@ _ROWS_AT_ONCE = 512
 _PAIRS_AT_ONCE = 8192
 # Bounds are rounded; this share of the squared norms keeps them on the safe side.
 _SLACK = 1e-9
+# Below this sum of two squared norms, a score is sure to fit 64 bits.
+_LARGE_NORMS = 2**61
 
 
 def top_k(
@@ -133,18 +135,45 @@ class TileSearch:
     def survivors(
         self, queries: _Block, rows: _Block, row: np.ndarray, to_beat: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and one of these rows that no resolution rules out."""
+        """The pairs of a query and one of these rows that are worth an exact score.
+
+        The bounds leave many pairs of noise-like vectors. One matrix product rates those, up to
+        rounding, for far less than it takes to gather, score and sort them pair by pair.
+        """
+        query, row, alive = self.within_bounds(queries, rows, row, to_beat)
+        norms = queries.norms[query], rows.norms[row]
+        # Only exact scoring tells whether a score fits its type, so huge vectors go straight there.
+        if sum(side.max(initial=0) for side in norms) < _LARGE_NORMS:
+            products = queries.vectors[query].astype(float) @ rows.vectors[row].astype(float).T
+            alive &= self._may_reach(products, *norms, to_beat[query])
+        at_query, at_row = np.divmod(np.flatnonzero(alive), len(row))
+        return query[at_query], row[at_row]
+
+    def within_bounds(
+        self, queries: _Block, rows: _Block, row: np.ndarray, to_beat: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The queries and rows still in play, and which of their pairs no resolution rules out."""
         query = np.arange(len(queries.ids))
         alive = (queries.ids[:, None] != rows.ids[row]) | (not self.skip_own)
         for asked, held in zip(queries.levels, rows.levels, strict=True):
-            norms = queries.norms[query, None] + rows.norms[row]
-            least_distance = (1 - _SLACK) * norms - 2 * asked[query] @ held[row].T
-            highest = -least_distance if self.metric == EUCLIDEAN else (norms - least_distance) / 2
-            alive &= ~(highest < to_beat[query, None])
+            norms = queries.norms[query], rows.norms[row]
+            alive &= self._may_reach(asked[query] @ held[row].T, *norms, to_beat[query])
             some_row, some_query = alive.any(axis=1), alive.any(axis=0)
-            query, row, alive = query[some_row], row[some_query], alive[some_row][:, some_query]
-        at_query, at_row = np.nonzero(alive)
-        return query[at_query], row[at_row]
+            query, row = query[some_row], row[some_query]
+            alive = alive[some_row].compress(some_query, axis=1)
+        return query, row, alive
+
+    def _may_reach(
+        self, products: np.ndarray, asked: np.ndarray, held: np.ndarray, to_beat: np.ndarray
+    ) -> np.ndarray:
+        """Whether pairs with at most these inner products can reach their query's score to beat.
+
+        ``asked`` and ``held`` are squared norms. The query's terms stand on the other side of the
+        comparison, so a pair costs one addition, which overwrites ``products``.
+        """
+        scale, weight = (2, (_SLACK - 1) / 2) if self.metric == EUCLIDEAN else (1, _SLACK / 2)
+        products += weight * held
+        return ~(products < (to_beat / scale - weight * asked)[:, None])
 
     def _scores(
         self, queries: _Block, rows: _Block, query: np.ndarray, row: np.ndarray
@@ -158,7 +187,7 @@ class TileSearch:
         for strip in strips(len(query), _PAIRS_AT_ONCE):
             left, right = queries.vectors[query[strip]], rows.vectors[row[strip]]
             scores[strip] = score(left, right)
-            large = queries.norms[query[strip]] + rows.norms[row[strip]] >= 2**61
+            large = queries.norms[query[strip]] + rows.norms[row[strip]] >= _LARGE_NORMS
             rough = score(left[large].astype(float), right[large].astype(float))
             if scores.dtype.kind == "i" and (abs(rough) >= 2**63).any():
                 raise OverflowError("A score does not fit 64 bits; scale the vectors down")

@@ -37,6 +37,52 @@ def test_few_pairs_of_smooth_vectors_are_scored_exactly():
     assert sum(scored) < 0.05 * 50 * 4000
 
 
+def test_the_bounds_alone_rule_out_most_pairs_of_smooth_vectors():
+    left = []
+
+    class Counting(search.TileSearch):
+        def within_bounds(self, *arguments):
+            query, row, alive = super().within_bounds(*arguments)
+            left.append(alive.sum())
+            return query, row, alive
+
+    vectors = np.random.default_rng(0).normal(size=(4000, 64)).cumsum(axis=1)
+    held = pa.table({"id": np.arange(4000), "vector": list(vectors)})
+    Counting(5, search.EUCLIDEAN, True, (16, 4, 2)).best(held[:50], held)
+    assert 0 < sum(left) < 0.05 * 50 * 4000
+
+
+@pytest.mark.parametrize("metric", [search.INNER_PRODUCT, search.EUCLIDEAN])
+def test_few_pairs_of_noise_like_vectors_are_scored_one_by_one(metric):
+    scored = []
+
+    class Counting(search.TileSearch):
+        def survivors(self, *arguments):
+            pairs = super().survivors(*arguments)
+            scored.append(len(pairs[0]))
+            return pairs
+
+    vectors = np.random.default_rng(0).normal(size=(4000, 64))
+    held = pa.table({"id": np.arange(4000), "vector": list(vectors)})
+    Counting(5, metric, True, (16, 4, 2)).best(held[:50], held)
+    assert sum(scored) < 0.05 * 50 * 4000
+
+
+@pytest.mark.parametrize("metric", [search.INNER_PRODUCT, search.EUCLIDEAN])
+@pytest.mark.parametrize("offset", [0, 2**27])
+def test_rounding_loses_no_tie_or_narrow_win_among_repeated_ids(metric, offset):
+    draw = np.random.default_rng(2)
+    vectors, ids = offset + draw.integers(0, 2, (600, 7)), draw.integers(0, 300, 600)
+    held = pa.table({"id": ids, "vector": list(vectors)})
+    for query in range(10):
+        distances = ((vectors - vectors[query]) ** 2).sum(axis=1)
+        scores = -distances if metric == search.EUCLIDEAN else vectors @ vectors[query]
+        best = [row for row in np.lexsort((ids, -scores)) if ids[row] != ids[query]][:5]
+        found = search.TileSearch(5, metric, True, (16, 4, 2)).best(held[query : query + 1], held)
+        assert found["id"].to_pylist() == ids[best].tolist()
+        assert found["score"].to_pylist() == scores[best].tolist()
+
+
 @pytest.mark.parametrize(
     ("metric", "kind", "unit"),
     [(search.INNER_PRODUCT, "int", 1), (search.EUCLIDEAN, "float", 0.25)],
