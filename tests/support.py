@@ -110,3 +110,18 @@ def shuffled_rows(result: DataFrame) -> int:
 
     result.collect()
     return written(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """Run the query and return the number of rows that its scans read."""
+
+    def scanned(plan) -> int:
+        if "QueryStage" in plan.nodeName():
+            return scanned(plan.plan())
+        if plan.nodeName().startswith("Scan"):
+            return plan.metrics().apply("numOutputRows").value()
+        children = plan.children()
+        return sum(scanned(children.apply(place)) for place in range(children.size()))
+
+    result.collect()
+    return scanned(result._jdf.queryExecution().executedPlan().executedPlan())
